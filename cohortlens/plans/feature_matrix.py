@@ -19,6 +19,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.session import work_root
 from cohortlens.operators.anchors import DEFAULT_SKEW, SkewPolicy, last_visit_anchor
 from cohortlens.operators.categories import CategoryCatalog, build_catalog
 from cohortlens.operators.cohort import demographics, mortality_cohort
@@ -65,11 +66,14 @@ def tables_needed(spec: FeatureSpec) -> tuple:
 def build_features(spark: SparkSession, tables: dict, concept_set: DataFrame | None = None,
                    score_term: DataFrame | None = None, spec: FeatureSpec | None = None,
                    weights: DataFrame | None = None, policy: SkewPolicy = DEFAULT_SKEW,
-                   catalog: CategoryCatalog | None = None) -> FeatureResult:
+                   catalog: CategoryCatalog | None = None, materialize: bool = False) -> FeatureResult:
     """Compute the whole matrix from opened tables.
 
     `weights` (score, time_window, age_bin, group_no, weight) replaces fitting the learned
     scores; without it they are fitted when a death table exists and left out otherwise.
+    With `materialize`, the per-person base (features, cohort and presence masks) is checkpointed
+    to the shared checkpoint folder once, so fitting the weights, scoring and writing all read it
+    instead of recomputing every table block, and lost executors recompute nothing upstream.
     """
     spec = spec or default_spec()
     windows = spec.windows
@@ -134,6 +138,9 @@ def build_features(spark: SparkSession, tables: dict, concept_set: DataFrame | N
         *STATIC_COLUMNS[:4], "age_at_last_visit", "year_of_birth", "month_of_birth", "visit_end_date",
         "anchor_date", "age_bin", "died_after_last_visit", *filled, *presence,
     )
+    if materialize:
+        work_root(spark)
+        base = base.checkpoint(eager=True)
 
     fixed = fixed_score_columns(scores, catalog, windows) if use_presence else []
     head = list(STATIC_COLUMNS) + (["died_after_last_visit"] if death is not None else [])
@@ -155,10 +162,11 @@ def build_features(spark: SparkSession, tables: dict, concept_set: DataFrame | N
 
 def feature_matrix_from_folder(spark: SparkSession, root: str, spec: FeatureSpec | None = None,
                                fmt: str = "parquet", weights: DataFrame | None = None,
-                               policy: SkewPolicy = DEFAULT_SKEW) -> FeatureResult:
+                               policy: SkewPolicy = DEFAULT_SKEW, materialize: bool = False) -> FeatureResult:
     """Open the tables of `root` (plus concept_set and score_term when present) and build."""
     spec = spec or default_spec()
     tables = load_dataset(spark, root, tables_needed(spec), fmt)
     concept_set = read_table(spark, root, "concept_set", "parquet", optional=True)
     score_term = read_table(spark, root, "score_term", "parquet", optional=True)
-    return build_features(spark, tables, concept_set, score_term, spec, weights, policy)
+    return build_features(spark, tables, concept_set, score_term, spec, weights, policy,
+                          materialize=materialize)

@@ -25,7 +25,7 @@ def run_feature_job(spark: SparkSession, root: str, out: str, spec: FeatureSpec
                     fmt: str = "parquet") -> FeatureResult:
     """Compute the matrix of `root`, write it to `<out>/features.csv` and the learned weights
     (when fitted) to `<out>/score-weights`."""
-    res = feature_matrix_from_folder(spark, root, spec, fmt)
+    res = feature_matrix_from_folder(spark, root, spec, fmt, materialize=True)
     write_matrix(res.matrix, out + "/features.csv")
     if res.weights is not None:
         write_weights(res.weights, out + "/score-weights")
@@ -50,15 +50,13 @@ def run_standardize_job(spark: SparkSession, inputs: list, columns, out: str) ->
 def feature_matrix(spark: SparkSession, root: str) -> DataFrame:
     """The whole default job, written out; returns the written matrix."""
     out = run_folder(spark, "feature_matrix")
-    run_feature_job(spark, root, out)
-    return read_matrix(spark, out + "/features.csv")
+    return run_feature_job(spark, root, out).matrix
 
 
 def feature_matrix_with_time_lags(spark: SparkSession, root: str) -> DataFrame:
     """The default job with time-lag stats and trend codes closing each table block."""
     out = run_folder(spark, "feature_matrix_with_time_lags")
-    run_feature_job(spark, root, out, default_spec(with_time_lags=True))
-    return read_matrix(spark, out + "/features.csv")
+    return run_feature_job(spark, root, out, default_spec(with_time_lags=True)).matrix
 
 
 def read_matrix(spark: SparkSession, path: str) -> DataFrame:
@@ -68,9 +66,8 @@ def read_matrix(spark: SparkSession, path: str) -> DataFrame:
 def standardize_feature_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Build the default matrix, fit pooled stats over its scaled columns, save them, and
     write and return the standardized copy."""
-    res = feature_matrix_from_folder(spark, root)
     out = run_folder(spark, "standardize_feature_matrix")
-    write_matrix(res.matrix, out + "/features.csv")
-    m = read_matrix(spark, out + "/features.csv")
+    res = run_feature_job(spark, root, out)
+    m = res.matrix
     paths = run_standardize_job(spark, [m], [c for c in res.scaled_columns if c in m.columns], out)
     return read_matrix(spark, paths[0])
