@@ -40,6 +40,11 @@ def in_window(offset, w: TimeWindow):
     return (o > F.lit(w.after)) & (o <= F.lit(w.through))
 
 
+def in_window_sql(offset: str, w: TimeWindow) -> str:
+    """SQL form of `in_window` for an offset given as SQL text."""
+    return "(%s > %d AND %s <= %d)" % (offset, w.after, offset, w.through)
+
+
 def window_bounds(anchors: DataFrame, windows) -> DataFrame:
     """(person_id, time_window, after_date, through_date) per anchored person and window.
 
@@ -80,39 +85,68 @@ class SkewPolicy:
 DEFAULT_SKEW = SkewPolicy()
 
 
-def hot_persons(events: DataFrame, policy: SkewPolicy = DEFAULT_SKEW) -> DataFrame:
-    """(person_id, n_splits) for at most `max_hot` persons with at least `split_rows` rows.
+def _splits(n: int, policy: SkewPolicy) -> int:
+    return int(min(policy.max_splits, -(-n // policy.split_rows)))
+
+
+def hot_persons_by_source(frames: dict, policy: SkewPolicy = DEFAULT_SKEW) -> dict:
+    """{source: ((person_id, n_splits), ...)}: the hot persons of several event tables at once.
 
-    Reads only the person column; the count is combined map-side before the shuffle.
+    One grouped count over the union of the tables' person columns (combined map-side, so a hot
+    person sends one row per task through the shuffle), then at most `max_hot` rows in total are
+    brought to the driver: the list is bounded by construction, which is what makes broadcasting
+    it safe.
     """
-    counts = events.groupBy(PERSON).agg(F.count(F.lit(1)).alias("n"))
-    top = counts.where(F.col("n") >= F.lit(policy.split_rows)).orderBy(F.desc("n")).limit(policy.max_hot)
-    splits = F.least(F.lit(policy.max_splits), F.ceil(F.col("n") / F.lit(policy.split_rows)))
-    return top.select(PERSON, splits.cast("int").alias("n_splits"))
+    names = list(frames)
+    out = {n: () for n in names}
+    if not policy.enabled or not names:
+        return out
+    union = None
+    for i, n in enumerate(names):
+        part = frames[n].select(F.lit(i).alias("src"), F.col(PERSON))
+        union = part if union is None else union.unionByName(part)
+    counts = union.groupBy("src", PERSON).agg(F.count(F.lit(1)).alias("n"))
+    top = (counts.where(F.col("n") >= F.lit(policy.split_rows)).orderBy(F.desc("n"))
+           .limit(policy.max_hot).collect())
+    found = {}
+    for r in top:
+        found.setdefault(names[r["src"]], []).append((r[PERSON], _splits(r["n"], policy)))
+    out.update({n: tuple(v) for n, v in found.items()})
+    return out
+
+
+def hot_persons(events: DataFrame, policy: SkewPolicy = DEFAULT_SKEW) -> tuple:
+    """((person_id, n_splits), ...) for at most `max_hot` persons with at least `split_rows` rows."""
+    return hot_persons_by_source({"events": events}, policy)["events"]
 
 
 def attach_anchors(events: DataFrame, anchors: DataFrame, date_col: str = "event_date",
-                   salt_cols=None, policy: SkewPolicy = DEFAULT_SKEW) -> DataFrame:
+                   salt_cols=None, policy: SkewPolicy = DEFAULT_SKEW, hot: tuple | None = None) -> DataFrame:
     """Inner-join events to anchors and add `anchor_date` and `day_offset`.
 
-    Events of persons without an anchor drop out. With the policy enabled, the hottest persons
-    (a bounded, broadcast list) are salted: each of their rows gets a salt from a hash of
-    `salt_cols` (deterministic, so a recomputed task yields the same rows) and their anchor row is
-    replicated once per salt value. Aggregations downstream then combine the hot person's rows
-    map-side in many tasks instead of one.
+    Events of persons without an anchor drop out. `hot` lists (person_id, n_splits) pairs, as
+    found by `hot_persons` (which runs here when `hot` is None). Without hot persons this is a
+    plain join on person_id. Otherwise the hot persons (a bounded, broadcast list) are salted: each
+    of their rows gets a salt from a hash of `salt_cols` (deterministic, so a recomputed task
+    yields the same rows) and their anchor row is replicated once per salt value. Their rows then
+    spread over n_splits join tasks, and aggregations downstream combine them map-side.
     """
-    if not policy.enabled:
+    if policy.enabled and hot is None:
+        hot = hot_persons(events.select(PERSON), policy)
+    if not policy.enabled or not hot:
         joined = events.join(anchors, PERSON)
     else:
-        hot = F.broadcast(hot_persons(events.select(PERSON), policy))
+        spark = events.sparkSession
+        hot_df = F.broadcast(spark.createDataFrame(
+            [(int(p), int(n)) for p, n in hot], "%s bigint, n_splits int" % PERSON))
         cols = list(salt_cols or [c for c in events.columns if c != PERSON])
-        ev = events.join(hot, PERSON, "left").withColumn(
+        ev = events.join(hot_df, PERSON, "left").withColumn(
             "_salt",
             F.when(F.col("n_splits").isNull(), F.lit(0)).otherwise(
                 F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.col("n_splits").cast("long")).cast("int")
             ),
         ).drop("n_splits")
-        anch = anchors.join(hot, PERSON, "left").select(
+        anch = anchors.join(hot_df, PERSON, "left").select(
             PERSON, "anchor_date",
             F.explode(F.sequence(F.lit(0), F.coalesce(F.col("n_splits"), F.lit(1)) - 1)).alias("_salt"),
         )

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.functions.sqltext import any_true, as_column, ident, literal
 from cohortlens.spec import slug
 
 # Bounds for what is broadcast or brought to the driver from the fixed vocabulary tables.
@@ -69,28 +70,40 @@ class CategoryCatalog:
             *[F.coalesce(F.col(w), F.lit(0).cast("long")).alias(w) for w in words],
         )
 
-    def has(self, words, name: str) -> Column:
-        """Boolean test of category `name` in mask words given as column names or Columns."""
+    def bit(self, name: str) -> tuple:
+        """(word index, bit mask as a signed 64-bit value) of category `name`."""
         i = self.index(name)
-        w = words[i // 64]
-        w = F.col(w) if isinstance(w, str) else w
-        return F.shiftright(w, i % 64).bitwiseAND(F.lit(1)) == F.lit(1)
+        m = 1 << (i % 64)
+        return i // 64, m - (1 << 64) if m >= 1 << 63 else m
 
-    def any_of(self, words, names) -> Column:
-        """Boolean test of any of `names` (one OR of masked words per word)."""
+    def has_sql(self, words, name: str) -> str:
+        """SQL test of category `name` in mask words given as SQL references."""
+        k, m = self.bit(name)
+        return "((%s & %dL) != 0)" % (words[k], m)
+
+    def any_of_sql(self, words, names) -> str:
+        """SQL test of any of `names`: one AND-mask per word, OR-ed together."""
         masks = [0] * self.n_words
         for n in names:
-            i = self.index(n)
-            masks[i // 64] |= 1 << (i % 64)
-        cond = F.lit(False)
-        for k, m in enumerate(masks):
-            if m:
-                if m >= 1 << 63:
-                    m -= 1 << 64
-                w = words[k]
-                w = F.col(w) if isinstance(w, str) else w
-                cond = cond | (w.bitwiseAND(F.lit(m).cast("long")) != F.lit(0).cast("long"))
-        return cond
+            k, m = self.bit(n)
+            masks[k] |= m
+        terms = ["((%s & %dL) != 0)" % (words[k], m) for k, m in enumerate(masks) if m]
+        return any_true(terms)
+
+    def names_in_sql(self, words) -> str:
+        """SQL array of the category names set in the mask words, in ascending name order."""
+        if not self.names:
+            return "CAST(array() AS ARRAY<STRING>)"
+        items = ["CASE WHEN %s THEN %s END" % (self.has_sql(words, n), literal(n)) for n in sorted(self.names)]
+        return "filter(array(%s), x -> x IS NOT NULL)" % ", ".join(items)
+
+    def has(self, words, name: str) -> Column:
+        """Boolean test of category `name` in mask words given as column names."""
+        return as_column(self.has_sql([ident(w) for w in words], name))
+
+    def any_of(self, words, names) -> Column:
+        """Boolean test of any of `names` in mask words given as column names."""
+        return as_column(self.any_of_sql([ident(w) for w in words], names))
 
 
 def build_catalog(spark: SparkSession, concept_set: DataFrame, names=None,
@@ -111,11 +124,14 @@ def build_catalog(spark: SparkSession, concept_set: DataFrame, names=None,
     n_words = max(1, (len(names) + 63) // 64)
     idx = spark.createDataFrame([(n, i) for i, n in enumerate(names)], "category string, idx int")
     tagged = pairs.join(F.broadcast(idx), "category")
-    words = []
-    for k in range(n_words):
-        bit = F.when(F.floor(F.col("idx") / 64) == k, F.expr("shiftleft(CAST(1 AS BIGINT), idx % 64)"))
-        words.append(F.coalesce(F.bit_or(bit), F.lit(0).cast("long")).alias("w%d" % k))
-    lookup = tagged.groupBy("concept_id").agg(*words)
+    words = [
+        as_column("coalesce(bit_or(CASE WHEN idx DIV 64 = %d THEN shiftleft(CAST(1 AS BIGINT), idx %% 64) END), 0L)"
+                  % k, "w%d" % k)
+        for k in range(n_words)
+    ]
+    # The lookup is small and used by every tag join of a job, so it is kept after one build;
+    # the count checks its size before anything broadcasts it.
+    lookup = tagged.groupBy("concept_id").agg(*words).persist()
     n_lookup = lookup.count()
     return CategoryCatalog(names, lookup, broadcastable=n_lookup <= max_broadcast)
 
@@ -123,9 +139,7 @@ def build_catalog(spark: SparkSession, concept_set: DataFrame, names=None,
 def tag_concepts(catalog: CategoryCatalog, concepts: DataFrame, column: str = "concept_id") -> DataFrame:
     """(concept_id, categories, n_categories): every category listing each concept, ascending."""
     tagged = catalog.tag(concepts.select(F.col(column).alias("concept_id")), "concept_id", "m")
-    words = catalog.word_names("m")
-    present = [F.when(catalog.has(words, n), F.lit(n)) for n in sorted(catalog.names)]
-    cats = F.filter(F.array(*present), lambda x: x.isNotNull()) if present else F.array().cast("array<string>")
+    cats = as_column(catalog.names_in_sql([ident(w) for w in catalog.word_names("m")]))
     return tagged.select("concept_id", cats.alias("categories")).select(
         "concept_id", "categories", F.size("categories").cast("int").alias("n_categories")
     )

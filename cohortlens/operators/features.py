@@ -14,7 +14,8 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.operators.anchors import DEFAULT_SKEW, SkewPolicy, attach_anchors, in_window
+from cohortlens.functions.sqltext import ident, literal
+from cohortlens.operators.anchors import DEFAULT_SKEW, SkewPolicy, attach_anchors, hot_persons, in_window_sql
 from cohortlens.operators.categories import CategoryCatalog
 from cohortlens.operators.events import event_stream
 from cohortlens.spec import (
@@ -66,6 +67,11 @@ def truncate_toward_zero(c: Column) -> Column:
     return F.when(c >= 0, F.floor(c)).otherwise(F.ceil(c)).cast("bigint")
 
 
+def truncate_sql(ref: str) -> str:
+    """SQL form of `truncate_toward_zero`."""
+    return "CAST(CASE WHEN %s >= 0 THEN floor(%s) ELSE ceil(%s) END AS BIGINT)" % (ref, ref, ref)
+
+
 def output_name(table: str, e: Extraction, window_label: str) -> str:
     return "%s_%s_%s" % (table, e.suffix, window_label)
 
@@ -85,13 +91,15 @@ def _mask_prefix(column: str) -> str:
 
 def table_block(stream: DataFrame, anchors: DataFrame, tspec: TableSpec, windows,
                 catalog: CategoryCatalog | None = None, presence_column: str | None = None,
-                policy: SkewPolicy = DEFAULT_SKEW) -> DataFrame:
+                policy: SkewPolicy = DEFAULT_SKEW, hot: tuple | None = None) -> DataFrame:
     """One row per anchored person with events: all extractions of `tspec` in every window.
 
     `stream` is `event_stream(...)` of the table with the spec's columns. Values are null where a
     window holds nothing; `fill_defaults` supplies each column's default after the join onto
     persons. With `presence_column`, hidden mask words `_p_<window>_w<k>` OR the category masks of
     that column's events per window, for scores.
+
+    Every aggregate is generated as SQL text and handed to the JVM once per column.
     """
     table = tspec.table
     cat_columns = list(dict.fromkeys(
@@ -106,56 +114,60 @@ def table_block(stream: DataFrame, anchors: DataFrame, tspec: TableSpec, windows
     ev = stream
     for c in cat_columns:
         ev = catalog.tag(ev, c, _mask_prefix(c))
-    ev = attach_anchors(ev, anchors, salt_cols=[c for c in stream.columns if c != PERSON], policy=policy)
+    ev = attach_anchors(ev, anchors, salt_cols=[c for c in stream.columns if c != PERSON], policy=policy,
+                        hot=hot)
 
-    aggs, finals = [], []
+    def words_of(column):
+        return catalog.word_names(_mask_prefix(column))
+
+    aggs, finals = [], []  # (sql, name) pairs
     for w in windows:
-        inw = in_window("day_offset", w)
+        inw = in_window_sql(ident("day_offset"), w)
         last_needed = {}
         for e in tspec.extractions:
             name = output_name(table, e, w.label)
             tmp = "_a_" + name
             if isinstance(e, Count):
-                aggs.append(F.count_if(inw).alias(tmp))
-                finals.append(F.col(tmp).alias(name))
+                aggs.append(("count_if(%s)" % inw, tmp))
+                finals.append((ident(tmp), name))
             elif isinstance(e, DistinctCount):
-                aggs.append(F.size(F.collect_set(F.when(inw, F.col(e.column)))).cast("bigint").alias(tmp))
-                finals.append(F.col(tmp).alias(name))
+                aggs.append(("CAST(size(collect_set(CASE WHEN %s THEN %s END)) AS BIGINT)"
+                             % (inw, ident(e.column)), tmp))
+                finals.append((ident(tmp), name))
             elif isinstance(e, Sum):
-                aggs.append(F.sum(F.when(inw, truncate_toward_zero(F.col(e.column)))).alias(tmp))
-                finals.append(F.col(tmp).cast("bigint").alias(name))
+                aggs.append(("sum(CASE WHEN %s THEN %s END)" % (inw, truncate_sql(ident(e.column))), tmp))
+                finals.append(("CAST(%s AS BIGINT)" % ident(tmp), name))
             elif isinstance(e, DurationFromFirst):
-                aggs.append((-F.min(F.when(inw, F.col("day_offset")))).cast("double").alias(tmp))
-                finals.append(F.col(tmp).alias(name))
+                aggs.append(("CAST(-min(CASE WHEN %s THEN day_offset END) AS DOUBLE)" % inw, tmp))
+                finals.append((ident(tmp), name))
             elif isinstance(e, (LastDefined, CategoryIsLast)):
+                # The latest event's value: max over (date, order column, value, masks) structs.
                 key = "_last_%s_%s" % (e.column, w.label)
                 if key not in last_needed:
-                    words = catalog.word_names(_mask_prefix(e.column)) if (
-                        catalog is not None and e.column in cat_columns) else []
-                    fields = [F.col("event_date").alias("d"), F.col("_order").alias("o"),
-                              F.col(e.column).alias("v")] + [F.col(x).alias(x) for x in words]
-                    cond = inw & F.col(e.column).isNotNull()
-                    aggs.append(F.max(F.when(cond, F.struct(*fields))).alias(key))
+                    words = words_of(e.column) if e.column in cat_columns else []
+                    fields = ["'d', event_date", "'o', _order", "'v', %s" % ident(e.column)]
+                    fields += ["%s, %s" % (literal(x), ident(x)) for x in words]
+                    aggs.append(("max(CASE WHEN %s AND %s IS NOT NULL THEN named_struct(%s) END)"
+                                 % (inw, ident(e.column), ", ".join(fields)), key))
                     last_needed[key] = words
                 if isinstance(e, LastDefined):
-                    finals.append(F.col(key)["v"].alias(name))
+                    finals.append(("%s.v" % ident(key), name))
                 else:
-                    words = [F.col(key)[x] for x in last_needed[key]]
-                    finals.append(F.when(F.col(key).isNotNull(), catalog.has(words, e.category).cast("int"))
-                                  .alias(name))
+                    refs = ["%s.%s" % (ident(key), ident(x)) for x in last_needed[key]]
+                    finals.append(("CASE WHEN %s IS NOT NULL THEN CAST(%s AS INT) END"
+                                   % (ident(key), catalog.has_sql(refs, e.category)), name))
             elif isinstance(e, CategoryExists):
-                words = catalog.word_names(_mask_prefix(e.column))
                 key = "_or_%s_%s" % (e.column, w.label)
-                finals.append(F.when(F.col(key + "_w0").isNotNull(),
-                                     catalog.has([key + "_w%d" % k for k in range(len(words))], e.category)
-                                     .cast("int")).alias(name))
+                refs = [ident("%s_w%d" % (key, k)) for k in range(len(words_of(e.column)))]
+                finals.append(("CASE WHEN %s IS NOT NULL THEN CAST(%s AS INT) END"
+                               % (refs[0], catalog.has_sql(refs, e.category)), name))
             elif isinstance(e, CategoryCount):
-                words = catalog.word_names(_mask_prefix(e.column))
-                aggs.append(F.count_if(inw & catalog.has(words, e.category)).alias(tmp))
-                finals.append(F.col(tmp).alias(name))
+                refs = [ident(x) for x in words_of(e.column)]
+                aggs.append(("count_if(%s AND %s)" % (inw, catalog.has_sql(refs, e.category)), tmp))
+                finals.append((ident(tmp), name))
             elif isinstance(e, CustomAggregate):
-                aggs.append(e.make(inw).alias(tmp))
-                finals.append(F.col(tmp).alias(name))
+                aggs.append((e.make(F.expr(inw)), tmp))
+                finals.append((ident(tmp), name))
             else:
                 raise ValueError("unknown extraction kind %r" % (e,))
         # One bit_or per window and concept column serves every category flag on that column.
@@ -164,26 +176,27 @@ def table_block(stream: DataFrame, anchors: DataFrame, tspec: TableSpec, windows
             + ([presence_column] if presence_column else [])
         ))
         for c in or_columns:
-            for k, wname in enumerate(catalog.word_names(_mask_prefix(c))):
-                aggs.append(F.bit_or(F.when(inw, F.col(wname))).alias("_or_%s_%s_w%d" % (c, w.label, k)))
+            for k, wname in enumerate(words_of(c)):
+                aggs.append(("bit_or(CASE WHEN %s THEN %s END)" % (inw, ident(wname)),
+                             "_or_%s_%s_w%d" % (c, w.label, k)))
         if presence_column:
             for k in range(catalog.n_words):
                 src = "_or_%s_%s_w%d" % (presence_column, w.label, k)
-                finals.append(F.coalesce(F.col(src), F.lit(0).cast("long")).alias("_p_%s_w%d" % (w.label, k)))
-    agg = ev.groupBy(PERSON).agg(*aggs)
-    return agg.select(PERSON, *finals)
+                finals.append(("coalesce(%s, 0L)" % ident(src), "_p_%s_w%d" % (w.label, k)))
+    agg = ev.groupBy(PERSON).agg(*[
+        (a if isinstance(a, Column) else F.expr(a)).alias(n) for a, n in aggs
+    ])
+    return agg.selectExpr(PERSON, *["%s AS %s" % (sql, ident(n)) for sql, n in finals])
 
 
 def fill_defaults(df: DataFrame, columns) -> DataFrame:
     """coalesce each listed (name, default, scaled) column with its default."""
     names = {n: d for n, d, _ in columns}
-    out = []
-    for c in df.columns:
-        if c in names and names[c] is not None:
-            out.append(F.coalesce(F.col(c), F.lit(names[c])).alias(c))
-        else:
-            out.append(F.col(c))
-    return df.select(*out)
+    return df.selectExpr(*[
+        "coalesce(%s, %s) AS %s" % (ident(c), literal(names[c]), ident(c))
+        if c in names and names[c] is not None else ident(c)
+        for c in df.columns
+    ])
 
 
 def attach_to_persons(persons: DataFrame, block: DataFrame, columns) -> DataFrame:
@@ -193,13 +206,17 @@ def attach_to_persons(persons: DataFrame, block: DataFrame, columns) -> DataFram
 
 def compute_table_block(tables: dict, anchors: DataFrame, tspec: TableSpec, windows,
                         catalog: CategoryCatalog | None = None, presence_column: str | None = None,
-                        policy: SkewPolicy = DEFAULT_SKEW) -> DataFrame:
-    """Read the table from `tables`, check the spec against it and build its block."""
+                        policy: SkewPolicy = DEFAULT_SKEW, hot: tuple | None = None) -> DataFrame:
+    """Read the table from `tables`, check the spec against it and build its block.
+
+    `hot` is the table's hot-person list (see `anchors.hot_persons`); None finds it here."""
     if tspec.table not in tables or tables[tspec.table] is None:
         raise ValueError("unknown or missing table %r" % tspec.table)
     if catalog is not None:
         for c in tspec.categories:
             catalog.index(c)
     extra = [presence_column] if presence_column else []
+    if hot is None and policy.enabled:
+        hot = hot_persons(tables[tspec.table].select(PERSON), policy)
     stream = event_stream(tables[tspec.table], tspec.table, list(tspec.columns) + extra)
-    return table_block(stream, anchors, tspec, windows, catalog, presence_column, policy)
+    return table_block(stream, anchors, tspec, windows, catalog, presence_column, policy, hot)

@@ -19,7 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.operators.anchors import DEFAULT_SKEW, SkewPolicy, attach_anchors, in_window
+from cohortlens.functions.sqltext import as_column, ident, literal, sum_of
+from cohortlens.operators.anchors import DEFAULT_SKEW, SkewPolicy, attach_anchors, in_window_sql
 from cohortlens.operators.categories import CategoryCatalog
 from cohortlens.spec import slug
 
@@ -89,11 +90,16 @@ def unknown_categories(scores, catalog: CategoryCatalog) -> list:
     return sorted({c for s in scores for g in s.groups for c in g.categories if c not in known})
 
 
-def group_present(catalog: CategoryCatalog, group: ScoreGroup, window_label: str) -> Column:
+def group_present_sql(catalog: CategoryCatalog, group: ScoreGroup, window_label: str) -> str:
+    """SQL test: any of the group's known categories is set in the window's presence words."""
     cats = [c for c in group.categories if c in catalog.names]
     if not cats:
-        return F.lit(False)
-    return catalog.any_of(presence_words(window_label, catalog.n_words), cats)
+        return "FALSE"
+    return catalog.any_of_sql([ident(w) for w in presence_words(window_label, catalog.n_words)], cats)
+
+
+def group_present(catalog: CategoryCatalog, group: ScoreGroup, window_label: str) -> Column:
+    return as_column(group_present_sql(catalog, group, window_label))
 
 
 def presence_masks(streams: list, anchors: DataFrame, catalog: CategoryCatalog, windows,
@@ -111,55 +117,50 @@ def presence_masks(streams: list, anchors: DataFrame, catalog: CategoryCatalog,
     if catalog.broadcastable:
         lk = F.broadcast(lk)
     tagged = union.join(lk, "concept_id")
-    words = ["w%d" % k for k in range(catalog.n_words)]
     anchored = attach_anchors(tagged, anchors, salt_cols=["event_date", "concept_id"], policy=policy)
     aggs = []
     for w in windows:
-        inw = in_window("day_offset", w)
-        for k, src in enumerate(words):
-            aggs.append(F.coalesce(F.bit_or(F.when(inw, F.col(src))), F.lit(0).cast("long"))
-                        .alias("_p_%s_w%d" % (w.label, k)))
+        inw = in_window_sql("day_offset", w)
+        for k in range(catalog.n_words):
+            aggs.append(as_column("coalesce(bit_or(CASE WHEN %s THEN w%d END), 0L)" % (inw, k),
+                                  "_p_%s_w%d" % (w.label, k)))
     return anchored.groupBy(PERSON).agg(*aggs)
 
 
 def fill_presence(df: DataFrame, catalog: CategoryCatalog, windows) -> DataFrame:
     """Mask words of persons without categorized events become 0."""
     names = {n for w in windows for n in presence_words(w.label, catalog.n_words)}
-    return df.select(*[
-        F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c) if c in names else F.col(c) for c in df.columns
+    return df.selectExpr(*[
+        "coalesce(%s, 0L) AS %s" % (ident(c), ident(c)) if c in names else ident(c) for c in df.columns
     ])
 
 
+def fixed_score_sql(score: Score, catalog: CategoryCatalog, window_label: str) -> str:
+    """The weights of the score's present groups summed, each group once, as BIGINT."""
+    terms = ["CASE WHEN %s THEN %d ELSE 0 END" % (group_present_sql(catalog, g, window_label), g.weight or 0)
+             for g in score.groups]
+    return "CAST(%s AS BIGINT)" % sum_of(terms)
+
+
 def fixed_score_columns(scores, catalog: CategoryCatalog, windows) -> list:
     """`<slug(score)>_<window>` per fixed score: the weights of present groups, each group once."""
-    cols = []
-    for s in scores:
-        if s.learned:
-            continue
-        for w in windows:
-            total = F.lit(0)
-            for g in s.groups:
-                total = total + F.when(group_present(catalog, g, w.label), F.lit(g.weight or 0)).otherwise(0)
-            cols.append(total.cast("bigint").alias("%s_%s" % (s.column_stem, w.label)))
-    return cols
+    return [as_column(fixed_score_sql(s, catalog, w.label), "%s_%s" % (s.column_stem, w.label))
+            for s in scores if not s.learned for w in windows]
 
 
 def group_presence_rows(masks: DataFrame, scores, catalog: CategoryCatalog, windows) -> DataFrame:
     """(person_id, time_window, score, group_no) for each present group of every score."""
-    entries = []
-    for s in scores:
-        for w in windows:
-            for g in s.groups:
-                entries.append(F.when(group_present(catalog, g, w.label), F.struct(
-                    F.lit(w.label).alias("time_window"), F.lit(s.name).alias("score"),
-                    F.lit(g.group_no).cast("int").alias("group_no"))))
+    entries = [
+        "CASE WHEN %s THEN named_struct('time_window', %s, 'score', %s, 'group_no', %d) END"
+        % (group_present_sql(catalog, g, w.label), literal(w.label), literal(s.name), g.group_no)
+        for s in scores for w in windows for g in s.groups
+    ]
     if not entries:
         return masks.select(PERSON, F.lit(None).cast("string").alias("time_window"),
                             F.lit(None).cast("string").alias("score"),
                             F.lit(None).cast("int").alias("group_no")).where(F.lit(False))
-    return masks.select(PERSON, F.explode(F.filter(F.array(*entries), lambda x: x.isNotNull())).alias("e")).select(
-        PERSON, "e.time_window", "e.score", "e.group_no"
-    )
+    rows = "explode(filter(array(%s), x -> x IS NOT NULL))" % ", ".join(entries)
+    return masks.select(PERSON, as_column(rows, "e")).select(PERSON, "e.time_window", "e.score", "e.group_no")
 
 
 def fit_learned_weights(spark: SparkSession, base: DataFrame, scores, catalog: CategoryCatalog,
@@ -168,37 +169,38 @@ def fit_learned_weights(spark: SparkSession, base: DataFrame, scores, catalog: C
 
     `base` has one row per person: anchor_date, age_bin, died_after_last_visit and the presence
     words. Training persons have an anchor and an age bin. All three bins appear even when empty;
-    a share over an empty class is 0.
+    a share over an empty class is 0. The fit is one grouped aggregate by age bin, so it combines
+    persons map-side and shuffles at most three partial rows per task.
     """
     learned = [s for s in scores if s.learned]
+    if not learned:
+        return spark.createDataFrame([], "score string, time_window string, age_bin int, group_no int, weight double")
     train = base.where(F.col("anchor_date").isNotNull() & F.col("age_bin").isNotNull())
-    y1 = F.col("died_after_last_visit") == 1
-    aggs = [F.count_if(y1).alias("n1"), F.count_if(~y1).alias("n0")]
+    y1 = "(died_after_last_visit = 1)"
+    aggs = [as_column("count_if(%s)" % y1, "n1"), as_column("count_if(NOT %s)" % y1, "n0")]
     keys = []
     for si, s in enumerate(learned):
         for w in windows:
             for g in s.groups:
-                p = group_present(catalog, g, w.label)
+                p = group_present_sql(catalog, g, w.label)
                 k = "%d_%s_%d" % (si, w.label, g.group_no)
                 keys.append((s.name, w.label, g.group_no, k))
-                aggs.append(F.count_if(y1 & p).alias("s1_" + k))
-                aggs.append(F.count_if(~y1 & p).alias("s0_" + k))
+                aggs.append(as_column("count_if(%s AND %s)" % (y1, p), "s1_" + k))
+                aggs.append(as_column("count_if(NOT %s AND %s)" % (y1, p), "s0_" + k))
     per_bin = train.groupBy("age_bin").agg(*aggs)
     bins = spark.createDataFrame([(b,) for b in AGE_BINS], "age_bin int")
     full = bins.join(F.broadcast(per_bin), "age_bin", "left")
 
-    def share(s, n):
-        return F.coalesce(F.col(s).cast("double") / F.when(F.col(n) > 0, F.col(n)).cast("double"), F.lit(0.0))
+    def share(count, total):
+        return "coalesce(CAST(%s AS DOUBLE) / CASE WHEN %s > 0 THEN CAST(%s AS DOUBLE) END, 0.0D)" % (
+            ident(count), ident(total), ident(total))
 
     entries = [
-        F.struct(F.lit(name).alias("score"), F.lit(wl).alias("time_window"),
-                 F.lit(gno).cast("int").alias("group_no"),
-                 (share("s1_" + k, "n1") - share("s0_" + k, "n0")).alias("weight"))
+        "named_struct('score', %s, 'time_window', %s, 'group_no', %d, 'weight', %s - %s)"
+        % (literal(name), literal(wl), gno, share("s1_" + k, "n1"), share("s0_" + k, "n0"))
         for name, wl, gno, k in keys
     ]
-    if not entries:
-        return spark.createDataFrame([], "score string, time_window string, age_bin int, group_no int, weight double")
-    return full.select("age_bin", F.explode(F.array(*entries)).alias("e")).select(
+    return full.select("age_bin", as_column("explode(array(%s))" % ", ".join(entries), "e")).select(
         "e.score", "e.time_window", "age_bin", "e.group_no", "e.weight"
     )
 
@@ -208,25 +210,26 @@ def weights_by_bin(weights: DataFrame, scores, windows) -> DataFrame:
     aggs = []
     for s in [s for s in scores if s.learned]:
         for w in windows:
-            sel = (F.col("score") == s.name) & (F.col("time_window") == w.label)
-            arr = F.sort_array(F.collect_list(F.when(sel, F.struct("group_no", "weight"))))
-            aggs.append(F.transform(arr, lambda x: x["weight"]).alias("_lw_%s_%s" % (s.column_stem, w.label)))
+            sel = "score = %s AND time_window = %s" % (literal(s.name), literal(w.label))
+            aggs.append(as_column(
+                "transform(sort_array(collect_list(CASE WHEN %s THEN named_struct('group_no', group_no, "
+                "'weight', weight) END)), x -> x.weight)" % sel,
+                "_lw_%s_%s" % (s.column_stem, w.label)))
     return weights.groupBy("age_bin").agg(*aggs)
 
 
+def learned_score_sql(score: Score, catalog: CategoryCatalog, window_label: str) -> str:
+    """The age bin's weights summed over the groups present in the window (0.0 without a bin)."""
+    flags = "array(%s)" % ", ".join(group_present_sql(catalog, g, window_label) for g in score.groups)
+    wts = ident("_lw_%s_%s" % (score.column_stem, window_label))
+    return ("coalesce(aggregate(zip_with(%s, %s, (p, x) -> CASE WHEN p THEN x ELSE 0.0D END), 0.0D, "
+            "(acc, x) -> acc + coalesce(x, 0.0D)), 0.0D)" % (flags, wts))
+
+
 def learned_score_columns(scores, catalog: CategoryCatalog, windows) -> list:
     """`<slug(score)>_<window>`: the bin's weights summed over present groups (0.0 without a bin)."""
-    cols = []
-    for s in [s for s in scores if s.learned]:
-        for w in windows:
-            flags = F.array(*[group_present(catalog, g, w.label) for g in s.groups])
-            wts = F.col("_lw_%s_%s" % (s.column_stem, w.label))
-            total = F.aggregate(
-                F.zip_with(flags, wts, lambda p, x: F.when(p, x).otherwise(F.lit(0.0))),
-                F.lit(0.0), lambda acc, x: acc + F.coalesce(x, F.lit(0.0)),
-            )
-            cols.append(F.coalesce(total, F.lit(0.0)).alias("%s_%s" % (s.column_stem, w.label)))
-    return cols
+    return [as_column(learned_score_sql(s, catalog, w.label), "%s_%s" % (s.column_stem, w.label))
+            for s in scores if s.learned for w in windows]
 
 
 def apply_learned_weights(base: DataFrame, weights: DataFrame, scores, catalog: CategoryCatalog,

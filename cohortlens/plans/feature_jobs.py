@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.functions.sqltext import ident
 from cohortlens.operators.anchors import attach_anchors
 from cohortlens.operators.categories import concept_pairs, tag_concepts
 from cohortlens.operators.events import event_stream
@@ -121,9 +122,7 @@ def last_condition(spark: SparkSession, root: str) -> DataFrame:
                  F.col("condition_occurrence_condition_concept_id_last_defined_%s" % w.label).alias("last_defined"))
         for w in DEFAULT_WINDOWS])).alias("e")).select(PERSON, "e.time_window", "e.last_defined")
     tagged = cat.tag(long, "last_defined", "m")
-    words = cat.word_names("m")
-    present = [F.when(cat.has(words, n), F.lit(n)) for n in sorted(cat.names)]
-    cats = F.filter(F.array(*present), lambda x: x.isNotNull())
+    cats = F.expr(cat.names_in_sql([ident(w) for w in cat.word_names("m")]))
     return tagged.select(PERSON, "time_window", "last_defined", cats.alias("last_categories"))
 
 

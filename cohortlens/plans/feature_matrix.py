@@ -19,8 +19,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.functions.sqltext import ident, literal
 from cohortlens.session import work_root
-from cohortlens.operators.anchors import DEFAULT_SKEW, SkewPolicy, last_visit_anchor
+from cohortlens.operators.anchors import DEFAULT_SKEW, SkewPolicy, hot_persons_by_source, last_visit_anchor
 from cohortlens.operators.categories import CategoryCatalog, build_catalog
 from cohortlens.operators.cohort import demographics, mortality_cohort
 from cohortlens.operators.events import event_stream
@@ -96,10 +97,13 @@ def build_features(spark: SparkSession, tables: dict, concept_set: DataFrame | N
             if t in tables and tables[t] is not None and t not in [s.table for s in table_specs]:
                 table_specs.append(TableSpec(t, ()))
 
+    # Hot persons of every event table in one bounded scan of the person columns.
+    hot = hot_persons_by_source({ts.table: tables[ts.table].select(PERSON) for ts in table_specs}, policy)
+
     blocks, block_meta, mask_sources = [], [], []
     for ts in table_specs:
         pcol = PRESENCE_COLUMNS.get(ts.table) if use_presence else None
-        block = compute_table_block(tables, anchors, ts, windows, catalog, pcol, policy)
+        block = compute_table_block(tables, anchors, ts, windows, catalog, pcol, policy, hot[ts.table])
         if pcol:
             renamed = {}
             for w in windows:
@@ -121,20 +125,19 @@ def build_features(spark: SparkSession, tables: dict, concept_set: DataFrame | N
         m = m.join(b, PERSON, "left")
 
     feature_cols = [c for meta in block_meta for c in meta]
-    filled = []
-    for n, d, _ in feature_cols:
-        filled.append((F.coalesce(F.col(n), F.lit(d)) if d is not None else F.col(n)).alias(n))
-
+    filled = [
+        "coalesce(%s, %s) AS %s" % (ident(n), literal(d), ident(n)) if d is not None else ident(n)
+        for n, d, _ in feature_cols
+    ]
+    # A group is present if any table's events set its bit: OR the per-table mask words.
     presence = []
     if use_presence:
         for w in windows:
             for wn in presence_words(w.label, catalog.n_words):
-                acc = F.lit(0).cast("long")
-                for t in mask_sources:
-                    acc = acc.bitwiseOR(F.coalesce(F.col("%s__%s" % (wn, t)), F.lit(0).cast("long")))
-                presence.append(acc.alias(wn))
+                parts = ["coalesce(%s, 0L)" % ident("%s__%s" % (wn, t)) for t in mask_sources]
+                presence.append("%s AS %s" % (" | ".join(parts) if parts else "0L", ident(wn)))
 
-    base = m.select(
+    base = m.selectExpr(
         *STATIC_COLUMNS[:4], "age_at_last_visit", "year_of_birth", "month_of_birth", "visit_end_date",
         "anchor_date", "age_bin", "died_after_last_visit", *filled, *presence,
     )
