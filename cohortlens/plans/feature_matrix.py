@@ -59,11 +59,16 @@ class FeatureResult:
 
 
 def tables_needed(spec: FeatureSpec) -> tuple:
+    """Tables the spec reads: person, visits, the optional death table and every spec table."""
     names = ["person", "visit_occurrence", "death"] + [t.table for t in spec.tables]
-    names += list(PRESENCE_COLUMNS)
     return tuple(dict.fromkeys(names))
 
 
+def score_tables(spec: FeatureSpec) -> tuple:
+    """Event tables that only feed score presence; a folder may lack them."""
+    return tuple(t for t in PRESENCE_COLUMNS if t not in tables_needed(spec))
+
+
 def build_features(spark: SparkSession, tables: dict, concept_set: DataFrame | None = None,
                    score_term: DataFrame | None = None, spec: FeatureSpec | None = None,
                    weights: DataFrame | None = None, policy: SkewPolicy = DEFAULT_SKEW,
@@ -168,7 +173,7 @@ def feature_matrix_from_folder(spark: SparkSession, root: str, spec: FeatureSpec
                                policy: SkewPolicy = DEFAULT_SKEW, materialize: bool = False) -> FeatureResult:
     """Open the tables of `root` (plus concept_set and score_term when present) and build."""
     spec = spec or default_spec()
-    tables = load_dataset(spark, root, tables_needed(spec), fmt)
+    tables = load_dataset(spark, root, tables_needed(spec), fmt, optional=score_tables(spec))
     concept_set = read_table(spark, root, "concept_set", "parquet", optional=True)
     score_term = read_table(spark, root, "score_term", "parquet", optional=True)
     return build_features(spark, tables, concept_set, score_term, spec, weights, policy,

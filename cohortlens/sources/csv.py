@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.normalize import parse_date_text, parse_integer_text
-from cohortlens.plans.feature_matrix import FeatureResult, build_features, tables_needed
+from cohortlens.plans.feature_matrix import FeatureResult, build_features, score_tables, tables_needed
 from cohortlens.spec import FeatureSpec, default_spec
 
 # Measure columns read as doubles, per table.
@@ -56,7 +56,7 @@ def features_from_csv_folder(spark: SparkSession, root: str, out: str, spec: Fea
     from cohortlens.sources.tables import load_dataset, read_table
 
     spec = spec or default_spec()
-    tables = load_dataset(spark, root, tables_needed(spec), fmt="csv")
+    tables = load_dataset(spark, root, tables_needed(spec), fmt="csv", optional=score_tables(spec))
     concept_set = read_table(spark, root, "concept_set", "csv", optional=True)
     score_term = read_table(spark, root, "score_term", "csv", optional=True)
     res = build_features(spark, tables, concept_set, score_term, spec)

@@ -42,12 +42,14 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
         raise
 
 
-def load_dataset(spark: SparkSession, root: str, names, fmt: str = "parquet") -> dict:
-    """Open `names` below `root`. person and visit_occurrence must exist; death may be absent
-    (its entry is then None); any other listed table must exist."""
+def load_dataset(spark: SparkSession, root: str, names, fmt: str = "parquet", optional=()) -> dict:
+    """Open `names` (and the `optional` names) below `root`. person and visit_occurrence must
+    exist; death and the `optional` tables may be absent (their entry is then None); any other
+    listed table must exist."""
     out = {}
-    for name in dict.fromkeys(tuple(REQUIRED_TABLES) + tuple(names)):
-        out[name] = read_table(spark, root, name, fmt, optional=name in OPTIONAL_TABLES)
+    for name in dict.fromkeys(tuple(REQUIRED_TABLES) + tuple(names) + tuple(optional)):
+        out[name] = read_table(spark, root, name, fmt,
+                               optional=name in OPTIONAL_TABLES or (name in optional and name not in names))
     return out
 
 
