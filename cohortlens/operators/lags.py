@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.functions.sqltext import ident
+
 PERSON = "person_id"
 TREND_CODES = (-1.0, -0.5, 0.0, 0.5, 1.0)
 LAG_SUFFIXES = ("mean", "std", "min", "max", "rel_diff_most_freq")
@@ -27,8 +29,20 @@ def daily_counts(stream: DataFrame) -> DataFrame:
     )
 
 
+def trend_code_sql(prev: str, gap: str) -> str:
+    """Code of the relative change r = (gap - prev) / prev between consecutive gaps, as SQL.
+
+    Both gaps 0 give 0.0 and a zero gap followed by a positive one gives 1.0; otherwise the cuts
+    are -0.75, -0.3333 (the literal value), 0.5 and 3.
+    """
+    r = "(CAST(%s - %s AS DOUBLE) / CAST(%s AS DOUBLE))" % (gap, prev, prev)
+    return ("CASE WHEN {p} = 0 AND {g} = 0 THEN 0.0D WHEN {p} = 0 THEN 1.0D "
+            "WHEN {r} < -0.75D THEN -1.0D WHEN {r} < -0.3333D THEN -0.5D WHEN {r} < 0.5D THEN 0.0D "
+            "WHEN {r} < 3.0D THEN 0.5D ELSE 1.0D END").format(p=prev, g=gap, r=r)
+
+
 def trend_code(prev: Column, gap: Column) -> Column:
-    """Code of the relative change r = (gap - prev) / prev between consecutive gaps."""
+    """`trend_code_sql` as a Column over two integer Columns."""
     r = (gap - prev).cast("double") / F.when(prev != 0, prev).cast("double")
     return (
         F.when((prev == 0) & (gap == 0), F.lit(0.0))
@@ -43,36 +57,32 @@ def trend_code(prev: Column, gap: Column) -> Column:
 
 def gap_rows(daily: DataFrame) -> DataFrame:
     """Per compacted row: gap from the previous date (null for the first date), the row count,
-    and the number of pairs of consecutive gaps it contributes to each trend code."""
+    and the number of pairs of consecutive gaps it contributes to each trend code.
+
+    n rows on one date form a block of n - 1 zero gaps after the gap g that reaches the date.
+    Pairs inside a block are (0, 0), coded 0.0; the pair (g, 0) entering a block's zeros is coded
+    -1.0 since g > 0; and the pair (last gap before, g) links the previous date to this one.
+    """
     w = Window.partitionBy(PERSON).orderBy("event_date")
-    prev_d = F.lag("event_date", 1).over(w)
-    prev_n = F.lag("n", 1).over(w)
-    prev_prev_d = F.lag("event_date", 2).over(w)
     base = daily.select(
         PERSON, "event_date", "n",
-        F.datediff("event_date", prev_d).alias("g"),
-        prev_n.alias("pn"),
-        F.datediff(prev_d, prev_prev_d).alias("pg"),
+        F.datediff("event_date", F.lag("event_date", 1).over(w)).alias("g"),
+        F.lag("n", 1).over(w).alias("pn"),
+        F.datediff(F.lag("event_date", 1).over(w), F.lag("event_date", 2).over(w)).alias("pg"),
     )
-    g, n, pn, pg = F.col("g"), F.col("n"), F.col("pn"), F.col("pg")
-    first = g.isNull()
-    zero_zero = F.greatest(n - 2, F.lit(0))
-    # pair (g, 0) inside a block: g > 0 so r = -1
-    within = F.when(~first & (n >= 2), 1).otherwise(0)
-    # pair (last element of the previous block, g): that element is 0 if the previous date
-    # repeats, else the previous gap; the first block is empty when its date is single.
-    has_between = ~first & ((pn >= 2) | pg.isNotNull())
-    prev_elem = F.when(pn >= 2, F.lit(0)).otherwise(pg)
-    between_code = F.when(has_between, trend_code(prev_elem, g))
+    # The element just before g: 0 when the previous date repeats, else the previous gap.
+    between = ("CASE WHEN g IS NOT NULL AND (pn >= 2 OR pg IS NOT NULL) THEN %s END"
+               % trend_code_sql("CASE WHEN pn >= 2 THEN 0 ELSE pg END", "g"))
     counts = []
     for code in TREND_CODES:
-        c = F.when(between_code == code, 1).otherwise(0)
+        c = "CASE WHEN b = %rD THEN 1 ELSE 0 END" % code
         if code == -1.0:
-            c = c + within
+            c += " + CASE WHEN g IS NOT NULL AND n >= 2 THEN 1 ELSE 0 END"
         if code == 0.0:
-            c = c + zero_zero
-        counts.append(c.cast("bigint").alias(_code_col(code)))
-    return base.select(PERSON, "event_date", "n", "g", *counts)
+            c += " + greatest(n - 2, 0)"
+        counts.append("CAST(%s AS BIGINT) AS %s" % (c, _code_col(code)))
+    return base.selectExpr(PERSON, "event_date", "n", "g", "%s AS b" % between).selectExpr(
+        PERSON, "event_date", "n", "g", *counts)
 
 
 def _code_col(code: float) -> str:
@@ -83,37 +93,35 @@ def time_lag_features(stream: DataFrame, table: str) -> DataFrame:
     """Per person with dated rows: `<table>_time_lag_{mean,std,min,max,rel_diff_most_freq}`.
 
     Stats need two rows and the trend three; otherwise they are null. std is the population
-    standard deviation, from exact integer sums.
+    standard deviation, from exact integer sums (the sum of squares as a 38-digit decimal).
+    The trend is the most frequent code, the lowest code winning ties.
     """
     rows = gap_rows(daily_counts(stream))
+    codes = [_code_col(c) for c in TREND_CODES]
     agg = rows.groupBy(PERSON).agg(
-        F.sum("n").alias("N"),
-        F.sum("g").alias("sg"),
-        F.sum(F.col("g").cast("decimal(38,0)") * F.col("g").cast("decimal(38,0)")).alias("sg2"),
-        F.min("g").alias("ming"),
-        F.max("g").alias("maxg"),
-        F.max("n").alias("maxn"),
-        *[F.sum(_code_col(c)).alias(_code_col(c)) for c in TREND_CODES],
+        F.expr("sum(n)").alias("N"),
+        F.expr("CAST(coalesce(sum(g), 0) AS DECIMAL(38,0))").alias("sg"),
+        F.expr("coalesce(sum(CAST(g AS DECIMAL(38,0)) * CAST(g AS DECIMAL(38,0))), CAST(0 AS DECIMAL(38,0)))")
+        .alias("sg2"),
+        F.expr("min(g)").alias("ming"),
+        F.expr("max(g)").alias("maxg"),
+        F.expr("max(n)").alias("maxn"),
+        *[F.expr("sum(%s)" % c).alias(c) for c in codes],
     )
-    m = F.col("N") - 1
-    ok = F.col("N") >= 2
-    sg = F.coalesce(F.col("sg"), F.lit(0)).cast("decimal(38,0)")
-    md = m.cast("decimal(38,0)")
-    var_num = md * F.coalesce(F.col("sg2"), F.lit(0).cast("decimal(38,0)")) - sg * sg
-    var = var_num.cast("double") / (m.cast("double") * m.cast("double"))
-    mean = sg.cast("double") / m.cast("double")
-    zero_gap = F.col("maxn") >= 2
-    min_g = F.when(zero_gap, F.lit(0)).otherwise(F.col("ming"))
-    max_g = F.coalesce(F.col("maxg"), F.lit(0))
-    best = F.greatest(*[F.struct(F.col(_code_col(c)).alias("k"), F.lit(-c).alias("neg")) for c in TREND_CODES])
+    m = "(N - 1)"
+    var = ("CAST(CAST(%s AS DECIMAL(38,0)) * sg2 - sg * sg AS DOUBLE) / (CAST(%s AS DOUBLE) * CAST(%s AS DOUBLE))"
+           % (m, m, m))
+    best = "greatest(%s)" % ", ".join("named_struct('k', %s, 'neg', %rD)" % (c, -code)
+                                      for c, code in zip(codes, TREND_CODES))
     prefix = table + "_time_lag_"
-    return agg.select(
+    return agg.selectExpr(
         PERSON,
-        F.when(ok, mean).alias(prefix + "mean"),
-        F.when(ok, F.sqrt(F.greatest(var, F.lit(0.0)))).alias(prefix + "std"),
-        F.when(ok, min_g.cast("double")).alias(prefix + "min"),
-        F.when(ok, max_g.cast("double")).alias(prefix + "max"),
-        F.when(F.col("N") >= 3, -best["neg"]).alias(prefix + "rel_diff_most_freq"),
+        "CASE WHEN N >= 2 THEN CAST(sg AS DOUBLE) / CAST(%s AS DOUBLE) END AS %s" % (m, ident(prefix + "mean")),
+        "CASE WHEN N >= 2 THEN sqrt(greatest(%s, 0.0D)) END AS %s" % (var, ident(prefix + "std")),
+        "CASE WHEN N >= 2 THEN CAST(CASE WHEN maxn >= 2 THEN 0 ELSE ming END AS DOUBLE) END AS %s"
+        % ident(prefix + "min"),
+        "CASE WHEN N >= 2 THEN CAST(coalesce(maxg, 0) AS DOUBLE) END AS %s" % ident(prefix + "max"),
+        "CASE WHEN N >= 3 THEN -(%s).neg END AS %s" % (best, ident(prefix + "rel_diff_most_freq")),
     )
 
 

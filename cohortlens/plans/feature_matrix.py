@@ -56,6 +56,7 @@ class FeatureResult:
     scaled_columns: list
     columns: list = field(default_factory=list)
     unknown_categories: list = field(default_factory=list)
+    path: str | None = None
 
 
 def tables_needed(spec: FeatureSpec) -> tuple:
@@ -158,6 +159,9 @@ def build_features(spark: SparkSession, tables: dict, concept_set: DataFrame | N
     has_learned = use_presence and any(s.learned for s in scores)
     if has_learned and (weights is not None or death is not None):
         fitted = weights if weights is not None else fit_learned_weights(spark, base, scores, catalog, windows)
+        if materialize and weights is None:
+            # A few rows per score; kept so the weights file and the scores read the same fit.
+            fitted = fitted.checkpoint(eager=True)
         out = apply_learned_weights(base, fitted, scores, catalog, windows,
                                     keep=[*head[1:], *feature_names, *fixed])
         learned_names = [s.column_stem + "_" + w.label for s in scores if s.learned for w in windows]

@@ -1,8 +1,9 @@
 """The two end-to-end jobs: the feature matrix (with or without time lags) and its standardization.
 
-`run_feature_job` writes the matrix as headered CSV plus the learned weights file;
-`run_standardize_job` fits pooled stats over one or more matrices, saves them and writes a
-z-scored copy of each input.
+`run_feature_job` writes the matrix plus the learned weights file; `run_standardize_job` fits
+pooled stats over one or more matrices, saves them and writes a z-scored copy of each input.
+Matrices are written as Parquet by default (typed and columnar, so reading one back needs no
+schema inference); headered CSV with empty null cells is the other choice.
 """
 
 from __future__ import annotations
@@ -12,37 +13,57 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens.operators.scaling import pooled_stats, standardize, stats_dict
 from cohortlens.plans.feature_matrix import FeatureResult, feature_matrix_from_folder
 from cohortlens.session import run_folder
-from cohortlens.sources.sidefiles import write_stats, write_weights
+from cohortlens.sources.sidefiles import read_stats, write_stats, write_weights
 from cohortlens.spec import FeatureSpec, default_spec
 
+FORMATS = ("parquet", "csv")
 
-def write_matrix(df: DataFrame, path: str) -> None:
-    """Headered CSV; null cells are empty."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+
+def write_matrix(df: DataFrame, path: str, output_format: str = "parquet") -> None:
+    """Parquet, or headered CSV where a null cell is empty."""
+    if output_format not in FORMATS:
+        raise ValueError("unknown output format %r" % output_format)
+    w = df.write.mode("overwrite")
+    if output_format == "csv":
+        w.option("header", True).csv(path)
+    else:
+        w.parquet(path)
+
+
+def read_matrix(spark: SparkSession, path: str, output_format: str = "csv") -> DataFrame:
+    """A written matrix; CSV cells are typed by inference."""
+    if output_format == "parquet":
+        return spark.read.parquet(path)
+    return spark.read.option("header", True).option("inferSchema", True).csv(path)
 
 
 def run_feature_job(spark: SparkSession, root: str, out: str, spec: FeatureSpec | None = None,
-                    fmt: str = "parquet") -> FeatureResult:
-    """Compute the matrix of `root`, write it to `<out>/features.csv` and the learned weights
-    (when fitted) to `<out>/score-weights`."""
+                    fmt: str = "parquet", output_format: str = "parquet") -> FeatureResult:
+    """Compute the matrix of `root`, write it to `<out>/features.<format>` and the learned weights
+    (when fitted) to `<out>/score-weights`. The result's matrix is the written one, read back."""
     res = feature_matrix_from_folder(spark, root, spec, fmt, materialize=True)
-    write_matrix(res.matrix, out + "/features.csv")
+    path = "%s/features.%s" % (out, output_format)
+    write_matrix(res.matrix, path, output_format)
     if res.weights is not None:
         write_weights(res.weights, out + "/score-weights")
+    if output_format == "parquet":
+        res.matrix = read_matrix(spark, path, output_format)
+    res.path = path
     return res
 
 
-def run_standardize_job(spark: SparkSession, inputs: list, columns, out: str) -> list:
+def run_standardize_job(spark: SparkSession, inputs: list, columns, out: str,
+                        output_format: str = "parquet") -> list:
     """Fit pooled stats of `columns` over the `inputs` (DataFrames), save them to
-    `<out>/features-std.stats` and write each input z-scored to `<out>/features-<i>-std.csv`."""
+    `<out>/features-std.stats` and write each input z-scored to `<out>/features-<i>-std.<format>`."""
     stats_df = pooled_stats(inputs, columns)
     write_stats(stats_df, out + "/features-std.stats")
-    stats = stats_dict(stats_df)
+    # The saved file is what gets applied: a later import of it reproduces these outputs.
+    stats = stats_dict(read_stats(spark, out + "/features-std.stats"))
     outs = []
     for i, df in enumerate(inputs):
-        z = standardize(df, stats)
-        path = "%s/features-%d-std.csv" % (out, i)
-        write_matrix(z, path)
+        path = "%s/features-%d-std.%s" % (out, i, output_format)
+        write_matrix(standardize(df, stats), path, output_format)
         outs.append(path)
     return outs
 
@@ -59,10 +80,6 @@ def feature_matrix_with_time_lags(spark: SparkSession, root: str) -> DataFrame:
     return run_feature_job(spark, root, out, default_spec(with_time_lags=True)).matrix
 
 
-def read_matrix(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.option("header", True).option("inferSchema", True).csv(path)
-
-
 def standardize_feature_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Build the default matrix, fit pooled stats over its scaled columns, save them, and
     write and return the standardized copy."""
@@ -70,4 +87,4 @@ def standardize_feature_matrix(spark: SparkSession, root: str) -> DataFrame:
     res = run_feature_job(spark, root, out)
     m = res.matrix
     paths = run_standardize_job(spark, [m], [c for c in res.scaled_columns if c in m.columns], out)
-    return read_matrix(spark, paths[0])
+    return read_matrix(spark, paths[0], "parquet")

@@ -60,7 +60,8 @@ def features_from_csv_folder(spark: SparkSession, root: str, out: str, spec: Fea
     concept_set = read_table(spark, root, "concept_set", "csv", optional=True)
     score_term = read_table(spark, root, "score_term", "csv", optional=True)
     res = build_features(spark, tables, concept_set, score_term, spec)
-    write_matrix(res.matrix, out + "/features.csv")
+    write_matrix(res.matrix, out + "/features.csv", "csv")
+    res.path = out + "/features.csv"
     if res.weights is not None:
         write_weights(res.weights, out + "/score-weights")
     return res

@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlens.operators.lags import dates_by_person, event_gaps, time_lag_features, trend_code
+from cohortlens.operators.lags import dates_by_person, event_gaps, time_lag_features, trend_code, trend_code_sql
 
 BASE = dt.date(2015, 1, 1)
 
@@ -88,8 +88,10 @@ def test_literal_cut_and_zero_gaps(spark):
     # r = -0.75 exactly (4 then 1) is not below -0.75; r = 3 exactly (1 then 4) is the top code.
     pairs = [(3, 2), (0, 0), (0, 5), (4, 1), (5, 1), (1, 2), (1, 4), (2, 1), (2, 3)]
     df = spark.createDataFrame(pairs, "p int, g int")
-    got = [r[0] for r in df.select(trend_code(F.col("p"), F.col("g"))).collect()]
-    assert got == [code(p, g) for p, g in pairs] == [-0.5, 0.0, 1.0, -0.5, -1.0, 0.5, 1.0, -0.5, 0.5]
+    got = [tuple(r) for r in df.select(trend_code(F.col("p"), F.col("g")), F.expr(trend_code_sql("p", "g"))).collect()]
+    want = [code(p, g) for p, g in pairs]
+    assert want == [-0.5, 0.0, 1.0, -0.5, -1.0, 0.5, 1.0, -0.5, 0.5]
+    assert got == [(w, w) for w in want]
 
 
 def test_gap_rows_and_date_lists(spark):
