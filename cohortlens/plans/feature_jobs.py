@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.sqltext import ident
-from cohortlens.operators.anchors import attach_anchors
+from cohortlens.operators.anchors import attach_anchors, hot_persons_by_source
 from cohortlens.operators.categories import concept_pairs, tag_concepts
 from cohortlens.operators.events import event_stream
 from cohortlens.operators.features import (
@@ -226,10 +226,11 @@ def table_features(spark: SparkSession, root: str, spec=None) -> DataFrame:
     t = open_tables(spark, root, *dict.fromkeys(names))
     cat = catalog_of(spark, t)
     anchors = anchors_of(t)
+    hot = hot_persons_by_source({ts.table: t[ts.table].select(PERSON) for ts in spec.tables})
     m = person_rows(t)
     meta = []
     for ts in spec.tables:
-        m = m.join(compute_table_block(t, anchors, ts, spec.windows, cat), PERSON, "left")
+        m = m.join(compute_table_block(t, anchors, ts, spec.windows, cat, hot=hot[ts.table]), PERSON, "left")
         meta += block_columns(ts, spec.windows)
     return m.select(PERSON, *[
         (F.coalesce(F.col(n), F.lit(d)) if d is not None else F.col(n)).alias(n) for n, d, _ in meta
