@@ -93,17 +93,26 @@ def run_anchor_stream(spark: SparkSession, source: str, schema: StructType, stor
     return current
 
 
-def merge_visit_features(store: str, persons: DataFrame, windows=DEFAULT_WINDOWS):
+def merge_visit_features(store: str, persons: DataFrame, windows=DEFAULT_WINDOWS, buckets: int = 64):
     """foreachBatch handler: store the batch's visits, recompute every person the batch touches
-    from all their stored visits (their anchor may have moved) and merge them into the table."""
+    from all their stored visits (their anchor may have moved) and merge them into the table.
+
+    Stored visits are partitioned by batch and by a hash bucket of person_id, so a batch reads
+    back only the buckets its persons fall in (at most `buckets` ids reach the driver).
+    """
     cols = block_columns(VISIT_SPEC, windows)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         delta_path = "%s/delta/batch_id=%d" % (store, batch_id)
-        batch.write.mode("overwrite").parquet(delta_path)
-        visits = spark.read.parquet(store + "/delta").where(F.col("batch_id") <= batch_id).drop("batch_id")
-        touched = spark.read.parquet(delta_path).select(PERSON).distinct()
+        bucket = F.pmod(F.xxhash64(PERSON), F.lit(buckets)).cast("int")
+        batch.withColumn("bucket", bucket).write.mode("overwrite").partitionBy("bucket").parquet(delta_path)
+        written = spark.read.parquet(delta_path)
+        touched_buckets = [r[0] for r in written.select("bucket").distinct().collect()]
+        touched = written.select(PERSON).distinct()
+        visits = (spark.read.parquet(store + "/delta")
+                  .where((F.col("batch_id") <= batch_id) & F.col("bucket").isin(touched_buckets))
+                  .drop("batch_id", "bucket"))
         mine = visits.join(touched, PERSON, "left_semi")
         tables = {"visit_occurrence": mine}
         block = compute_table_block(tables, last_visit_anchor(mine), VISIT_SPEC, windows)

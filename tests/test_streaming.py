@@ -68,3 +68,16 @@ def test_visit_feature_stream_matches_batch(spark, visits, persons, scratch):
     block = compute_table_block(tables, last_visit_anchor(visits), VISIT_SPEC, DEFAULT_WINDOWS)
     want = attach_to_persons(persons.select("person_id"), block, block_columns(VISIT_SPEC, DEFAULT_WINDOWS))
     assert rows(got.select(*want.columns)) == rows(want)
+
+
+def test_replayed_feature_batch_is_idempotent(spark, visits, persons, scratch):
+    from cohortlens.streaming.visits import merge_visit_features
+
+    store = scratch + "/store"
+    handle = merge_visit_features(store, persons.select("person_id"))
+    a, b = visits.randomSplit([0.5, 0.5], seed=9)
+    handle(a, 0)
+    handle(b, 1)
+    once = rows(latest_table(spark, store))
+    handle(b, 1)
+    assert rows(latest_table(spark, store)) == once
