@@ -85,6 +85,19 @@ def measurement_base_features(spark: SparkSession, root: str) -> DataFrame:
     return base_features(t, "measurement", "measurement_concept_id")
 
 
+def procedure_base_features(spark: SparkSession, root: str) -> DataFrame:
+    """Per person: procedure count, distinct procedure concepts and history length per window."""
+    t = open_tables(spark, root, "person", "visit_occurrence", "procedure_occurrence")
+    return base_features(t, "procedure_occurrence", "procedure_concept_id")
+
+
+def observation_period_features(spark: SparkSession, root: str) -> DataFrame:
+    """Per person: observation periods ending in each window, their distinct period types and the
+    history length, with each period dated by its end."""
+    t = open_tables(spark, root, "person", "visit_occurrence", "observation_period")
+    return base_features(t, "observation_period", "period_type_concept_id")
+
+
 def observation_features(spark: SparkSession, root: str) -> DataFrame:
     """Per person: count, distinct concepts and history length of typed, readable observations."""
     t = open_tables(spark, root, "person", "visit_occurrence", "observation")
