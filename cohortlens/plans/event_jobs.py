@@ -98,9 +98,12 @@ def sorted_extract(events: DataFrame, date_col: str, columns) -> DataFrame:
 
 
 def write_sorted(df: DataFrame, path: str) -> None:
-    """Write in event_ms order (nulls first). Ties are ordered by the other columns too, so the
-    range partitioner can split a hot date over several tasks."""
-    df.orderBy(F.col("event_ms").asc_nulls_first(), *df.columns[1:]).write.mode("overwrite").parquet(path)
+    """Write in event_ms order (nulls first). Ties are ordered by the other columns, then by the
+    row's position in its input split (stable when a task is retried), so the range partitioner
+    can split a hot date, and even a large group of identical rows, over several tasks."""
+    keyed = df.withColumn("_pos", F.monotonically_increasing_id())
+    keyed.orderBy(F.col("event_ms").asc_nulls_first(), *df.columns[1:], "_pos").drop("_pos") \
+        .write.mode("overwrite").parquet(path)
 
 
 def sorted_event_extract(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -195,7 +198,11 @@ def profile_table(df: DataFrame, name: str, persons: DataFrame) -> DataFrame:
         for m in ("rows_total", "undated_rows", "no_concept_rows")])).alias("e")).select("e.*")
     distinct = df.distinct().agg(F.count(F.lit(1)).alias("value")).select(
         F.lit("distinct_rows").alias("metric"), "value")
-    unknown = df.select(PERSON).join(persons, PERSON, "left_anti").agg(F.count(F.lit(1)).alias("value")).select(
+    # Rows per person first: partial aggregation folds a hot person's rows map-side, so the
+    # anti join sees one row per person instead of every event.
+    per_person = df.groupBy(PERSON).agg(F.count(F.lit(1)).alias("n"))
+    unknown = per_person.join(persons, PERSON, "left_anti").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("value")).select(
         F.lit("unknown_person_rows").alias("metric"), "value")
     return metrics.unionByName(distinct).unionByName(unknown).select(F.lit(name).alias("table_name"), "*")
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortlens.operators.events import event_stream
 from cohortlens.operators.lags import event_gaps, time_lag_features
