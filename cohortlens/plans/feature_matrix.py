@@ -78,9 +78,10 @@ def build_features(spark: SparkSession, tables: dict, concept_set: DataFrame | N
 
     `weights` (score, time_window, age_bin, group_no, weight) replaces fitting the learned
     scores; without it they are fitted when a death table exists and left out otherwise.
-    With `materialize`, the per-person base (features, cohort and presence masks) is checkpointed
-    to the shared checkpoint folder once, so fitting the weights, scoring and writing all read it
-    instead of recomputing every table block, and lost executors recompute nothing upstream.
+    With `materialize`, the anchors and then the per-person base (features, cohort and presence
+    masks) are checkpointed to the shared checkpoint folder, so fitting the weights, scoring and
+    writing all read the base instead of recomputing every table block, and lost executors
+    recompute nothing upstream.
     """
     spec = spec or default_spec()
     windows = spec.windows
@@ -88,6 +89,11 @@ def build_features(spark: SparkSession, tables: dict, concept_set: DataFrame | N
     require_columns(person, "person", PERSON_COLUMNS)
     death = tables.get("death")
     anchors = last_visit_anchor(tables["visit_occurrence"])
+    if materialize:
+        # Every table block, the cohort and the demographics join the anchors: store them once
+        # (hash-partitioned by person) instead of re-aggregating the visits for each use.
+        work_root(spark)
+        anchors = anchors.checkpoint(eager=True)
 
     if catalog is None and concept_set is not None:
         catalog = build_catalog(spark, concept_set)
@@ -148,7 +154,6 @@ def build_features(spark: SparkSession, tables: dict, concept_set: DataFrame | N
         "anchor_date", "age_bin", "died_after_last_visit", *filled, *presence,
     )
     if materialize:
-        work_root(spark)
         base = base.checkpoint(eager=True)
 
     fixed = fixed_score_columns(scores, catalog, windows) if use_presence else []
