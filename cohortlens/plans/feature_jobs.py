@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.sqltext import ident
 from cohortlens.operators.anchors import attach_anchors, hot_persons_by_source
-from cohortlens.operators.categories import concept_pairs, tag_concepts
+from cohortlens.operators.categories import MAX_BROADCAST_CONCEPTS, concept_pairs, tag_concepts
 from cohortlens.operators.events import event_stream
 from cohortlens.operators.features import (
     CustomAggregate,
@@ -143,7 +143,8 @@ def category_row_counts(tables: dict, table: str, column: str, windows=DEFAULT_W
     """(person_id, time_window, category, row_count) for person rows with events in the category.
 
     Events are exploded once per window they fall in and joined to the distinct
-    (category, concept) pairs, a fixed table broadcast after a size check; an event in several
+    (category, concept) pairs, a vocabulary table broadcast once its row count is checked
+    (otherwise an ordinary shuffle join); an event in several
     categories counts once in each. The grouped count spreads a hot person over its
     (window, category) keys and combines rows map-side.
     """
@@ -155,7 +156,9 @@ def category_row_counts(tables: dict, table: str, column: str, windows=DEFAULT_W
     per_window = anchored.select(PERSON, F.col(column).alias("concept_id"),
                                  F.explode(F.filter(spec, lambda x: (off > x["a"]) & (off <= x["b"]))).alias("w"))
     pairs = concept_pairs(tables["concept_set"]).select("category", "concept_id")
-    joined = per_window.join(F.broadcast(pairs), "concept_id")
+    if pairs.count() <= MAX_BROADCAST_CONCEPTS:
+        pairs = F.broadcast(pairs)
+    joined = per_window.join(pairs, "concept_id")
     counts = joined.groupBy(PERSON, F.col("w.l").alias("time_window"), "category").agg(
         F.count(F.lit(1)).alias("row_count"))
     return counts.join(person_rows(tables), PERSON, "left_semi")
