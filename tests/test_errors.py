@@ -67,3 +67,27 @@ def test_spec_from_plain_dicts():
         TableSpec("no_table", ()).descriptor
     with pytest.raises(ValueError, match="empty"):
         TimeWindow("bad", 5, 5)
+
+
+def test_validation_job_checks_the_folder(spark, data_dir, scratch):
+    import os
+
+    from cohortlens.plans.event_jobs import PROFILE_TABLES, validate_event_tables
+
+    src = os.path.join(data_dir, "sf0.001")
+    for name in ("person",) + PROFILE_TABLES:
+        if name in ("visit_occurrence", "death"):
+            continue
+        df = spark.read.parquet("%s/%s.parquet" % (src, name))
+        if name == "condition_occurrence":
+            df = df.drop("condition_type_concept_id")
+        df.write.parquet("%s/%s.parquet" % (scratch, name))
+    with pytest.raises(MissingTableError):
+        validate_event_tables(spark, scratch)
+    spark.read.parquet(src + "/visit_occurrence.parquet").write.parquet(scratch + "/visit_occurrence.parquet")
+    with pytest.raises(MissingColumnError, match="condition_type_concept_id"):
+        validate_event_tables(spark, scratch)
+    spark.read.parquet(src + "/condition_occurrence.parquet").write.mode("overwrite").parquet(
+        scratch + "/condition_occurrence.parquet")
+    got = {r["table_name"] for r in validate_event_tables(spark, scratch).collect()}
+    assert "death" not in got and "condition_occurrence" in got
