@@ -103,7 +103,7 @@ def write_sorted(df: DataFrame, path: str) -> None:
     can split a hot date, and even a large group of identical rows, over several tasks."""
     keyed = df.withColumn("_pos", F.monotonically_increasing_id())
     keyed.orderBy(F.col("event_ms").asc_nulls_first(), *df.columns[1:], "_pos").drop("_pos") \
-        .write.mode("overwrite").parquet(path)
+        .write.mode("errorifexists").parquet(path)
 
 
 def sorted_event_extract(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -136,8 +136,8 @@ def observation_rows_parsed(spark: SparkSession, root: str, out: str | None = No
     """Typed observation rows; unreadable rows are written to a quarantine table with reasons."""
     o = open_tables(spark, root, "observation")["observation"]
     out = out or run_folder(spark, "observation_rows_parsed")
-    quarantined_observations(o).write.mode("overwrite").parquet(out + "/quarantine")
-    parsed_observations(o).write.mode("overwrite").parquet(out + "/observation")
+    quarantined_observations(o).write.mode("errorifexists").parquet(out + "/quarantine")
+    parsed_observations(o).write.mode("errorifexists").parquet(out + "/observation")
     return spark.read.parquet(out + "/observation")
 
 

@@ -23,7 +23,7 @@ def write_matrix(df: DataFrame, path: str, output_format: str = "parquet") -> No
     """Parquet, or headered CSV where a null cell is empty."""
     if output_format not in FORMATS:
         raise ValueError("unknown output format %r" % output_format)
-    w = df.write.mode("overwrite")
+    w = df.write.mode("errorifexists")
     if output_format == "csv":
         w.option("header", True).csv(path)
     else:

@@ -41,7 +41,7 @@ def pooled_column_stats(spark: SparkSession, root: str, out: str | None = None)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("errorifexists").option("header", True).csv(path)
 
 
 def standardize_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ class SideFileError(ValueError):
 
 
 def _write_lines(lines: DataFrame, path: str) -> None:
-    lines.coalesce(1).write.mode("overwrite").text(path)
+    lines.coalesce(1).write.mode("errorifexists").text(path)
 
 
 def write_weights(weights: DataFrame, path: str) -> None:

@@ -1,18 +1,23 @@
 """Structured Streaming jobs over arriving visit rows: stored anchors and visit features.
 
 Both jobs read a folder of Parquet visit files as a stream and handle each micro-batch in
-`foreachBatch`. State lives in versioned tables below a store folder:
+`foreachBatch`. State lives below a store folder, and nothing there is ever overwritten or
+deleted:
 
-  <store>/delta/batch_id=N   the batch's own contribution (overwritten on replay)
-  <store>/table/v=N          the full table after batch N (rebuilt on replay from v < N)
+  <store>/delta/batch=<N>-<id>   the rows batch N contributes, one folder per write attempt
+  <store>/table/v=<N>-<id>       the full table after batch N, one folder per write attempt
 
-A replayed batch rebuilds exactly the same version, so replays are idempotent; the streaming
-checkpoint records which batches are done, so a restart resumes after the last committed one.
-The current table is the newest complete version.
+An attempt counts once its _SUCCESS marker exists; an attempt that died half-way is ignored and
+a new one is written beside it. A replayed batch whose version is already complete changes
+nothing, and a rebuilt version is computed from the same inputs, so replays are idempotent. The
+streaming checkpoint records which batches are done, so a restart resumes after the last
+committed one. The current table is the newest complete version.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -31,29 +36,48 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def complete_versions(spark: SparkSession, table_dir: str) -> list:
-    """Version numbers under `table_dir` whose write finished (a _SUCCESS marker exists)."""
-    fs, p = _fs(spark, table_dir)
+def complete_attempts(spark: SparkSession, parent: str, prefix: str) -> dict:
+    """{N: path} of the finished attempt folders `<prefix>=<N>-<id>` under `parent`; when a batch
+    has several (identical) finished attempts, the first by name is used."""
+    fs, p = _fs(spark, parent)
     if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
+        return {}
+    out = {}
+    for st in sorted(fs.listStatus(p), key=lambda x: x.getPath().getName()):
         name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
+        if not name.startswith(prefix + "="):
+            continue
+        n = int(name[len(prefix) + 1:].split("-", 1)[0])
+        if n not in out and fs.exists(st.getPath().suffix("/_SUCCESS")):
+            out[n] = st.getPath().toString()
+    return out
+
+
+def complete_versions(spark: SparkSession, table_dir: str) -> list:
+    """Batch numbers with a finished version of the stored table."""
+    return sorted(complete_attempts(spark, table_dir, "v"))
 
 
-def latest_table(spark: SparkSession, store: str, schema: str | None = None, before: int | None = None):
+def latest_table(spark: SparkSession, store: str, before: int | None = None):
     """The newest complete version (below `before` if given), or None when there is none."""
-    versions = [v for v in complete_versions(spark, store + "/table") if before is None or v < before]
-    if not versions:
+    versions = complete_attempts(spark, store + "/table", "v")
+    keys = [v for v in versions if before is None or v < before]
+    if not keys:
         return None
-    return spark.read.parquet("%s/table/v=%d" % (store, versions[-1]))
+    return spark.read.parquet(versions[max(keys)])
+
+
+def new_attempt(parent: str, prefix: str, n: int) -> str:
+    """A fresh folder name for one write attempt of batch `n`."""
+    return "%s/%s=%d-%s" % (parent, prefix, n, uuid.uuid4().hex[:12])
+
+
+def version_done(spark: SparkSession, store: str, batch_id: int) -> bool:
+    return batch_id in complete_attempts(spark, store + "/table", "v")
 
 
 def _write_version(df: DataFrame, store: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet("%s/table/v=%d" % (store, batch_id))
+    df.write.parquet(new_attempt(store + "/table", "v", batch_id))
 
 
 def visit_stream(spark: SparkSession, source: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
@@ -65,10 +89,13 @@ def upsert_anchors(store: str):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        delta = last_visit_anchor(batch)
-        delta_path = "%s/delta/batch_id=%d" % (store, batch_id)
-        delta.write.mode("overwrite").parquet(delta_path)
-        delta = spark.read.parquet(delta_path)
+        if version_done(spark, store, batch_id):
+            return
+        deltas = complete_attempts(spark, store + "/delta", "batch")
+        if batch_id not in deltas:
+            deltas[batch_id] = new_attempt(store + "/delta", "batch", batch_id)
+            last_visit_anchor(batch).write.parquet(deltas[batch_id])
+        delta = spark.read.parquet(deltas[batch_id])
         prev = latest_table(spark, store, before=batch_id)
         if prev is None:
             merged = delta
@@ -104,15 +131,20 @@ def merge_visit_features(store: str, persons: DataFrame, windows=DEFAULT_WINDOWS
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        delta_path = "%s/delta/batch_id=%d" % (store, batch_id)
-        bucket = F.pmod(F.xxhash64(PERSON), F.lit(buckets)).cast("int")
-        batch.withColumn("bucket", bucket).write.mode("overwrite").partitionBy("bucket").parquet(delta_path)
-        written = spark.read.parquet(delta_path)
+        if version_done(spark, store, batch_id):
+            return
+        deltas = complete_attempts(spark, store + "/delta", "batch")
+        if batch_id not in deltas:
+            deltas[batch_id] = new_attempt(store + "/delta", "batch", batch_id)
+            bucket = F.pmod(F.xxhash64(PERSON), F.lit(buckets)).cast("int")
+            batch.withColumn("bucket", bucket).write.partitionBy("bucket").parquet(deltas[batch_id])
+        written = spark.read.parquet(deltas[batch_id])
         touched_buckets = [r[0] for r in written.select("bucket").distinct().collect()]
         touched = written.select(PERSON).distinct()
-        visits = (spark.read.parquet(store + "/delta")
-                  .where((F.col("batch_id") <= batch_id) & F.col("bucket").isin(touched_buckets))
-                  .drop("batch_id", "bucket"))
+        paths = [deltas[b] for b in sorted(deltas) if b <= batch_id]
+        visits = (spark.read.option("basePath", store + "/delta").parquet(*paths)
+                  .where(F.col("bucket").isin(touched_buckets))
+                  .drop("batch", "bucket"))
         mine = visits.join(touched, PERSON, "left_semi")
         tables = {"visit_occurrence": mine}
         block = compute_table_block(tables, last_visit_anchor(mine), VISIT_SPEC, windows)

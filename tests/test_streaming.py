@@ -81,3 +81,17 @@ def test_replayed_feature_batch_is_idempotent(spark, visits, persons, scratch):
     once = rows(latest_table(spark, store))
     handle(b, 1)
     assert rows(latest_table(spark, store)) == once
+
+
+def test_unfinished_attempt_is_ignored(spark, visits, scratch):
+    store = scratch + "/store"
+    handle = upsert_anchors(store)
+    a, b = visits.randomSplit([0.5, 0.5], seed=21)
+    handle(a, 0)
+    # A write that died half-way: a folder with a partial file and no success marker.
+    broken = os.path.join(store, "table", "v=1-unfinished")
+    os.makedirs(broken)
+    with open(os.path.join(broken, "part-00000.parquet"), "wb") as f:
+        f.write(b"partial")
+    handle(b, 1)
+    assert rows(latest_table(spark, store)) == rows(last_visit_anchor(visits))
