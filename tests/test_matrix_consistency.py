@@ -78,3 +78,17 @@ def test_scores(ctx):
             one = long.where((F.col("score") == score) & (F.col("time_window") == window)) \
                 .select("person_id", F.col("score_value").cast("double").alias(col))
             same(m.select("person_id", F.col(col).cast("double").alias(col)), one, ["person_id", col])
+
+
+def test_per_table_job_equals_matrix_blocks(ctx):
+    spark, root, res = ctx
+    blocks = feature_jobs.table_features(spark, root)
+    assert len(blocks.columns) == 1 + 158
+    m = res.matrix
+    cols = blocks.columns
+    ra = {r["person_id"]: r for r in m.select(*cols).collect()}
+    rb = {r["person_id"]: r for r in blocks.collect()}
+    assert ra.keys() == rb.keys()
+    for p, r in rb.items():
+        for c in cols:
+            assert r[c] == ra[p][c], (p, c)
