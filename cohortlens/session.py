@@ -48,13 +48,19 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and stored tables: the session's checkpoint dir.
 
-    When the session has none (a local run or a test), a fresh folder is made and registered as
-    the checkpoint dir, with a warning, since a machine-local folder is only safe in local mode.
+    A `spark.checkpoint.dir` setting is registered with the context when needed. Without one, a
+    local-mode session (a development run or a test) gets a fresh folder, with a warning; any
+    other session fails, since a machine-local folder is not shared by the executors.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        return current.rstrip("/")
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+        return (sc.getCheckpointDir() or configured).rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir is unset: point it at storage every executor shares")
     local = tempfile.mkdtemp(prefix="cohortlens-")
     warnings.warn(
         "spark.checkpoint.dir is unset; using local folder %s (set it to shared storage on a cluster)"

@@ -91,3 +91,12 @@ def test_validation_job_checks_the_folder(spark, data_dir, scratch):
         scratch + "/condition_occurrence.parquet")
     got = {r["table_name"] for r in validate_event_tables(spark, scratch).collect()}
     assert "death" not in got and "condition_occurrence" in got
+
+
+def test_work_root_uses_the_session_checkpoint_dir(spark):
+    from cohortlens.session import run_folder, work_root
+
+    root = work_root(spark)
+    assert root == spark.sparkContext.getCheckpointDir().rstrip("/")
+    a, b = run_folder(spark, "job"), run_folder(spark, "job")
+    assert a != b and a.startswith(root + "/job/")
