@@ -111,15 +111,19 @@ def build_catalog(spark: SparkSession, concept_set: DataFrame, names=None,
                   max_broadcast: int = MAX_BROADCAST_CONCEPTS) -> CategoryCatalog:
     """Index the categories (sorted by name unless `names` fixes the order) and build the lookup.
 
-    The distinct category names come to the driver because they become column names; their
-    number is checked first.
+    The category names come to the driver because they become column names. One grouped count
+    brings them with their pair counts, at most `max_categories` rows; the pair total bounds the
+    number of distinct concepts, so the lookup is only counted itself when that bound is too big
+    to broadcast.
     """
     pairs = concept_pairs(concept_set)
+    bound = None
     if names is None:
-        got = [r[0] for r in pairs.select("category").distinct().limit(max_categories + 1).collect()]
-        if len(got) > max_categories:
+        per = pairs.groupBy("category").agg(F.count(F.lit(1)).alias("n")).limit(max_categories + 1).collect()
+        if len(per) > max_categories:
             raise ValueError("more than %d categories; raise max_categories" % max_categories)
-        names = tuple(sorted(got))
+        names = tuple(sorted(r["category"] for r in per))
+        bound = sum(r["n"] for r in per)
     names = tuple(names)
     n_words = max(1, (len(names) + 63) // 64)
     idx = spark.createDataFrame([(n, i) for i, n in enumerate(names)], "category string, idx int")
@@ -129,10 +133,9 @@ def build_catalog(spark: SparkSession, concept_set: DataFrame, names=None,
                   % k, "w%d" % k)
         for k in range(n_words)
     ]
-    # The lookup is small and used by every tag join of a job, so it is kept after one build;
-    # the count checks its size before anything broadcasts it.
+    # The lookup is small and used by every tag join of a job, so it is kept once built.
     lookup = tagged.groupBy("concept_id").agg(*words).persist()
-    n_lookup = lookup.count()
+    n_lookup = bound if bound is not None and bound <= max_broadcast else lookup.count()
     return CategoryCatalog(names, lookup, broadcastable=n_lookup <= max_broadcast)
 
 
