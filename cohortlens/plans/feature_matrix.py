@@ -183,7 +183,7 @@ def feature_matrix_from_folder(spark: SparkSession, root: str, spec: FeatureSpec
     """Open the tables of `root` (plus concept_set and score_term when present) and build."""
     spec = spec or default_spec()
     tables = load_dataset(spark, root, tables_needed(spec), fmt, optional=score_tables(spec))
-    concept_set = read_table(spark, root, "concept_set", "parquet", optional=True)
-    score_term = read_table(spark, root, "score_term", "parquet", optional=True)
+    concept_set = read_table(spark, root, "concept_set", fmt, optional=True)
+    score_term = read_table(spark, root, "score_term", fmt, optional=True)
     return build_features(spark, tables, concept_set, score_term, spec, weights, policy,
                           materialize=materialize)

@@ -38,10 +38,12 @@ def read_matrix(spark: SparkSession, path: str, output_format: str = "csv") -> D
 
 
 def run_feature_job(spark: SparkSession, root: str, out: str, spec: FeatureSpec | None = None,
-                    fmt: str = "parquet", output_format: str = "parquet") -> FeatureResult:
+                    fmt: str = "parquet", output_format: str = "parquet",
+                    weights: DataFrame | None = None) -> FeatureResult:
     """Compute the matrix of `root`, write it to `<out>/features.<format>` and the learned weights
-    (when fitted) to `<out>/score-weights`. The result's matrix is the written one, read back."""
-    res = feature_matrix_from_folder(spark, root, spec, fmt, materialize=True)
+    used (fitted, or the given `weights`) to `<out>/score-weights`. The result's matrix is the
+    written one, read back."""
+    res = feature_matrix_from_folder(spark, root, spec, fmt, weights=weights, materialize=True)
     path = "%s/features.%s" % (out, output_format)
     write_matrix(res.matrix, path, output_format)
     if res.weights is not None:
