@@ -20,11 +20,11 @@ TREND_CODES = (-1.0, -0.5, 0.0, 0.5, 1.0)
 LAG_SUFFIXES = ("mean", "std", "min", "max", "rel_diff_most_freq")
 
 
-def daily_counts(stream: DataFrame) -> DataFrame:
-    """(person_id, event_date, n) for dated rows; repeated rows add to n."""
+def daily_counts(stream: DataFrame, keys=()) -> DataFrame:
+    """(*keys, person_id, event_date, n) for dated rows; repeated rows add to n."""
     return (
         stream.where(F.col("event_date").isNotNull())
-        .groupBy(PERSON, "event_date")
+        .groupBy(*keys, PERSON, "event_date")
         .agg(F.count(F.lit(1)).alias("n"))
     )
 
@@ -55,7 +55,7 @@ def trend_code(prev: Column, gap: Column) -> Column:
     )
 
 
-def gap_rows(daily: DataFrame) -> DataFrame:
+def gap_rows(daily: DataFrame, keys=()) -> DataFrame:
     """Per compacted row: gap from the previous date (null for the first date), the row count,
     and the number of pairs of consecutive gaps it contributes to each trend code.
 
@@ -63,9 +63,10 @@ def gap_rows(daily: DataFrame) -> DataFrame:
     Pairs inside a block are (0, 0), coded 0.0; the pair (g, 0) entering a block's zeros is coded
     -1.0 since g > 0; and the pair (last gap before, g) links the previous date to this one.
     """
-    w = Window.partitionBy(PERSON).orderBy("event_date")
+    keys = list(keys)
+    w = Window.partitionBy(*keys, PERSON).orderBy("event_date")
     base = daily.select(
-        PERSON, "event_date", "n",
+        *keys, PERSON, "event_date", "n",
         F.datediff("event_date", F.lag("event_date", 1).over(w)).alias("g"),
         F.lag("n", 1).over(w).alias("pn"),
         F.datediff(F.lag("event_date", 1).over(w), F.lag("event_date", 2).over(w)).alias("pg"),
@@ -81,24 +82,24 @@ def gap_rows(daily: DataFrame) -> DataFrame:
         if code == 0.0:
             c += " + greatest(n - 2, 0)"
         counts.append("CAST(%s AS BIGINT) AS %s" % (c, _code_col(code)))
-    return base.selectExpr(PERSON, "event_date", "n", "g", "%s AS b" % between).selectExpr(
-        PERSON, "event_date", "n", "g", *counts)
+    return base.selectExpr(*keys, PERSON, "event_date", "n", "g", "%s AS b" % between).selectExpr(
+        *keys, PERSON, "event_date", "n", "g", *counts)
 
 
 def _code_col(code: float) -> str:
     return "c_" + str(code).replace("-", "m").replace(".", "_")
 
 
-def time_lag_features(stream: DataFrame, table: str) -> DataFrame:
-    """Per person with dated rows: `<table>_time_lag_{mean,std,min,max,rel_diff_most_freq}`.
+def lag_stats(rows: DataFrame, keys=(), prefix: str = "") -> DataFrame:
+    """Per (*keys, person): `<prefix>{mean,std,min,max,rel_diff_most_freq}` from `gap_rows`.
 
     Stats need two rows and the trend three; otherwise they are null. std is the population
     standard deviation, from exact integer sums (the sum of squares as a 38-digit decimal).
     The trend is the most frequent code, the lowest code winning ties.
     """
-    rows = gap_rows(daily_counts(stream))
+    keys = list(keys)
     codes = [_code_col(c) for c in TREND_CODES]
-    agg = rows.groupBy(PERSON).agg(
+    agg = rows.groupBy(*keys, PERSON).agg(
         F.expr("sum(n)").alias("N"),
         F.expr("CAST(coalesce(sum(g), 0) AS DECIMAL(38,0))").alias("sg"),
         F.expr("coalesce(sum(CAST(g AS DECIMAL(38,0)) * CAST(g AS DECIMAL(38,0))), CAST(0 AS DECIMAL(38,0)))")
@@ -113,9 +114,8 @@ def time_lag_features(stream: DataFrame, table: str) -> DataFrame:
            % (m, m, m))
     best = "greatest(%s)" % ", ".join("named_struct('k', %s, 'neg', %rD)" % (c, -code)
                                       for c, code in zip(codes, TREND_CODES))
-    prefix = table + "_time_lag_"
     return agg.selectExpr(
-        PERSON,
+        *keys, PERSON,
         "CASE WHEN N >= 2 THEN CAST(sg AS DOUBLE) / CAST(%s AS DOUBLE) END AS %s" % (m, ident(prefix + "mean")),
         "CASE WHEN N >= 2 THEN sqrt(greatest(%s, 0.0D)) END AS %s" % (var, ident(prefix + "std")),
         "CASE WHEN N >= 2 THEN CAST(CASE WHEN maxn >= 2 THEN 0 ELSE ming END AS DOUBLE) END AS %s"
@@ -125,6 +125,30 @@ def time_lag_features(stream: DataFrame, table: str) -> DataFrame:
     )
 
 
+def time_lag_features(stream: DataFrame, table: str) -> DataFrame:
+    """Per person with dated rows: `<table>_time_lag_{mean,std,min,max,rel_diff_most_freq}`."""
+    return lag_stats(gap_rows(daily_counts(stream)), (), table + "_time_lag_")
+
+
+def time_lag_features_many(streams: dict) -> DataFrame:
+    """The time-lag columns of several tables at once: one row per person with dated rows in any.
+
+    The tables' (person, date) rows are tagged with their table and unioned, so compaction, the
+    date-ordered window and the statistics run once over all tables (keyed by table and person)
+    instead of once per table; one grouped step then turns the per-table rows into columns.
+    """
+    names = list(streams)
+    union = None
+    for i, n in enumerate(names):
+        part = streams[n].select(F.lit(i).alias("src"), PERSON, "event_date")
+        union = part if union is None else union.unionByName(part)
+    per = lag_stats(gap_rows(daily_counts(union, ["src"]), ["src"]), ["src"], "x_")
+    return per.groupBy(PERSON).agg(*[
+        F.expr("max(CASE WHEN src = %d THEN x_%s END)" % (i, s)).alias("%s_time_lag_%s" % (n, s))
+        for i, n in enumerate(names) for s in LAG_SUFFIXES
+    ])
+
+
 def lag_columns(table: str) -> list:
     """[(name, default, scaled)]: the stats are scaled, the trend code is not; defaults are null."""
     return [("%s_time_lag_%s" % (table, s), None, s != "rel_diff_most_freq") for s in LAG_SUFFIXES]

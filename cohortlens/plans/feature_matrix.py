@@ -26,7 +26,7 @@ from cohortlens.operators.categories import CategoryCatalog, build_catalog
 from cohortlens.operators.cohort import demographics, mortality_cohort
 from cohortlens.operators.events import event_stream
 from cohortlens.operators.features import block_columns, compute_table_block
-from cohortlens.operators.lags import lag_columns, time_lag_features
+from cohortlens.operators.lags import lag_columns, time_lag_features_many
 from cohortlens.operators.scores import (
     PRESENCE_COLUMNS,
     apply_learned_weights,
@@ -127,8 +127,11 @@ def build_features(spark: SparkSession, tables: dict, concept_set: DataFrame | N
         meta = block_columns(ts, windows) if ts in spec.tables else []
         if spec.with_time_lags and ts in spec.tables:
             meta = meta + lag_columns(ts.table)
-            blocks.append(time_lag_features(event_stream(tables[ts.table], ts.table), ts.table))
         block_meta.append(meta)
+    if spec.with_time_lags:
+        # Whole-history gaps of every spec table in one pass, joined once.
+        blocks.append(time_lag_features_many(
+            {ts.table: event_stream(tables[ts.table], ts.table) for ts in spec.tables}))
 
     cohort = mortality_cohort(person, anchors, death, spec.label_early, spec.label_late)
     demo = demographics(person, anchors)

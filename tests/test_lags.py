@@ -120,3 +120,19 @@ def test_a_hot_person_is_exact(spark):
     assert abs(r["t_time_lag_mean"] - want[0]) < 1e-12 and abs(r["t_time_lag_std"] - want[1]) < 1e-9
     assert r["t_time_lag_rel_diff_most_freq"] == want[4]
     assert got[2]["t_time_lag_std"] == 0.0 and got[2]["t_time_lag_rel_diff_most_freq"] is None
+
+
+def test_many_tables_at_once_equal_one_at_a_time(spark):
+    from cohortlens.operators.lags import time_lag_features_many
+
+    a, b = stream_of(spark, random_rows(11)), stream_of(spark, random_rows(12, persons=25))
+    many = {r["person_id"]: r.asDict() for r in time_lag_features_many({"a": a, "b": b}).collect()}
+    one = {}
+    for name, s in (("a", a), ("b", b)):
+        for r in time_lag_features(s, name).collect():
+            one.setdefault(r["person_id"], {}).update(r.asDict())
+    assert many.keys() == one.keys()
+    for p, r in many.items():
+        for k, v in r.items():
+            w = one[p].get(k)
+            assert (v is None and w is None) or abs(v - w) < 1e-12, (p, k, v, w)
