@@ -3,13 +3,16 @@
 Stages (each a Spark operator, no driver loops over data):
   anchors      grouped max of visit starts                         shuffle on person
   blocks       one aggregate per event table, windows as predicates shuffle on person (salted)
-  lags         whole-history gap stats from (person, date) counts  shuffle on person
+  lags         gap stats of all tables in one pass over            shuffle on (table, person)
+               (table, person, date) counts
   cohort       age, age bin and the death label                    person-keyed joins
   scores       fixed weights and learned weights over OR-ed masks  tiny aggregate + broadcast
   assembly     left joins of person-level blocks onto person rows  person-keyed joins
 
-Only fixed vocabulary tables (category names, score definitions) reach the driver, and only
-bounded tables (concept masks, the 3-row learned weights, the hot-person list) are broadcast.
+Only fixed vocabulary tables (category names, score definitions) and the bounded hot-person list
+reach the driver, and only bounded tables (concept masks, the 3-row learned weights, the
+hot-person list) are broadcast. A materialized job stores the anchors and the per-person base in
+the checkpoint folder, so each is computed once.
 """
 
 from __future__ import annotations
