@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.functions.sqltext import ident
+from cohortlens.functions.sqltext import ident, literal
 from cohortlens.operators.anchors import attach_anchors, hot_persons_by_source
 from cohortlens.operators.categories import MAX_BROADCAST_CONCEPTS, concept_pairs, tag_concepts
 from cohortlens.operators.events import event_stream
@@ -18,6 +18,7 @@ from cohortlens.operators.features import (
     attach_to_persons,
     block_columns,
     compute_table_block,
+    output_name,
 )
 from cohortlens.plans.common import (
     anchors_of,
@@ -272,3 +273,68 @@ def custom_feature(spark: SparkSession, root: str, aggregates=None, table: str =
     spec = TableSpec(table, aggregates)
     block = compute_table_block(t, anchors, spec, DEFAULT_WINDOWS)
     return attach_to_persons(base, block, block_columns(spec, DEFAULT_WINDOWS))
+
+
+# Extraction kinds whose summary is the total over persons; the others report how many persons
+# have a value before defaults are filled.
+TOTALLED = (Count, DistinctCount, Sum, CategoryCount)
+
+
+def matrix_feature_summary(spark: SparkSession, root: str, spec=None) -> DataFrame:
+    """Per feature of the whole matrix, before defaults are filled: `total` for counts and sums,
+    `persons` (how many anchored persons have a value) for durations, last values, flags and lag
+    statistics, and one `code=<c>` row per trend code with the number of persons having it.
+
+    One aggregate per table block and one over the lag columns, each unpivoted to
+    (feature, summary, value) rows; every aggregate is global, so each block is reduced map-side
+    to one row per task before its single-partition merge.
+    """
+    from cohortlens.operators.lags import LAG_SUFFIXES, TREND_CODES, time_lag_features_many
+
+    spec = spec or default_spec(with_time_lags=True)
+    names = ["person", "visit_occurrence", "concept_set"] + [ts.table for ts in spec.tables]
+    t = open_tables(spark, root, *dict.fromkeys(names))
+    cat = catalog_of(spark, t)
+    anchors = anchors_of(t)
+    hot = hot_persons_by_source({ts.table: t[ts.table].select(PERSON) for ts in spec.tables})
+    parts = []
+
+    def unpivot(df, entries):
+        aggs = df.agg(*[F.expr(sql).alias("v%d" % i) for i, (_, _, sql) in enumerate(entries)])
+        rows = ", ".join("named_struct('feature', %s, 'summary', %s, 'value', CAST(v%d AS DOUBLE))"
+                         % (literal(f), literal(k), i) for i, (f, k, _) in enumerate(entries))
+        return aggs.selectExpr("inline(array(%s))" % rows)
+
+    for ts in spec.tables:
+        block = compute_table_block(t, anchors, ts, spec.windows, cat, hot=hot[ts.table])
+        entries = []
+        for w in spec.windows:
+            for e in ts.extractions:
+                name = output_name(ts.table, e, w.label)
+                if isinstance(e, TOTALLED):
+                    entries.append((name, "total", "coalesce(sum(%s), 0)" % ident(name)))
+                elif isinstance(e, DurationFromFirst):
+                    # The duration exists exactly when the window holds a row.
+                    cnt = output_name(ts.table, Count(), w.label)
+                    if cnt in block.columns:
+                        entries.append((name, "persons", "count_if(%s > 0)" % ident(cnt)))
+                    else:
+                        entries.append((name, "persons", "count(%s)" % ident(name)))
+                else:
+                    entries.append((name, "persons", "count(%s)" % ident(name)))
+        parts.append(unpivot(block, entries))
+    if spec.with_time_lags:
+        lags = time_lag_features_many({ts.table: event_stream(t[ts.table], ts.table) for ts in spec.tables})
+        entries = []
+        for ts in spec.tables:
+            for suffix in LAG_SUFFIXES:
+                name = "%s_time_lag_%s" % (ts.table, suffix)
+                if suffix == "rel_diff_most_freq":
+                    entries += [(name, "code=%r" % c, "count_if(%s = %rD)" % (ident(name), c)) for c in TREND_CODES]
+                else:
+                    entries.append((name, "persons", "count(%s)" % ident(name)))
+        parts.append(unpivot(lags, entries))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
