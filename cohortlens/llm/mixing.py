@@ -16,7 +16,7 @@ All steps are DataFrame expressions. Only the deviation and the number of cells
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm.texts import free_name, table
@@ -25,7 +25,8 @@ from cohortlens.session import work_root
 FRACTION = 0.75  # share of all tokens to keep
 FLATTEN = 0.7
 TOLERANCE = 0.002
-MAX_ROUNDS = 25
+MAX_ROUNDS = 24
+ROUNDS_AT_ONCE = 4  # rounds between two checkpoints
 BROADCAST_CELLS = 100_000  # more cells than this are joined by shuffling the documents' keys
 SEED = 42
 WORDS = r"[^ \t-\r]+"
@@ -39,9 +40,8 @@ TOPICS = {
 DIMENSIONS = ("source", "lang", "topic")
 
 
-def topic_of(text: Column, topics: dict | None = None) -> Column:
-    """Topic of a text by its first matching word list, else "general"."""
-    small = F.lower(text)
+def topic_of(small: Column, topics: dict | None = None) -> Column:
+    """Topic of a lower-cased text by its first matching word list, else "general"."""
     out = F.lit("general")
     for name, found in reversed(list((topics or TOPICS).items())):
         hit = F.lit(False)
@@ -77,44 +77,47 @@ def rake(cells: DataFrame, targets: dict | None = None, fraction: float = FRACTI
                 [(str(k), float(v) / scale) for k, v in goal.items()], "%s string, share double" % d)
         state = state.join(own.withColumnRenamed("share", "target_" + d), d, "left").fillna(0.0, ["target_" + d])
     state = state.checkpoint()
-    for _ in range(MAX_ROUNDS):
-        before = state
-        for d in DIMENSIONS:
-            sums = state.groupBy(d).agg(F.sum("weight").alias("sum"))
-            scaled = F.when(F.col("sum") > 0, F.col("weight") * F.col("target_" + d) / F.col("sum")).otherwise(0.0)
-            state = state.join(sums, d).withColumn("weight", F.least(scaled, F.col("most"))).drop("sum")
-        state = state.withColumnRenamed("weight", "new").join(
-            before.select(*DIMENSIONS, "weight"), list(DIMENSIONS)).withColumn(
-            "moved", F.abs(F.col("new") - F.col("weight"))).drop("weight").withColumnRenamed("new", "weight").checkpoint()
-        moved = state.agg(F.sum("moved")).first()[0]
-        state = state.drop("moved")
-        if moved <= TOLERANCE:
+    for _ in range(0, MAX_ROUNDS, ROUNDS_AT_ONCE):
+        for _ in range(ROUNDS_AT_ONCE):
+            state = state.withColumn("before", F.col("weight"))
+            for d in DIMENSIONS:
+                # One row per cell, however many documents it has, so even a dominant value is small here.
+                total_weight = F.sum("weight").over(Window.partitionBy(d))
+                scaled = F.col("weight") * F.col("target_" + d) / total_weight
+                state = state.withColumn("weight", F.when(total_weight > 0, F.least(scaled, F.col("most"))).otherwise(0.0))
+        state = state.checkpoint()
+        if state.agg(F.sum(F.abs(F.col("weight") - F.col("before")))).first()[0] <= TOLERANCE:
             break
     probability = F.when(F.col("most") > 0, F.least(F.lit(1.0), F.col("weight") / F.col("most"))).otherwise(1.0)
     return state.select(*DIMENSIONS, "tokens", probability.alias("probability"))
 
 
-def _cell(documents: DataFrame) -> list:
-    return [F.coalesce(F.col("source").cast("string"), F.lit("unknown")).alias("source"),
-            F.coalesce(F.col("lang").cast("string"), F.lit("unknown")).alias("lang"),
-            topic_of(F.coalesce("text", F.lit(""))).alias("topic")]
+def with_cell(documents: DataFrame, cell: str) -> DataFrame:
+    """`documents` with a struct column `cell` of source, lang and topic."""
+    small = free_name(documents, "small")
+    # A step of its own, so that each text is lower-cased once and not once per word looked for.
+    return documents.withColumn(small, F.lower(F.coalesce("text", F.lit("")))).withColumn(cell, F.struct(
+        F.coalesce(F.col("source").cast("string"), F.lit("unknown")).alias("source"),
+        F.coalesce(F.col("lang").cast("string"), F.lit("unknown")).alias("lang"),
+        topic_of(F.col(small)).alias("topic"))).drop(small)
 
 
 def weigh(documents: DataFrame, targets: dict | None = None, fraction: float = FRACTION) -> DataFrame:
     """`documents` with a struct column `mix`: source, lang, topic, probability and sampled."""
     tokens = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORDS))
-    cells = documents.select(*_cell(documents), tokens.alias("tokens")).groupBy(*DIMENSIONS).agg(
-        F.sum("tokens").cast("bigint").alias("tokens"))
+    cell, chance = free_name(documents, "cell"), free_name(documents, "probability")
+    placed = with_cell(documents, cell)
+    cells = placed.select(F.col(cell).alias("cell"), tokens.alias("tokens")).groupBy("cell").agg(
+        F.sum("tokens").cast("bigint").alias("tokens")).select("cell.*", "tokens")
     work_root(documents.sparkSession)
     chances = rake(cells.checkpoint(), targets, fraction).select(
         F.struct(*DIMENSIONS).alias("cell"), "probability")
-    cell, chance = free_name(documents, "cell"), free_name(documents, "probability")
     chances = chances.toDF(cell, chance)
     if chances.count() <= BROADCAST_CELLS:
         chances = F.broadcast(chances)
     draw = F.pmod(F.xxhash64("doc_id", "text", F.lit(SEED)), F.lit(1 << 53)) / F.lit(float(1 << 53))
     return (
-        documents.withColumn(cell, F.struct(*_cell(documents))).join(chances, cell)
+        placed.join(chances, cell)
         .withColumn("mix", F.struct(F.col(cell + ".source"), F.col(cell + ".lang"), F.col(cell + ".topic"),
                                     F.col(chance).alias("probability"), (draw < F.col(chance)).alias("sampled")))
         .drop(cell, chance)
