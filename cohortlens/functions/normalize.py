@@ -14,11 +14,18 @@ from pyspark.sql import functions as F
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Year, month and day digits at characters 1-4, 6-7 and 9-10, any separators, anything after.
 DATE_PATTERN = r"^[0-9]{4}.[0-9]{2}.[0-9]{2}"
+WHITE_SPACE = " \t\n\x0b\f\r"
 
 
 def _trimmed(c) -> Column:
     c = F.col(c) if isinstance(c, str) else c
-    return F.trim(c.cast("string"))
+    return F.trim(c.cast("string"), F.lit(WHITE_SPACE))
+
+
+def is_blank(c) -> Column:
+    """True for null or nothing but white space."""
+    t = _trimmed(c)
+    return t.isNull() | (t == "")
 
 
 def integer_text_valid(c) -> Column:
@@ -31,10 +38,13 @@ def parse_integer_text(c) -> Column:
     """The number in the text truncated toward zero as BIGINT ("-2.7" -> -2, "4.5e3" -> 4500);
     null for blank or unreadable text."""
     t = _trimmed(c)
+    # Without an exponent the digits before the point are the answer, whatever follows them.
+    whole = F.regexp_extract(t, "^[+-]?[0-9]+", 0)
+    plain = F.when(whole == "", F.lit(0).cast("bigint")).otherwise(whole.try_cast("bigint"))
     as_decimal = t.try_cast("decimal(38,9)")
     # Exponent forms beyond the decimal range still read through a double.
     as_number = F.coalesce(as_decimal.try_cast("bigint"), t.try_cast("double").try_cast("bigint"))
-    return F.when(t.rlike(NUMBER_PATTERN), as_number)
+    return F.when(t.rlike(NUMBER_PATTERN), F.when(t.rlike("[eE]"), as_number).otherwise(plain))
 
 
 def date_text_valid(c) -> Column:
@@ -50,7 +60,7 @@ def date_from_parts(year, month=None, day=None) -> Column:
     m = F.coalesce(F.col(month) if isinstance(month, str) else month, F.lit(1)) if month is not None else F.lit(1)
     d = F.coalesce(F.col(day) if isinstance(day, str) else day, F.lit(1)) if day is not None else F.lit(1)
     y = y.cast("int")
-    first = F.when(y.between(1, 9999), F.make_date(y, F.lit(1), F.lit(1)))
+    first = F.when(y.between(0, 9999), F.make_date(y, F.lit(1), F.lit(1)))
     return F.date_add(F.add_months(first, (m - 1).cast("int")), (d - 1).cast("int"))
 
 

@@ -70,32 +70,22 @@ def window_bounds(anchors: DataFrame, windows) -> DataFrame:
 class SkewPolicy:
     """How the event-to-anchor join treats hot persons.
 
-    split_rows: a person with at least this many rows in a table is hot, and its rows are spread
-        over ceil(rows / split_rows) join keys (at most max_splits).
-    max_hot: at most this many of the hottest persons are salted, which bounds the broadcast list.
-    Persons past the top-k still get exact results through the plain shuffle join.
+    A person with more than `share` of a table's rows is hot, and its rows are spread over as many
+    join keys as it holds such shares. Unset, a share is what one shuffle partition should get. At
+    most 1 / share persons of a table can be hot, which bounds the broadcast list.
     """
 
-    split_rows: int = 2_000_000
-    max_hot: int = 1000
-    max_splits: int = 4096
+    share: float | None = None
     enabled: bool = True
 
 
 DEFAULT_SKEW = SkewPolicy()
 
 
-def _splits(n: int, policy: SkewPolicy) -> int:
-    return int(min(policy.max_splits, -(-n // policy.split_rows)))
-
-
 def hot_persons_by_source(frames: dict, policy: SkewPolicy = DEFAULT_SKEW) -> dict:
     """{source: ((person_id, n_splits), ...)}: the hot persons of several event tables at once.
 
-    One grouped count over the union of the tables' person columns (combined map-side, so a hot
-    person sends one row per task through the shuffle), then at most `max_hot` rows in total are
-    brought to the driver: the list is bounded by construction, which is what makes broadcasting
-    it safe.
+    Both counts are combined map-side, so a hot person sends one row per task through the shuffle.
     """
     names = list(frames)
     out = {n: () for n in names}
@@ -105,18 +95,21 @@ def hot_persons_by_source(frames: dict, policy: SkewPolicy = DEFAULT_SKEW) -> di
     for i, n in enumerate(names):
         part = frames[n].select(F.lit(i).alias("src"), F.col(PERSON))
         union = part if union is None else union.unionByName(part)
-    counts = union.groupBy("src", PERSON).agg(F.count(F.lit(1)).alias("n"))
-    top = (counts.where(F.col("n") >= F.lit(policy.split_rows)).orderBy(F.desc("n"))
-           .limit(policy.max_hot).collect())
+    share = policy.share or 1.0 / int(union.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fair = {r["src"]: r["count"] * share for r in union.groupBy("src").count().collect()}
+    if not fair:
+        return out
+    limit = F.create_map(*[F.lit(x) for pair in fair.items() for x in pair])[F.col("src")]
+    counts = union.where(F.col(PERSON).isNotNull()).groupBy("src", PERSON).agg(F.count(F.lit(1)).alias("n"))
     found = {}
-    for r in top:
-        found.setdefault(names[r["src"]], []).append((r[PERSON], _splits(r["n"], policy)))
-    out.update({n: tuple(v) for n, v in found.items()})
+    for r in counts.where(F.col("n") > limit).collect():
+        found.setdefault(names[r["src"]], []).append((r[PERSON], -int(-r["n"] // fair[r["src"]])))
+    out.update({n: tuple(sorted(v)) for n, v in found.items()})
     return out
 
 
 def hot_persons(events: DataFrame, policy: SkewPolicy = DEFAULT_SKEW) -> tuple:
-    """((person_id, n_splits), ...) for at most `max_hot` persons with at least `split_rows` rows."""
+    """((person_id, n_splits), ...) for persons with more than the policy's share of the rows."""
     return hot_persons_by_source({"events": events}, policy)["events"]
 
 

@@ -9,6 +9,7 @@ from cohortlens.functions.normalize import (
     date_text_valid,
     epoch_millis,
     integer_text_valid,
+    is_blank,
     parse_date_text,
     parse_integer_text,
 )
@@ -184,10 +185,9 @@ def profile_table(df: DataFrame, name: str, persons: DataFrame) -> DataFrame:
     date_col = OMOP_TABLES[name].date_column
     concept = PROFILE_CONCEPTS[name]
     if name == "observation":
-        t = F.trim(F.col(date_col))
-        undated = t.isNull() | (t == "") | ~t.rlike(r"^[0-9]{4}.[0-9]{2}.[0-9]{2}")
-        ct = F.trim(F.col(concept))
-        no_concept = ct.isNull() | (ct == "") | parse_integer_text(concept).isNull()
+        # A number too big for an id is still a number, so validity decides and not the parsed value.
+        undated = is_blank(date_col) | ~date_text_valid(date_col)
+        no_concept = is_blank(concept) | ~integer_text_valid(concept)
     else:
         undated = F.col(date_col).isNull()
         no_concept = F.col(concept).isNull()

@@ -25,7 +25,7 @@ def write_matrix(df: DataFrame, path: str, output_format: str = "parquet") -> No
         raise ValueError("unknown output format %r" % output_format)
     w = df.write.mode("errorifexists")
     if output_format == "csv":
-        w.option("header", True).csv(path)
+        w.option("header", True).option("escape", '"').csv(path)
     else:
         w.parquet(path)
 
@@ -34,7 +34,7 @@ def read_matrix(spark: SparkSession, path: str, output_format: str = "csv") -> D
     """A written matrix; CSV cells are typed by inference."""
     if output_format == "parquet":
         return spark.read.parquet(path)
-    return spark.read.option("header", True).option("inferSchema", True).csv(path)
+    return spark.read.option("header", True).option("escape", '"').option("inferSchema", True).csv(path)
 
 
 def run_feature_job(spark: SparkSession, root: str, out: str, spec: FeatureSpec | None = None,

@@ -41,7 +41,7 @@ def pooled_column_stats(spark: SparkSession, root: str, out: str | None = None)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("errorifexists").option("header", True).csv(path)
+    df.write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
 
 
 def standardize_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -70,7 +70,7 @@ def standardize_files(spark: SparkSession, paths, stats: dict, out_dir: str) ->
     for p in paths:
         stem = p.rstrip("/").rsplit("/", 1)[-1]
         stem = stem[:-4] if stem.endswith(".csv") else stem
-        df = spark.read.option("header", True).option("inferSchema", False).csv(p)
+        df = spark.read.option("header", True).option("escape", '"').option("inferSchema", False).csv(p)
         typed = _as_double(df, set(stats))
         target = "%s/%s-std.csv" % (out_dir.rstrip("/"), stem)
         write_csv(standardize(typed, stats), target)
@@ -80,7 +80,7 @@ def standardize_files(spark: SparkSession, paths, stats: dict, out_dir: str) ->
 
 def fit_files(spark: SparkSession, paths, columns) -> DataFrame:
     """Pooled stats over several headered CSV inputs together."""
-    frames = [spark.read.option("header", True).csv(p) for p in paths]
+    frames = [spark.read.option("header", True).option("escape", '"').csv(p) for p in paths]
     return pooled_stats(frames, columns)
 
 

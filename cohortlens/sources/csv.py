@@ -37,14 +37,24 @@ def type_column(table: str, name: str):
         return F.to_timestamp(F.nullif(F.trim(c), F.lit(""))).alias(name)
     if name.endswith("_date"):
         return parse_date_text(c).alias(name)
+    if name == "person_id":
+        # Rows without a readable person would vanish at the next join, so they stop the job.
+        key = parse_integer_text(c)
+        problem = F.concat(F.lit("unreadable person_id in table %s: " % table), F.coalesce(c, F.lit("(empty)")))
+        return F.coalesce(key, F.raise_error(problem).cast("bigint")).alias(name)
     if name.endswith("_id") or name in INTEGER_NAMES:
         return parse_integer_text(c).alias(name)
     return F.nullif(c, F.lit("")).alias(name)
 
 
-def read_csv_table(spark: SparkSession, path: str, table: str, sep: str = ",") -> DataFrame:
-    """Read one headered CSV table as text and type its columns by name."""
-    raw = spark.read.option("header", True).option("sep", sep).option("inferSchema", False).csv(path)
+def read_csv_table(spark: SparkSession, path: str, table: str, sep: str = ",", multi_line: bool = False) -> DataFrame:
+    """Read one headered CSV table as text and type its columns by name.
+
+    Quotes inside quoted cells are doubled. A row with another number of cells than the header stops
+    the job. Cells with line breaks need `multi_line`, which reads each file in one task.
+    """
+    raw = spark.read.options(header=True, sep=sep, inferSchema=False, quote='"', escape='"', multiLine=multi_line,
+                             mode="FAILFAST", columnPruning=False).csv(path)
     return raw.select(*[type_column(table, c) for c in raw.columns])
 
 

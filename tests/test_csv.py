@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from golden import golden_spec, golden_tables
 from pyspark.sql import functions as F
 
@@ -15,6 +16,25 @@ def write_csv(df, path, reverse=False):
         .write.option("header", True).csv(path)
 
 
+def write_lines(path, *lines):
+    with open(path, "w") as f:
+        f.write("\n".join(lines) + "\n")
+    return path
+
+
+def test_quoted_cells_keep_their_columns(spark, scratch):
+    path = write_lines(scratch + "/drug.csv", "person_id;sig;refills", '7;"take ""one""; daily, at 8";3', "8;;")
+    got = [tuple(r) for r in read_csv_table(spark, path, "drug_exposure", sep=";").collect()]
+    assert got == [(7, 'take "one"; daily, at 8', 3), (8, None, None)]
+
+
+@pytest.mark.parametrize("line", ["n/a,1,2", " ,1,2", "7,1,2,3", "7,1"])
+def test_unreadable_rows_stop_the_job(spark, scratch, line):
+    path = write_lines(scratch + "/visit.csv", "person_id,visit_occurrence_id,visit_concept_id", "5,1,2", line)
+    with pytest.raises(Exception, match="person_id|MALFORMED"):
+        read_csv_table(spark, path, "visit_occurrence").collect()
+
+
 def test_csv_folder_gives_the_same_matrix(spark, scratch):
     t = golden_tables(spark)
     src = scratch + "/in"

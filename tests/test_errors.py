@@ -100,3 +100,15 @@ def test_work_root_uses_the_session_checkpoint_dir(spark):
     assert root == spark.sparkContext.getCheckpointDir().rstrip("/")
     a, b = run_folder(spark, "job"), run_folder(spark, "job")
     assert a != b and a.startswith(root + "/job/")
+
+
+def test_every_unknown_category_is_named(spark, scratch):
+    from cohortlens.plans.score_jobs import score_category_check
+
+    spark.range(1001).selectExpr("'s' AS score", "cast(id AS int) AS group_no", "concat('c', id) AS category",
+                                 "1 AS weight").write.parquet(scratch + "/score_term.parquet")
+    spark.createDataFrame([("known", 1)], "category string, concept_id bigint").write.parquet(
+        scratch + "/concept_set.parquet")
+    with pytest.warns(UserWarning, match="no concept set defines") as found:
+        score_category_check(spark, scratch)
+    assert sum("no concept set defines" in str(w.message) for w in found) == 1001

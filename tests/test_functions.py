@@ -27,6 +27,7 @@ def one_column(spark, values, expr, typ="string"):
 INTEGER_CASES = [
     ("123", 123, True), (" 123.0 ", 123, True), ("-2.7", -2, True), ("2.9", 2, True), ("4.5e3", 4500, True),
     ("+7", 7, True), (".5", 0, True), ("", None, True), ("   ", None, True), (None, None, True),
+    ("\t12\n", 12, True), ("2.9999999999", 2, True), ("-.9", 0, True), ("99999999999999999999", None, True),
     ("n/a", None, False), ("x12", None, False), ("--", None, False), ("1.2.3", None, False),
 ]
 
@@ -41,6 +42,7 @@ DATE_CASES = [
     ("2019-02-03", dt.date(2019, 2, 3), True), ("2019/02/03", dt.date(2019, 2, 3), True),
     (" 2019-02-03 10:30:00 ", dt.date(2019, 2, 3), True), ("2019-02-30", dt.date(2019, 3, 2), True),
     ("2020-02-30", dt.date(2020, 3, 1), True), ("2019-13-01", dt.date(2020, 1, 1), True),
+    ("\t2019-02-03", dt.date(2019, 2, 3), True),
     ("", None, True), (None, None, True), ("junk", None, False), ("2019-2-3", None, False),
     ("20190203", None, False),
 ]
@@ -52,6 +54,11 @@ def test_date_text(spark):
     assert one_column(spark, values, date_text_valid) == [c[2] for c in DATE_CASES]
 
 
+def test_year_zero_is_a_date(spark):
+    # Python's dates start at year 1, so the value is compared as text.
+    assert one_column(spark, ["0000-03-01"], lambda c: parse_date_text(c).cast("string")) == ["0000-03-01"]
+
+
 def test_birth_date_rolls_over_and_falls_back(spark):
     rows = [(1950, 6, 15, None), (1945, None, None, None), (2019, 2, 30, None), (2019, 13, 1, None),
             (None, 5, 5, dt.datetime(1930, 1, 1, 23, 59)), (None, None, None, None)]

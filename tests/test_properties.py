@@ -91,8 +91,23 @@ def test_salted_join_for_hot_persons_is_exact(ctx):
     spec, _ = spec_for(cat)
     plain = block(t, cat, spec, SkewPolicy(enabled=False))
     # A threshold this low makes many persons hot, so their rows are spread over several keys.
-    salted = block(t, cat, spec, SkewPolicy(split_rows=20, max_hot=50, max_splits=7))
+    salted = block(t, cat, spec, SkewPolicy(share=0.002))
     assert rows(plain) == rows(salted)
     drug = TableSpec("drug_exposure", (Count(), Sum("quantity"), DistinctCount("drug_concept_id")))
     assert rows(block(t, None, drug, SkewPolicy(enabled=False))) == \
-        rows(block(t, None, drug, SkewPolicy(split_rows=5, max_hot=200, max_splits=3)))
+        rows(block(t, None, drug, SkewPolicy(share=0.001)))
+
+
+def test_rows_of_a_person_with_half_a_table_are_split(spark):
+    from pyspark.sql import functions as F
+
+    from cohortlens.operators.anchors import attach_anchors, hot_persons
+
+    events = spark.range(4000).select(
+        F.when(F.col("id") % 2 == 0, 1).otherwise(F.col("id")).cast("bigint").alias("person_id"), "id",
+        F.lit("2020-01-05").cast("date").alias("event_date"))
+    anchors = events.select("person_id", F.lit("2020-01-01").cast("date").alias("anchor_date")).distinct()
+    hot = hot_persons(events.select("person_id"), SkewPolicy(share=0.125))
+    assert hot == ((1, 5),)  # 2,001 of 4,000 rows, 500 a share
+    got = attach_anchors(events, anchors, policy=SkewPolicy(share=0.125))
+    assert got.count() == 4000 and got.where("day_offset = 4").select("id").distinct().count() == 4000
