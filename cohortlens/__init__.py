@@ -9,32 +9,6 @@ Every operator is a DataFrame -> DataFrame function built from Spark SQL express
 Catalyst prunes columns, pushes filters into the Parquet scan and plans the shuffles.
 """
 
-from cohortlens.spec import (
-    Count,
-    CategoryCount,
-    CategoryExists,
-    CategoryIsLast,
-    DistinctCount,
-    DurationFromFirst,
-    FeatureSpec,
-    LastDefined,
-    Sum,
-    TableSpec,
-    TimeWindow,
-    DEFAULT_WINDOWS,
-)
+from cohortlens.spec import DEFAULT_WINDOWS, FeatureSpec, TableSpec, TimeWindow
 
-__all__ = [
-    "Count",
-    "CategoryCount",
-    "CategoryExists",
-    "CategoryIsLast",
-    "DistinctCount",
-    "DurationFromFirst",
-    "FeatureSpec",
-    "LastDefined",
-    "Sum",
-    "TableSpec",
-    "TimeWindow",
-    "DEFAULT_WINDOWS",
-]
+__all__ = ["DEFAULT_WINDOWS", "FeatureSpec", "TableSpec", "TimeWindow"]

@@ -3,24 +3,18 @@
 A concept may sit in several overlapping categories. Joining events to the raw
 (category, concept_id) pairs would repeat events once per category and inflate counts and sums,
 so the pairs are collapsed to one row per concept carrying one 64-bit mask word per 64
-categories. Events get their masks through a left broadcast join (map-side, no shuffle), and
-"is in category k" becomes a bit test inside whole-stage code generation. Both the category
-names and the lookup rows are counted before use, so the broadcast has a checked size.
+categories. Events get their masks through a left join, which Spark turns into a map-side one when
+the lookup is small, and "is in category k" becomes a bit test inside whole-stage code generation.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.sqltext import any_true, as_column, ident, literal
-from cohortlens.spec import slug
-
-# Bounds for what is broadcast or brought to the driver from the fixed vocabulary tables.
-MAX_CATEGORIES = 4096
-MAX_BROADCAST_CONCEPTS = 5_000_000
 
 
 def concept_pairs(concept_set: DataFrame) -> DataFrame:
@@ -40,7 +34,6 @@ class CategoryCatalog:
 
     names: tuple
     lookup: DataFrame  # concept_id, w0, w1, ...
-    broadcastable: bool
 
     @property
     def n_words(self) -> int:
@@ -56,19 +49,18 @@ class CategoryCatalog:
         return ["%s_w%d" % (prefix, k) for k in range(self.n_words)]
 
     def tag(self, events: DataFrame, column: str, prefix: str) -> DataFrame:
-        """Add mask words `<prefix>_w<k>` for the concept in `column` (0 when in no category)."""
+        """Add mask words `<prefix>_w<k>` for the concept in `column`: 0 when it is in no category,
+        null when there is no concept.
+
+        Spark broadcasts the lookup while it is small. Beyond that, adaptive execution splits the
+        rows of frequent and of missing concepts over several tasks.
+        """
         words = self.word_names(prefix)
-        lk = self.lookup.select(
-            F.col("concept_id").alias("_cid_" + prefix),
-            *[F.col("w%d" % k).alias(words[k]) for k in range(self.n_words)],
-        )
-        if self.broadcastable:
-            lk = F.broadcast(lk)
-        joined = events.join(lk, F.col(column) == F.col("_cid_" + prefix), "left").drop("_cid_" + prefix)
-        return joined.select(
-            *[c for c in joined.columns if c not in words],
-            *[F.coalesce(F.col(w), F.lit(0).cast("long")).alias(w) for w in words],
-        )
+        key = "_cid_" + prefix
+        lk = self.lookup.select(F.col("concept_id").alias(key),
+                                *[F.col("w%d" % k).alias(words[k]) for k in range(self.n_words)])
+        return events.join(lk, F.col(column) == F.col(key), "left").select(*events.columns, *[
+            F.when(F.col(column).isNotNull(), F.coalesce(F.col(w), F.lit(0).cast("long"))).alias(w) for w in words])
 
     def bit(self, name: str) -> tuple:
         """(word index, bit mask as a signed 64-bit value) of category `name`."""
@@ -97,46 +89,26 @@ class CategoryCatalog:
         items = ["CASE WHEN %s THEN %s END" % (self.has_sql(words, n), literal(n)) for n in sorted(self.names)]
         return "filter(array(%s), x -> x IS NOT NULL)" % ", ".join(items)
 
-    def has(self, words, name: str) -> Column:
-        """Boolean test of category `name` in mask words given as column names."""
-        return as_column(self.has_sql([ident(w) for w in words], name))
-
-    def any_of(self, words, names) -> Column:
-        """Boolean test of any of `names` in mask words given as column names."""
-        return as_column(self.any_of_sql([ident(w) for w in words], names))
-
 
-def build_catalog(spark: SparkSession, concept_set: DataFrame, names=None,
-                  max_categories: int = MAX_CATEGORIES,
-                  max_broadcast: int = MAX_BROADCAST_CONCEPTS) -> CategoryCatalog:
+def build_catalog(spark: SparkSession, concept_set: DataFrame, names=None) -> CategoryCatalog:
     """Index the categories (sorted by name unless `names` fixes the order) and build the lookup.
 
-    The category names come to the driver because they become column names. One grouped count
-    brings them with their pair counts, at most `max_categories` rows; the pair total bounds the
-    number of distinct concepts, so the lookup is only counted itself when that bound is too big
-    to broadcast.
+    The category names come to the driver because they become column names. The lookup is kept in
+    memory once built, so Spark knows its true size when it chooses how to join it.
     """
     pairs = concept_pairs(concept_set)
-    bound = None
     if names is None:
-        per = pairs.groupBy("category").agg(F.count(F.lit(1)).alias("n")).limit(max_categories + 1).collect()
-        if len(per) > max_categories:
-            raise ValueError("more than %d categories; raise max_categories" % max_categories)
-        names = tuple(sorted(r["category"] for r in per))
-        bound = sum(r["n"] for r in per)
+        names = sorted(r["category"] for r in pairs.select("category").distinct().collect())
     names = tuple(names)
-    n_words = max(1, (len(names) + 63) // 64)
     idx = spark.createDataFrame([(n, i) for i, n in enumerate(names)], "category string, idx int")
-    tagged = pairs.join(F.broadcast(idx), "category")
     words = [
         as_column("coalesce(bit_or(CASE WHEN idx DIV 64 = %d THEN shiftleft(CAST(1 AS BIGINT), idx %% 64) END), 0L)"
                   % k, "w%d" % k)
-        for k in range(n_words)
+        for k in range(max(1, (len(names) + 63) // 64))
     ]
-    # The lookup is small and used by every tag join of a job, so it is kept once built.
-    lookup = tagged.groupBy("concept_id").agg(*words).persist()
-    n_lookup = bound if bound is not None and bound <= max_broadcast else lookup.count()
-    return CategoryCatalog(names, lookup, broadcastable=n_lookup <= max_broadcast)
+    lookup = pairs.join(idx, "category").groupBy("concept_id").agg(*words).persist()
+    lookup.count()
+    return CategoryCatalog(names, lookup)
 
 
 def tag_concepts(catalog: CategoryCatalog, concepts: DataFrame, column: str = "concept_id") -> DataFrame:
@@ -146,10 +118,3 @@ def tag_concepts(catalog: CategoryCatalog, concepts: DataFrame, column: str = "c
     return tagged.select("concept_id", cats.alias("categories")).select(
         "concept_id", "categories", F.size("categories").cast("int").alias("n_categories")
     )
-
-
-def slug_column(name_col: str = "category") -> Column:
-    return F.lower(F.regexp_replace(F.col(name_col), "[^A-Za-z0-9]", "_"))
-
-
-__all__ = ["CategoryCatalog", "build_catalog", "concept_pairs", "tag_concepts", "slug", "slug_column"]

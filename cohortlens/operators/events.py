@@ -74,7 +74,7 @@ def event_stream(df: DataFrame, table: str | EventTable, columns=(), order_colum
     """
     desc = OMOP_TABLES[table] if isinstance(table, str) else table
     if desc.date_is_text:
-        df = parsed_observations(df)
+        df = typed_observations(df).where("concept_valid AND date_valid")
     order_column = order_column or desc.id_column
     need = [desc.person_column, desc.date_column] + list(columns)
     if order_column:

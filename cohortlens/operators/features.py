@@ -1,192 +1,94 @@
-"""Windowed per-table features: every extraction of a table spec in one aggregate.
+"""Windowed per-table features: every measure of a table spec in one aggregate.
 
 Plan shape per table: scan only the used columns -> drop undated rows -> tag category masks
-(broadcast lookup) -> join anchors (salted for hot persons) -> one `groupBy(person_id).agg(...)`
-holding every extraction for every window as a conditional aggregate. Overlapping windows cost no
+(small lookup) -> join anchors (salted for hot persons) -> one `groupBy(person_id).agg(...)`
+holding every measure for every window as a conditional aggregate. Overlapping windows cost no
 extra rows or scans: window membership is a predicate inside each aggregate.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-from typing import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.sqltext import ident, literal
+from cohortlens.measures import Measure, WindowAggregates
 from cohortlens.operators.anchors import DEFAULT_SKEW, SkewPolicy, attach_anchors, hot_persons, in_window_sql
 from cohortlens.operators.categories import CategoryCatalog
 from cohortlens.operators.events import event_stream
-from cohortlens.spec import (
-    CategoryCount,
-    CategoryExists,
-    CategoryIsLast,
-    Count,
-    DistinctCount,
-    DurationFromFirst,
-    Extraction,
-    LastDefined,
-    Sum,
-    TableSpec,
-)
+from cohortlens.spec import TableSpec
 
 PERSON = "person_id"
 
 
-@dataclass(frozen=True)
-class CustomAggregate(Extraction):
-    """A caller's own per-person aggregate: `make(in_window)` returns an aggregate Column over the
-    anchored events (columns person_id, event_date, day_offset and the listed `inputs`)."""
-
-    name: str = "custom"
-    make: Callable = field(default=None, compare=False)
-    inputs: tuple = ()
-    default_value: object = None
-    is_scaled: bool = True
-
-    @property
-    def suffix(self):
-        return self.name
-
-    @property
-    def columns(self):
-        return tuple(self.inputs)
-
-    @property
-    def default(self):
-        return self.default_value
-
-    @property
-    def scaled(self):
-        return self.is_scaled
-
-
-def truncate_toward_zero(c: Column) -> Column:
-    """2.9 -> 2 and -2.7 -> -2 as BIGINT; integers pass through."""
-    return F.when(c >= 0, F.floor(c)).otherwise(F.ceil(c)).cast("bigint")
-
-
-def truncate_sql(ref: str) -> str:
-    """SQL form of `truncate_toward_zero`."""
-    return "CAST(CASE WHEN %s >= 0 THEN floor(%s) ELSE ceil(%s) END AS BIGINT)" % (ref, ref, ref)
-
-
-def output_name(table: str, e: Extraction, window_label: str) -> str:
-    return "%s_%s_%s" % (table, e.suffix, window_label)
+def output_name(table: str, measure: Measure, window_label: str) -> str:
+    return "_".join(filter(None, (table, measure.name, window_label)))
 
 
 def block_columns(tspec: TableSpec, windows) -> list:
-    """[(name, default, scaled)] of a table block, per window then per extraction."""
-    out = []
-    for w in windows:
-        for e in tspec.extractions:
-            out.append((output_name(tspec.table, e, w.label), e.default, e.scaled))
-    return out
-
-
-def _mask_prefix(column: str) -> str:
-    return "_m_" + column
+    """[(name, default, scaled)] of a table block, per window then per measure."""
+    return [(output_name(tspec.table, m, w.label), m.default, m.scaled) for w in windows for m in tspec.measures]
+
+
+def tagged_events(stream: DataFrame, tspec: TableSpec, catalog: CategoryCatalog | None,
+                  presence_column: str | None = None) -> tuple:
+    """The events with mask words for each column whose categories are used, and {column: words}."""
+    columns = [m.columns[0] for m in tspec.measures if m.category is not None]
+    columns = list(dict.fromkeys(columns + ([presence_column] if presence_column else [])))
+    if columns and catalog is None:
+        raise ValueError("table %r uses categories but no concept sets were given" % tspec.table)
+    masks = {}
+    for c in columns:
+        stream = catalog.tag(stream, c, "_m_" + c)
+        masks[c] = [ident(w) for w in catalog.word_names("_m_" + c)]
+    return stream, masks
+
+
+def measure_events(events: DataFrame, key: str, tspec: TableSpec, windows: dict, masks: dict,
+                   catalog: CategoryCatalog | None = None, presence_column: str | None = None) -> DataFrame:
+    """One row per key: every measure in every window, where `windows` maps labels to SQL tests.
+
+    Values are null where a window holds nothing. With `presence_column`, hidden mask words
+    `_p_<window>_w<k>` tell which categories that column's events belong to, for scores. Every
+    aggregate is SQL text handed to the JVM once, so hundreds of columns stay quick to plan.
+    """
+    aggregates, results = {}, []
+    for label, inside in windows.items():
+        window = WindowAggregates(label, inside, masks, catalog)
+        results += ["%s AS %s" % (m.value(window), ident(output_name(tspec.table, m, label))) for m in tspec.measures]
+        if presence_column:
+            results += ["coalesce(%s, 0L) AS %s" % (word, ident("_p_%s_w%d" % (label, k)))
+                        for k, word in enumerate(window.seen_masks(presence_column))]
+        aggregates.update(window.found)
+    found = events.groupBy(key).agg(*[
+        (a if isinstance(a, Column) else F.expr(a)).alias(name) for name, a in aggregates.items()])
+    return found.selectExpr(ident(key), *results)
 
 
 def table_block(stream: DataFrame, anchors: DataFrame, tspec: TableSpec, windows,
                 catalog: CategoryCatalog | None = None, presence_column: str | None = None,
                 policy: SkewPolicy = DEFAULT_SKEW, hot: tuple | None = None) -> DataFrame:
-    """One row per anchored person with events: all extractions of `tspec` in every window.
+    """One row per anchored person with events: all measures of `tspec` in every window.
 
-    `stream` is `event_stream(...)` of the table with the spec's columns. Values are null where a
-    window holds nothing; `fill_defaults` supplies each column's default after the join onto
-    persons. With `presence_column`, hidden mask words `_p_<window>_w<k>` OR the category masks of
-    that column's events per window, for scores.
+    `stream` is `event_stream(...)` of the table with the spec's columns. `fill_defaults` supplies
+    each column's default after the join onto persons.
+    """
+    events, masks = tagged_events(stream, tspec, catalog, presence_column)
+    events = attach_anchors(events, anchors, salt_cols=[c for c in stream.columns if c != PERSON], policy=policy,
+                            hot=hot)
+    inside = {w.label: in_window_sql("day_offset", w) for w in windows}
+    return measure_events(events, PERSON, tspec, inside, masks, catalog, presence_column)
+
+
+def features_by_key(table: DataFrame, tspec: TableSpec, key: str, catalog: CategoryCatalog | None = None) -> DataFrame:
+    """The measures of `tspec` per value of any key column, over all dated events and without anchors.
 
-    Every aggregate is generated as SQL text and handed to the JVM once per column.
+    `tspec.source` names the key as its person column. Events without a key are left out. Measures
+    that count days from the anchor have no meaning here.
     """
-    table = tspec.table
-    cat_columns = list(dict.fromkeys(
-        [c for e in tspec.extractions if e.categories for c in e.columns]
-        + ([presence_column] if presence_column else [])
-    ))
-    if cat_columns and catalog is None:
-        raise ValueError("table %r uses categories but no concept sets were given" % table)
-    for c in tspec.columns:
-        if c not in stream.columns:
-            raise ValueError("table %r has no column %r" % (table, c))
-    ev = stream
-    for c in cat_columns:
-        ev = catalog.tag(ev, c, _mask_prefix(c))
-    ev = attach_anchors(ev, anchors, salt_cols=[c for c in stream.columns if c != PERSON], policy=policy,
-                        hot=hot)
-
-    def words_of(column):
-        return catalog.word_names(_mask_prefix(column))
-
-    aggs, finals = [], []  # (sql, name) pairs
-    for w in windows:
-        inw = in_window_sql(ident("day_offset"), w)
-        last_needed = {}
-        for e in tspec.extractions:
-            name = output_name(table, e, w.label)
-            tmp = "_a_" + name
-            if isinstance(e, Count):
-                aggs.append(("count_if(%s)" % inw, tmp))
-                finals.append((ident(tmp), name))
-            elif isinstance(e, DistinctCount):
-                aggs.append(("CAST(size(collect_set(CASE WHEN %s THEN %s END)) AS BIGINT)"
-                             % (inw, ident(e.column)), tmp))
-                finals.append((ident(tmp), name))
-            elif isinstance(e, Sum):
-                aggs.append(("sum(CASE WHEN %s THEN %s END)" % (inw, truncate_sql(ident(e.column))), tmp))
-                finals.append(("CAST(%s AS BIGINT)" % ident(tmp), name))
-            elif isinstance(e, DurationFromFirst):
-                aggs.append(("CAST(-min(CASE WHEN %s THEN day_offset END) AS DOUBLE)" % inw, tmp))
-                finals.append((ident(tmp), name))
-            elif isinstance(e, (LastDefined, CategoryIsLast)):
-                # The latest event's value: max over (date, order column, value, masks) structs.
-                key = "_last_%s_%s" % (e.column, w.label)
-                if key not in last_needed:
-                    words = words_of(e.column) if e.column in cat_columns else []
-                    fields = ["'d', event_date", "'o', _order", "'v', %s" % ident(e.column)]
-                    fields += ["%s, %s" % (literal(x), ident(x)) for x in words]
-                    aggs.append(("max(CASE WHEN %s AND %s IS NOT NULL THEN named_struct(%s) END)"
-                                 % (inw, ident(e.column), ", ".join(fields)), key))
-                    last_needed[key] = words
-                if isinstance(e, LastDefined):
-                    finals.append(("%s.v" % ident(key), name))
-                else:
-                    refs = ["%s.%s" % (ident(key), ident(x)) for x in last_needed[key]]
-                    finals.append(("CASE WHEN %s IS NOT NULL THEN CAST(%s AS INT) END"
-                                   % (ident(key), catalog.has_sql(refs, e.category)), name))
-            elif isinstance(e, CategoryExists):
-                key = "_or_%s_%s" % (e.column, w.label)
-                refs = [ident("%s_w%d" % (key, k)) for k in range(len(words_of(e.column)))]
-                finals.append(("CASE WHEN %s IS NOT NULL THEN CAST(%s AS INT) END"
-                               % (refs[0], catalog.has_sql(refs, e.category)), name))
-            elif isinstance(e, CategoryCount):
-                refs = [ident(x) for x in words_of(e.column)]
-                aggs.append(("count_if(%s AND %s)" % (inw, catalog.has_sql(refs, e.category)), tmp))
-                finals.append((ident(tmp), name))
-            elif isinstance(e, CustomAggregate):
-                aggs.append((e.make(F.expr(inw)), tmp))
-                finals.append((ident(tmp), name))
-            else:
-                raise ValueError("unknown extraction kind %r" % (e,))
-        # One bit_or per window and concept column serves every category flag on that column.
-        or_columns = list(dict.fromkeys(
-            [e.column for e in tspec.extractions if isinstance(e, CategoryExists)]
-            + ([presence_column] if presence_column else [])
-        ))
-        for c in or_columns:
-            for k, wname in enumerate(words_of(c)):
-                aggs.append(("bit_or(CASE WHEN %s THEN %s END)" % (inw, ident(wname)),
-                             "_or_%s_%s_w%d" % (c, w.label, k)))
-        if presence_column:
-            for k in range(catalog.n_words):
-                src = "_or_%s_%s_w%d" % (presence_column, w.label, k)
-                finals.append(("coalesce(%s, 0L)" % ident(src), "_p_%s_w%d" % (w.label, k)))
-    agg = ev.groupBy(PERSON).agg(*[
-        (a if isinstance(a, Column) else F.expr(a)).alias(n) for a, n in aggs
-    ])
-    return agg.selectExpr(PERSON, *["%s AS %s" % (sql, ident(n)) for sql, n in finals])
+    stream = event_stream(table, tspec.descriptor, list(tspec.columns)).where(F.col(PERSON).isNotNull())
+    events, masks = tagged_events(stream, tspec, catalog)
+    return measure_events(events.withColumnRenamed(PERSON, key), key, tspec, {"": "TRUE"}, masks, catalog)
 
 
 def fill_defaults(df: DataFrame, columns) -> DataFrame:
@@ -217,6 +119,6 @@ def compute_table_block(tables: dict, anchors: DataFrame, tspec: TableSpec, wind
             catalog.index(c)
     extra = [presence_column] if presence_column else []
     if hot is None and policy.enabled:
-        hot = hot_persons(tables[tspec.table].select(PERSON), policy)
-    stream = event_stream(tables[tspec.table], tspec.table, list(tspec.columns) + extra)
+        hot = hot_persons(tables[tspec.table].select(F.col(tspec.descriptor.person_column).alias(PERSON)), policy)
+    stream = event_stream(tables[tspec.table], tspec.descriptor, list(tspec.columns) + extra)
     return table_block(stream, anchors, tspec, windows, catalog, presence_column, policy, hot)

@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_STATS_COLUMNS = 100_000
-
 
 def pooled_stats(frames, columns) -> DataFrame:
     """(column_name, mean, std, n): mean and population std of non-null values over all inputs.
@@ -37,10 +35,7 @@ def pooled_stats(frames, columns) -> DataFrame:
 
 def stats_dict(stats: DataFrame) -> dict:
     """{column: (mean, std)} from a stats frame; columns without stats are left out."""
-    rows = stats.limit(MAX_STATS_COLUMNS + 1).collect()
-    if len(rows) > MAX_STATS_COLUMNS:
-        raise ValueError("more than %d stats rows" % MAX_STATS_COLUMNS)
-    return {r["column_name"]: (r["mean"], r["std"]) for r in rows
+    return {r["column_name"]: (r["mean"], r["std"]) for r in stats.collect()
             if r["mean"] is not None and r["std"] is not None}
 
 

@@ -16,17 +16,15 @@ from __future__ import annotations
 import warnings
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.functions.sqltext import as_column, ident, literal, sum_of
-from cohortlens.operators.anchors import DEFAULT_SKEW, SkewPolicy, attach_anchors, in_window_sql
+from cohortlens.functions.sqltext import as_column, ident, literal, slug, sum_of
+from cohortlens.operators.anchors import DEFAULT_SKEW, SkewPolicy, attach_anchors, hot_persons, in_window_sql
 from cohortlens.operators.categories import CategoryCatalog
-from cohortlens.spec import slug
 
 PERSON = "person_id"
 AGE_BINS = (0, 1, 2)
-MAX_SCORE_TERMS = 100_000
 
 # The concept column of each table whose events make score groups present.
 PRESENCE_COLUMNS = {
@@ -55,15 +53,13 @@ class Score:
         return slug(self.name)
 
 
-def load_scores(score_term: DataFrame, max_rows: int = MAX_SCORE_TERMS) -> list:
+def load_scores(score_term: DataFrame) -> list:
     """Score definitions from (score, group_no, category, weight) rows, in name order.
 
     A score whose weights are all null is learned. The definitions become column expressions, so
-    they come to the driver; their size is checked first.
+    they are read whole into the driver.
     """
-    rows = score_term.select("score", "group_no", "category", "weight").distinct().limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError("more than %d score terms" % max_rows)
+    rows = score_term.select("score", "group_no", "category", "weight").distinct().collect()
     by_score = {}
     for r in rows:
         by_score.setdefault(r["score"], {}).setdefault(int(r["group_no"]), []).append(r)
@@ -98,10 +94,6 @@ def group_present_sql(catalog: CategoryCatalog, group: ScoreGroup, window_label:
     return catalog.any_of_sql([ident(w) for w in presence_words(window_label, catalog.n_words)], cats)
 
 
-def group_present(catalog: CategoryCatalog, group: ScoreGroup, window_label: str) -> Column:
-    return as_column(group_present_sql(catalog, group, window_label))
-
-
 def presence_masks(streams: list, anchors: DataFrame, catalog: CategoryCatalog, windows,
                    policy: SkewPolicy = DEFAULT_SKEW) -> DataFrame:
     """(person_id, _p_<window>_w<k>...) per anchored person with a categorized event.
@@ -114,10 +106,10 @@ def presence_masks(streams: list, anchors: DataFrame, catalog: CategoryCatalog,
         part = s.select(PERSON, "event_date", F.col("concept_id").cast("bigint").alias("concept_id"))
         union = part if union is None else union.unionByName(part)
     lk = catalog.lookup
-    if catalog.broadcastable:
-        lk = F.broadcast(lk)
     tagged = union.join(lk, "concept_id")
-    anchored = attach_anchors(tagged, anchors, salt_cols=["event_date", "concept_id"], policy=policy)
+    # Hot persons are found by the person columns alone, before the lookup join.
+    hot = hot_persons(union.select(PERSON), policy)
+    anchored = attach_anchors(tagged, anchors, salt_cols=["event_date", "concept_id"], policy=policy, hot=hot)
     aggs = []
     for w in windows:
         inw = in_window_sql("day_offset", w)

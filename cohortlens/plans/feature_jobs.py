@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens import measures
 from cohortlens.functions.sqltext import ident, literal
-from cohortlens.operators.anchors import attach_anchors, hot_persons_by_source
-from cohortlens.operators.categories import MAX_BROADCAST_CONCEPTS, concept_pairs, tag_concepts
+from cohortlens.operators.anchors import attach_anchors, hot_persons, hot_persons_by_source
+from cohortlens.operators.categories import concept_pairs, tag_concepts
 from cohortlens.operators.events import event_stream
 from cohortlens.operators.features import (
-    CustomAggregate,
     attach_to_persons,
     block_columns,
     compute_table_block,
@@ -28,17 +28,7 @@ from cohortlens.plans.common import (
     renamed,
     windowed_on_persons,
 )
-from cohortlens.spec import (
-    DEFAULT_WINDOWS,
-    CategoryCount,
-    Count,
-    DistinctCount,
-    DurationFromFirst,
-    LastDefined,
-    Sum,
-    TableSpec,
-    default_spec,
-)
+from cohortlens.spec import DEFAULT_WINDOWS, EventTable, TableSpec, default_spec
 
 PERSON = "person_id"
 VISIT_FEATURES = ("visit_count_past", "visit_count_present", "visit_concept_distinct_count_past",
@@ -48,7 +38,7 @@ VISIT_FEATURES = ("visit_count_past", "visit_count_present", "visit_concept_dist
 def visit_features_on(tables: dict, anchors=None) -> DataFrame:
     """The six visit window features per person row (count, distinct kinds, history length)."""
     df = windowed_on_persons(tables, "visit_occurrence",
-                             (Count(), DistinctCount("visit_concept_id"), DurationFromFirst()),
+                             (measures.rows(), measures.distinct("visit_concept_id"), measures.days_since_first()),
                              anchors=anchors)
     mapping = {}
     for w in DEFAULT_WINDOWS:
@@ -65,13 +55,13 @@ def visit_window_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def base_features(tables: dict, table: str, concept: str, extra=()) -> DataFrame:
-    return windowed_on_persons(tables, table, (Count(), DistinctCount(concept), DurationFromFirst()) + tuple(extra))
+    return windowed_on_persons(tables, table, (measures.rows(), measures.distinct(concept), measures.days_since_first()) + tuple(extra))
 
 
 def drug_base_features(spark: SparkSession, root: str) -> DataFrame:
     """Per person: drug count, distinct drugs, history length and truncated quantity sum."""
     t = open_tables(spark, root, "person", "visit_occurrence", "drug_exposure")
-    df = base_features(t, "drug_exposure", "drug_concept_id", (Sum("quantity"),))
+    df = base_features(t, "drug_exposure", "drug_concept_id", (measures.total("quantity"),))
     order = [PERSON]
     for w in DEFAULT_WINDOWS:
         order += ["drug_exposure_count_%s" % w.label, "drug_exposure_drug_concept_id_distinct_count_%s" % w.label,
@@ -114,8 +104,8 @@ def visit_category_features(spark: SparkSession, root: str) -> DataFrame:
     t = open_tables(spark, root, "person", "visit_occurrence", "concept_set")
     cat = catalog_of(spark, t)
     df = windowed_on_persons(t, "visit_occurrence", (
-        CategoryCount("visit_concept_id", "Inpatient"), CategoryCount("visit_concept_id", "Outpatient"),
-        DistinctCount("care_site_id")), catalog=cat)
+        measures.rows_in("visit_concept_id", "Inpatient"), measures.rows_in("visit_concept_id", "Outpatient"),
+        measures.distinct("care_site_id")), catalog=cat)
     mapping, order = {}, [PERSON]
     for kind in ("inpatient", "outpatient"):
         for w in DEFAULT_WINDOWS:
@@ -130,7 +120,7 @@ def last_condition(spark: SparkSession, root: str) -> DataFrame:
     """Per person row and window: the latest defined condition concept and its categories."""
     t = open_tables(spark, root, "person", "visit_occurrence", "condition_occurrence", "concept_set")
     cat = catalog_of(spark, t)
-    df = windowed_on_persons(t, "condition_occurrence", (LastDefined("condition_concept_id"),))
+    df = windowed_on_persons(t, "condition_occurrence", (measures.last("condition_concept_id"),))
     long = df.select(PERSON, F.explode(F.array(*[
         F.struct(F.lit(w.label).alias("time_window"),
                  F.col("condition_occurrence_condition_concept_id_last_defined_%s" % w.label).alias("last_defined"))
@@ -143,23 +133,19 @@ def last_condition(spark: SparkSession, root: str) -> DataFrame:
 def category_row_counts(tables: dict, table: str, column: str, windows=DEFAULT_WINDOWS) -> DataFrame:
     """(person_id, time_window, category, row_count) for person rows with events in the category.
 
-    Events are exploded once per window they fall in and joined to the distinct
-    (category, concept) pairs, a vocabulary table broadcast once its row count is checked
-    (otherwise an ordinary shuffle join); an event in several
-    categories counts once in each. The grouped count spreads a hot person over its
-    (window, category) keys and combines rows map-side.
+    Events meet the distinct (category, concept) pairs first, so that those in no category drop out
+    before the shuffle to the anchors; an event in several categories counts once in each. The
+    grouped count spreads a hot person over its (window, category) keys and combines rows map-side.
     """
-    s = event_stream(tables[table], table, [column])
-    anchored = attach_anchors(s, anchors_of(tables))
+    pairs = concept_pairs(tables["concept_set"]).select("category", "concept_id")
+    s = event_stream(tables[table], table, [column]).withColumnRenamed(column, "concept_id").join(pairs, "concept_id")
+    hot = hot_persons(tables[table].select(PERSON))
+    anchored = attach_anchors(s, anchors_of(tables), hot=hot)
     spec = F.array(*[F.struct(F.lit(w.label).alias("l"), F.lit(w.after).alias("a"), F.lit(w.through).alias("b"))
                      for w in windows])
     off = F.col("day_offset")
-    per_window = anchored.select(PERSON, F.col(column).alias("concept_id"),
-                                 F.explode(F.filter(spec, lambda x: (off > x["a"]) & (off <= x["b"]))).alias("w"))
-    pairs = concept_pairs(tables["concept_set"]).select("category", "concept_id")
-    if pairs.count() <= MAX_BROADCAST_CONCEPTS:
-        pairs = F.broadcast(pairs)
-    joined = per_window.join(pairs, "concept_id")
+    joined = anchored.select(PERSON, "category",
+                             F.explode(F.filter(spec, lambda x: (off > x["a"]) & (off <= x["b"]))).alias("w"))
     counts = joined.groupBy(PERSON, F.col("w.l").alias("time_window"), "category").agg(
         F.count(F.lit(1)).alias("row_count"))
     return counts.join(person_rows(tables), PERSON, "left_semi")
@@ -205,7 +191,7 @@ def merge_feature_blocks(spark: SparkSession, root: str) -> DataFrame:
     anchors = anchors_of(t)
     blocks = []
     for table in ("condition_occurrence", "drug_exposure"):
-        b = compute_table_block(t, anchors, TableSpec(table, (Count(),)), DEFAULT_WINDOWS)
+        b = compute_table_block(t, anchors, TableSpec(table, (measures.rows(),)), DEFAULT_WINDOWS)
         cols = ["%s_count_%s" % (table, w.label) for w in DEFAULT_WINDOWS]
         keep = sum((F.col(c) for c in cols[1:]), F.col(cols[0])) > 0
         blocks.append((b.where(keep), cols))
@@ -218,7 +204,7 @@ def feature_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per visit feature, before defaults: its total over anchored persons (counts) or the number
     of anchored persons with a value (durations)."""
     t = open_tables(spark, root, "visit_occurrence")
-    spec = TableSpec("visit_occurrence", (Count(), DistinctCount("visit_concept_id"), DurationFromFirst()))
+    spec = TableSpec("visit_occurrence", (measures.rows(), measures.distinct("visit_concept_id"), measures.days_since_first()))
     b = compute_table_block(t, anchors_of(t), spec, DEFAULT_WINDOWS)
     aggs, names = [], []
     for w in DEFAULT_WINDOWS:
@@ -254,30 +240,21 @@ def table_features(spark: SparkSession, root: str, spec=None) -> DataFrame:
     ])
 
 
-def visit_linked_conditions() -> CustomAggregate:
-    """An example caller aggregate: condition rows in the window recorded during a visit."""
-    return CustomAggregate(
-        name="in_visit_count",
-        make=lambda inw: F.count_if(inw & F.col("visit_occurrence_id").isNotNull()),
-        inputs=("visit_occurrence_id",), default_value=0,
-    )
+def visit_linked_conditions() -> measures.Measure:
+    """An example of a caller's own aggregate: condition rows in the window recorded during a visit."""
+    return measures.own("in_visit_count", lambda inside: F.count_if(inside & F.col("visit_occurrence_id").isNotNull()),
+                        ("visit_occurrence_id",), default=0)
 
 
-def custom_feature(spark: SparkSession, root: str, aggregates=None, table: str = "condition_occurrence") -> DataFrame:
+def custom_feature(spark: SparkSession, root: str, aggregates=None, table: str = "condition_occurrence",
+                   source: EventTable | None = None) -> DataFrame:
     """Run caller-supplied per-person aggregates over a table and merge them into the visit
-    feature matrix, each with its own default."""
+    feature matrix, each with its own default. `source` describes a table outside the OMOP layout."""
     t = open_tables(spark, root, "person", "visit_occurrence", table)
-    aggregates = tuple(aggregates or (visit_linked_conditions(),))
     anchors = anchors_of(t)
-    base = visit_features_on(t, anchors)
-    spec = TableSpec(table, aggregates)
+    spec = TableSpec(table, tuple(aggregates or (visit_linked_conditions(),)), source)
     block = compute_table_block(t, anchors, spec, DEFAULT_WINDOWS)
-    return attach_to_persons(base, block, block_columns(spec, DEFAULT_WINDOWS))
-
-
-# Extraction kinds whose summary is the total over persons; the others report how many persons
-# have a value before defaults are filled.
-TOTALLED = (Count, DistinctCount, Sum, CategoryCount)
+    return attach_to_persons(visit_features_on(t, anchors), block, block_columns(spec, DEFAULT_WINDOWS))
 
 
 def matrix_feature_summary(spark: SparkSession, root: str, spec=None) -> DataFrame:
@@ -309,17 +286,10 @@ def matrix_feature_summary(spark: SparkSession, root: str, spec=None) -> DataFra
         block = compute_table_block(t, anchors, ts, spec.windows, cat, hot=hot[ts.table])
         entries = []
         for w in spec.windows:
-            for e in ts.extractions:
-                name = output_name(ts.table, e, w.label)
-                if isinstance(e, TOTALLED):
+            for m in ts.measures:
+                name = output_name(ts.table, m, w.label)
+                if m.additive:
                     entries.append((name, "total", "coalesce(sum(%s), 0)" % ident(name)))
-                elif isinstance(e, DurationFromFirst):
-                    # The duration exists exactly when the window holds a row.
-                    cnt = output_name(ts.table, Count(), w.label)
-                    if cnt in block.columns:
-                        entries.append((name, "persons", "count_if(%s > 0)" % ident(cnt)))
-                    else:
-                        entries.append((name, "persons", "count(%s)" % ident(name)))
                 else:
                     entries.append((name, "persons", "count(%s)" % ident(name)))
         parts.append(unpivot(block, entries))

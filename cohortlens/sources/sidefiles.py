@@ -43,12 +43,9 @@ def read_weights(spark: SparkSession, path: str, scores, windows) -> DataFrame:
         parts[2].try_cast("int").alias("age_bin"),
         F.slice(parts, 4, F.size(parts)).alias("ws"),
     )
-    # The file holds a few lines per score, window and age bin, so its shape is checked on the
-    # driver; a file with more lines than the scores can need is rejected before collecting.
-    limit = 10 * max(1, len(learned)) * max(1, len(windows)) * len(AGE_BINS) + 100
-    got = rows.select("score", "time_window", "age_bin", F.size("ws").alias("k")).limit(limit + 1).collect()
-    if len(got) > limit:
-        raise SideFileError("weights file has more than %d lines" % limit)
+    # The shape is checked on the driver, over the lines of the defined scores only.
+    rows = rows.where(F.col("score").isin(list(learned)))
+    got = rows.select("score", "time_window", "age_bin", F.size("ws").alias("k")).collect()
     seen = {}
     for r in got:
         key = (r["score"], r["time_window"], r["age_bin"])

@@ -1,19 +1,14 @@
-"""Declarative feature specs: day windows, extraction kinds and per-table extraction lists.
+"""Declarative feature specs: day windows, event tables and the measures taken over them.
 
 A spec says *what* to compute; `cohortlens.operators.features` turns it into one aggregate per
-table. Output column names follow `<table>_<suffix>_<window>`.
+table. Output column names follow `<table>_<measure>_<window>`.
 """
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
-
-def slug(name: str) -> str:
-    """Column-name form of a category: every non-ASCII-alphanumeric character becomes "_",
-    one per character, then lower case ("HIV/AIDS" -> "hiv_aids")."""
-    return re.sub(r"[^A-Za-z0-9]", "_", name).lower()
+from cohortlens import measures
 
 
 @dataclass(frozen=True)
@@ -33,178 +28,6 @@ class TimeWindow:
 DEFAULT_WINDOWS = (TimeWindow("past", -100000, -360), TimeWindow("present", -360, 180))
 
 
-@dataclass(frozen=True)
-class Extraction:
-    """Base of all extraction kinds; `suffix` names the output column within its table block."""
-
-    @property
-    def suffix(self) -> str:
-        raise NotImplementedError
-
-    @property
-    def columns(self) -> tuple:
-        return ()
-
-    default = 0
-    scaled = True
-    categories = ()
-
-
-@dataclass(frozen=True)
-class Count(Extraction):
-    """Rows in the window, repeated rows and null concepts included."""
-
-    @property
-    def suffix(self):
-        return "count"
-
-
-@dataclass(frozen=True)
-class DistinctCount(Extraction):
-    """Distinct non-null values of `column` in the window."""
-
-    column: str
-
-    @property
-    def suffix(self):
-        return "%s_distinct_count" % self.column
-
-    @property
-    def columns(self):
-        return (self.column,)
-
-
-@dataclass(frozen=True)
-class Sum(Extraction):
-    """Sum of `column` in the window, each value truncated toward zero first."""
-
-    column: str
-
-    @property
-    def suffix(self):
-        return "%s_sum" % self.column
-
-    @property
-    def columns(self):
-        return (self.column,)
-
-
-@dataclass(frozen=True)
-class LastDefined(Extraction):
-    """The non-null `column` value of the latest event in the window (ties: highest order column,
-    then highest value)."""
-
-    column: str
-    default = None
-    scaled = False
-
-    @property
-    def suffix(self):
-        return "%s_last_defined" % self.column
-
-    @property
-    def columns(self):
-        return (self.column,)
-
-
-@dataclass(frozen=True)
-class CategoryExists(Extraction):
-    """1 if any event in the window has `column` listed under `category`."""
-
-    column: str
-    category: str
-    scaled = False
-
-    @property
-    def suffix(self):
-        return "%s_exists_%s" % (self.column, slug(self.category))
-
-    @property
-    def columns(self):
-        return (self.column,)
-
-    @property
-    def categories(self):
-        return (self.category,)
-
-
-@dataclass(frozen=True)
-class CategoryCount(Extraction):
-    """Events in the window whose `column` is listed under `category`."""
-
-    column: str
-    category: str
-
-    @property
-    def suffix(self):
-        return "%s_count_%s" % (self.column, slug(self.category))
-
-    @property
-    def columns(self):
-        return (self.column,)
-
-    @property
-    def categories(self):
-        return (self.category,)
-
-
-@dataclass(frozen=True)
-class CategoryIsLast(Extraction):
-    """1 if the `LastDefined(column)` value of the window is listed under `category`."""
-
-    column: str
-    category: str
-    scaled = False
-
-    @property
-    def suffix(self):
-        return "%s_last_defined_%s" % (self.column, slug(self.category))
-
-    @property
-    def columns(self):
-        return (self.column,)
-
-    @property
-    def categories(self):
-        return (self.category,)
-
-
-@dataclass(frozen=True)
-class DurationFromFirst(Extraction):
-    """Days from the first event in the window to the anchor (negative if it is after), a double."""
-
-    default = 0.0
-
-    @property
-    def suffix(self):
-        return "duration"
-
-
-KINDS = {
-    "Count": Count,
-    "DistinctCount": DistinctCount,
-    "Sum": Sum,
-    "LastDefinedConcept": LastDefined,
-    "ConceptCategoryExists": CategoryExists,
-    "ConceptCategoryCount": CategoryCount,
-    "ConceptCategoryIsLastDefined": CategoryIsLast,
-    "DurationFromFirst": DurationFromFirst,
-}
-
-
-def extraction_from_dict(d: dict) -> Extraction:
-    """Build an extraction from a plain dict such as {"type": "Sum", "column": "quantity"}."""
-    kind = d.get("type")
-    if kind not in KINDS:
-        raise ValueError("unknown extraction kind %r (known: %s)" % (kind, ", ".join(sorted(KINDS))))
-    args = {k: v for k, v in d.items() if k != "type"}
-    if "conceptColumn" in args:
-        args["column"] = args.pop("conceptColumn")
-    if "categoryName" in args:
-        args["category"] = args.pop("categoryName")
-    return KINDS[kind](**args)
-
-
 @dataclass(frozen=True)
 class EventTable:
     """How to read one event table: its person, date, id and order columns.
@@ -247,35 +70,28 @@ EVENT_TABLES = ("visit_occurrence", "condition_occurrence", "observation_period"
 
 @dataclass(frozen=True)
 class TableSpec:
-    """The extractions computed over one table, all in one aggregate."""
+    """The measures taken over one table, all in one aggregate.
+
+    `source` says how to read a table outside the OMOP layout, or one by another key column.
+    """
 
     table: str
-    extractions: tuple
-    with_time_lags: bool = False
+    measures: tuple
+    source: EventTable | None = None
 
     @property
     def descriptor(self) -> EventTable:
-        if self.table not in OMOP_TABLES:
+        if self.source is None and self.table not in OMOP_TABLES:
             raise ValueError("unknown table %r (known: %s)" % (self.table, ", ".join(OMOP_TABLES)))
-        return OMOP_TABLES[self.table]
+        return self.source or OMOP_TABLES[self.table]
 
     @property
     def categories(self) -> tuple:
-        seen = []
-        for e in self.extractions:
-            for c in e.categories:
-                if c not in seen:
-                    seen.append(c)
-        return tuple(seen)
+        return tuple(dict.fromkeys(m.category for m in self.measures if m.category is not None))
 
     @property
     def columns(self) -> tuple:
-        seen = []
-        for e in self.extractions:
-            for c in e.columns:
-                if c not in seen:
-                    seen.append(c)
-        return tuple(seen)
+        return tuple(dict.fromkeys(c for m in self.measures for c in m.columns))
 
 
 @dataclass(frozen=True)
@@ -290,24 +106,15 @@ class FeatureSpec:
 
     @property
     def categories(self) -> tuple:
-        seen = []
-        for t in self.tables:
-            for c in t.categories:
-                if c not in seen:
-                    seen.append(c)
-        return tuple(seen)
+        return tuple(dict.fromkeys(c for t in self.tables for c in t.categories))
 
 
 def spec_from_dicts(tables: list, windows: list | None = None, with_time_lags: bool = False) -> FeatureSpec:
-    """Build a FeatureSpec from plain dicts, in the shape a config file would hold."""
-    tspecs = tuple(
-        TableSpec(t["table"], tuple(extraction_from_dict(e) for e in t["extractions"]))
-        for t in tables
-    )
-    wins = DEFAULT_WINDOWS if windows is None else tuple(
-        TimeWindow(w["label"], int(w["fromDaysShift"]), int(w["toDaysShift"])) for w in windows
-    )
-    return FeatureSpec(tspecs, wins, with_time_lags)
+    """A spec from plain dicts: {"table", "measures": [...]} and {"label", "after", "through"}."""
+    return FeatureSpec(
+        tuple(TableSpec(t["table"], tuple(measures.from_dict(m) for m in t["measures"])) for t in tables),
+        DEFAULT_WINDOWS if windows is None else tuple(TimeWindow(**w) for w in windows),
+        with_time_lags)
 
 
 @dataclass(frozen=True)
@@ -336,8 +143,8 @@ DEFAULT_VOCABULARY = Vocabulary(
         "Fluid + Salt Disorders", "Blood-Loss Anaemia", "Nutritional Anaemia", "Alcohol Misuse",
         "Drug Misuse", "Psychoses", "Depresion",
     ),
-    drug_classes=("Rhythm Drug", "Tumour Drug", "Insulin-like", "Inhaler", "Blood Thinner",
-                  "Antipsychotic Drug"),
+    drug_classes=("Rhythm Drug", "Tumour Drug", "Insulin-like", "Inhaler",
+                  "Antipsychotic Drug", "Blood Thinner"),
     observation_flags=("Irregular Heart Rhythm", "Valve Disorder", "Peripheral Artery Disorder",
                        "Diabetes (plain)", "Kidney Failure", "Liver Disease"),
     measurement_flags=("Diabetes (plain)", "Diabetes (with organ damage)", "HIV/AIDS", "Obesity",
@@ -356,14 +163,16 @@ def default_spec(vocab: Vocabulary = DEFAULT_VOCABULARY, windows: tuple = DEFAUL
     """
 
     def base(concept):
-        return (DurationFromFirst(), Count(), DistinctCount(concept))
+        return (measures.days_since_first(), measures.rows(), measures.distinct(concept))
 
     def flags(column, cats):
-        return tuple(CategoryExists(column, c) for c in cats)
+        return tuple(measures.any_in(column, c) for c in cats)
+
+    def io(column):
+        return tuple(measures.rows_in(column, c) for c in (vocab.outpatient, vocab.inpatient))
 
-    io = lambda column: (CategoryCount(column, vocab.outpatient), CategoryCount(column, vocab.inpatient))
     tables = (
-        TableSpec("visit_occurrence", base("visit_concept_id") + (DistinctCount("care_site_id"),)
+        TableSpec("visit_occurrence", base("visit_concept_id") + (measures.distinct("care_site_id"),)
                   + io("visit_concept_id")),
         TableSpec("condition_occurrence", base("condition_concept_id") + io("condition_type_concept_id")
                   + flags("condition_concept_id", vocab.condition_groups)),
@@ -374,7 +183,7 @@ def default_spec(vocab: Vocabulary = DEFAULT_VOCABULARY, windows: tuple = DEFAUL
                   + flags("measurement_concept_id", vocab.measurement_flags)),
         TableSpec("procedure_occurrence", base("procedure_concept_id") + io("procedure_type_concept_id")
                   + flags("procedure_concept_id", vocab.procedure_flags)),
-        TableSpec("drug_exposure", base("drug_concept_id") + (Sum("quantity"),)
+        TableSpec("drug_exposure", base("drug_concept_id") + (measures.total("quantity"),)
                   + flags("drug_concept_id", vocab.drug_classes)),
     )
     return FeatureSpec(tables, windows, with_time_lags)

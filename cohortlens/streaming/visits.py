@@ -22,12 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cohortlens import measures
 from cohortlens.operators.anchors import last_visit_anchor
 from cohortlens.operators.features import attach_to_persons, block_columns, compute_table_block
-from cohortlens.spec import DEFAULT_WINDOWS, Count, DistinctCount, DurationFromFirst, TableSpec
+from cohortlens.spec import DEFAULT_WINDOWS, TableSpec
 
 PERSON = "person_id"
-VISIT_SPEC = TableSpec("visit_occurrence", (Count(), DistinctCount("visit_concept_id"), DurationFromFirst()))
+VISIT_SPEC = TableSpec("visit_occurrence", (measures.rows(), measures.distinct("visit_concept_id"), measures.days_since_first()))
 
 
 def _fs(spark: SparkSession, path: str):

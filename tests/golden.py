@@ -69,27 +69,17 @@ def golden_tables(spark, with_death: bool = True) -> dict:
 
 
 def golden_spec(with_time_lags: bool = True):
-    from cohortlens.spec import (
-        CategoryCount,
-        CategoryExists,
-        CategoryIsLast,
-        Count,
-        DistinctCount,
-        DurationFromFirst,
-        FeatureSpec,
-        LastDefined,
-        Sum,
-        TableSpec,
-    )
+    from cohortlens import measures
+    from cohortlens.spec import FeatureSpec, TableSpec
 
     c = "condition_concept_id"
     return FeatureSpec(
         tables=(
-            TableSpec("visit_occurrence", (Count(), DurationFromFirst())),
-            TableSpec("condition_occurrence", (Count(), DistinctCount(c), DurationFromFirst(), LastDefined(c),
-                                               CategoryIsLast(c, "B"), CategoryCount(c, "A"),
-                                               CategoryCount(c, "B"), CategoryExists(c, "A"))),
-            TableSpec("drug_exposure", (Sum("quantity"),)),
+            TableSpec("visit_occurrence", (measures.rows(), measures.days_since_first())),
+            TableSpec("condition_occurrence", (measures.rows(), measures.distinct(c), measures.days_since_first(), measures.last(c),
+                                               measures.last_in(c, "B"), measures.rows_in(c, "A"),
+                                               measures.rows_in(c, "B"), measures.any_in(c, "A"))),
+            TableSpec("drug_exposure", (measures.total("quantity"),)),
         ),
         with_time_lags=with_time_lags,
     )

@@ -6,17 +6,15 @@ import pytest
 
 from golden import golden_tables
 
+from cohortlens import measures
 from cohortlens.operators.anchors import last_visit_anchor
 from cohortlens.operators.categories import build_catalog
 from cohortlens.operators.features import compute_table_block
 from cohortlens.sources.tables import MissingColumnError, MissingTableError, load_dataset
 from cohortlens.spec import (
     DEFAULT_WINDOWS,
-    CategoryCount,
-    DistinctCount,
     TableSpec,
     TimeWindow,
-    extraction_from_dict,
     spec_from_dicts,
 )
 
@@ -38,31 +36,30 @@ def test_missing_column_unknown_table_and_unknown_category(spark):
     anchors = last_visit_anchor(t["visit_occurrence"])
     cat = build_catalog(spark, t["concept_set"])
     with pytest.raises(MissingColumnError):
-        compute_table_block(t, anchors, TableSpec("condition_occurrence", (DistinctCount("no_such"),)),
+        compute_table_block(t, anchors, TableSpec("condition_occurrence", (measures.distinct("no_such"),)),
                             DEFAULT_WINDOWS)
     with pytest.raises(ValueError, match="unknown or missing table"):
-        compute_table_block(t, anchors, TableSpec("measurement", (DistinctCount("x"),)), DEFAULT_WINDOWS)
+        compute_table_block(t, anchors, TableSpec("measurement", (measures.distinct("x"),)), DEFAULT_WINDOWS)
     with pytest.raises(ValueError, match="unknown category"):
         compute_table_block(t, anchors, TableSpec("condition_occurrence",
-                                                  (CategoryCount("condition_concept_id", "Nope"),)),
+                                                  (measures.rows_in("condition_concept_id", "Nope"),)),
                             DEFAULT_WINDOWS, cat)
     with pytest.raises(ValueError, match="no concept sets"):
         compute_table_block(t, anchors, TableSpec("condition_occurrence",
-                                                  (CategoryCount("condition_concept_id", "A"),)),
+                                                  (measures.rows_in("condition_concept_id", "A"),)),
                             DEFAULT_WINDOWS)
 
 
 def test_spec_from_plain_dicts():
     spec = spec_from_dicts(
-        [{"table": "drug_exposure", "extractions": [{"type": "Sum", "column": "quantity"},
-                                                    {"type": "ConceptCategoryExists",
-                                                     "conceptColumn": "drug_concept_id", "categoryName": "D"}]}],
-        [{"label": "recent", "fromDaysShift": -30, "toDaysShift": 0}],
+        [{"table": "drug_exposure", "measures": [{"measure": "total", "column": "quantity"},
+                                                 {"measure": "any_in", "column": "drug_concept_id", "category": "D"}]}],
+        [{"label": "recent", "after": -30, "through": 0}],
     )
-    assert [e.suffix for e in spec.tables[0].extractions] == ["quantity_sum", "drug_concept_id_exists_d"]
+    assert [m.name for m in spec.tables[0].measures] == ["quantity_sum", "drug_concept_id_exists_d"]
     assert spec.windows == (TimeWindow("recent", -30, 0),)
-    with pytest.raises(ValueError, match="unknown extraction kind"):
-        extraction_from_dict({"type": "Median", "column": "x"})
+    with pytest.raises(ValueError, match="unknown measure"):
+        measures.from_dict({"measure": "median", "column": "x"})
     with pytest.raises(ValueError, match="unknown table"):
         TableSpec("no_table", ()).descriptor
     with pytest.raises(ValueError, match="empty"):

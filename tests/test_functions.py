@@ -16,7 +16,7 @@ from cohortlens.functions.normalize import (
 )
 from cohortlens.functions.persons import age_bin, birth_date, gender_flag
 from cohortlens.functions.sqltext import literal
-from cohortlens.spec import slug
+from cohortlens.functions.sqltext import slug
 
 
 def one_column(spark, values, expr, typ="string"):

@@ -68,7 +68,7 @@ def test_scores(ctx):
     m = res.matrix
     fixed = score_jobs.fixed_comorbidity_scores(spark, root)
     learned = score_jobs.learned_scores(spark, root)
-    from cohortlens.spec import slug
+    from cohortlens.functions.sqltext import slug
 
     for long, value_type in ((fixed, "bigint"), (learned, "double")):
         pairs = [(r["score"], r["time_window"]) for r in long.select("score", "time_window").distinct().collect()]

@@ -7,12 +7,13 @@ import re
 
 import pytest
 
+from cohortlens import measures
 from cohortlens.operators.anchors import last_visit_anchor
 from cohortlens.operators.categories import build_catalog
 from cohortlens.operators.features import compute_table_block
 from cohortlens.plans.feature_matrix import feature_matrix_from_folder
 from cohortlens.sources.tables import load_dataset
-from cohortlens.spec import DEFAULT_VOCABULARY, DEFAULT_WINDOWS, CategoryExists, Count, TableSpec, default_spec
+from cohortlens.spec import DEFAULT_VOCABULARY, DEFAULT_WINDOWS, TableSpec, default_spec
 
 
 def plan_text(df) -> str:
@@ -53,9 +54,9 @@ def test_scan_count_does_not_grow_with_features(spark, root):
     t["concept_set"] = spark.read.parquet(root + "/concept_set.parquet")
     cat = build_catalog(spark, t["concept_set"])
     anchors = last_visit_anchor(t["visit_occurrence"])
-    few = compute_table_block(t, anchors, TableSpec("condition_occurrence", (Count(),)), DEFAULT_WINDOWS, cat,
+    few = compute_table_block(t, anchors, TableSpec("condition_occurrence", (measures.rows(),)), DEFAULT_WINDOWS, cat,
                               hot=())
-    many = compute_table_block(t, anchors, TableSpec("condition_occurrence", (Count(),) + tuple(
-        CategoryExists("condition_concept_id", c) for c in DEFAULT_VOCABULARY.condition_groups)),
+    many = compute_table_block(t, anchors, TableSpec("condition_occurrence", (measures.rows(),) + tuple(
+        measures.any_in("condition_concept_id", c) for c in DEFAULT_VOCABULARY.condition_groups)),
         DEFAULT_WINDOWS, cat, hot=())
     assert scans_of(plan_text(few), "condition_occurrence") == scans_of(plan_text(many), "condition_occurrence") == 1

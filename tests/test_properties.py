@@ -11,22 +11,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlens import measures
 from cohortlens.operators.anchors import SkewPolicy, last_visit_anchor
 from cohortlens.operators.categories import build_catalog
 from cohortlens.operators.features import compute_table_block
 from cohortlens.sources.tables import load_dataset
-from cohortlens.spec import (
-    CategoryCount,
-    CategoryExists,
-    CategoryIsLast,
-    Count,
-    DistinctCount,
-    DurationFromFirst,
-    LastDefined,
-    Sum,
-    TableSpec,
-    TimeWindow,
-)
+from cohortlens.spec import TableSpec, TimeWindow
 
 C = "condition_concept_id"
 WINDOWS = (TimeWindow("a", -100000, -360), TimeWindow("b", -360, 180), TimeWindow("ab", -100000, 180))
@@ -42,9 +32,9 @@ def ctx(spark, data_dir):
 
 def spec_for(cat):
     names = sorted(cat.names)[:6]
-    return TableSpec("condition_occurrence", (Count(), DistinctCount(C), DurationFromFirst(), LastDefined(C))
-                     + tuple(CategoryExists(C, n) for n in names) + tuple(CategoryCount(C, n) for n in names)
-                     + tuple(CategoryIsLast(C, n) for n in names)), names
+    return TableSpec("condition_occurrence", (measures.rows(), measures.distinct(C), measures.days_since_first(), measures.last(C))
+                     + tuple(measures.any_in(C, n) for n in names) + tuple(measures.rows_in(C, n) for n in names)
+                     + tuple(measures.last_in(C, n) for n in names)), names
 
 
 def block(t, cat, spec, policy=SkewPolicy(), hot=None):
@@ -93,7 +83,7 @@ def test_salted_join_for_hot_persons_is_exact(ctx):
     # A threshold this low makes many persons hot, so their rows are spread over several keys.
     salted = block(t, cat, spec, SkewPolicy(share=0.002))
     assert rows(plain) == rows(salted)
-    drug = TableSpec("drug_exposure", (Count(), Sum("quantity"), DistinctCount("drug_concept_id")))
+    drug = TableSpec("drug_exposure", (measures.rows(), measures.total("quantity"), measures.distinct("drug_concept_id")))
     assert rows(block(t, None, drug, SkewPolicy(enabled=False))) == \
         rows(block(t, None, drug, SkewPolicy(share=0.001)))
 

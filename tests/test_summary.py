@@ -23,7 +23,8 @@ def test_summary_matches_the_features(spark, data_dir):
     assert got[("condition_occurrence_duration_present", "persons")] == \
         feats.where(F.col("condition_occurrence_count_present") > 0).count()
     flag = "condition_occurrence_condition_concept_id_exists_diabetes__plain__past"
-    assert got[(flag, "persons")] == feats.where(F.col("condition_occurrence_count_past") > 0).count()
+    assert got[(flag, "persons")] == \
+        feats.where(F.col("condition_occurrence_condition_concept_id_distinct_count_past") > 0).count()
     spec = default_spec()
     t = load_dataset(spark, root, [ts.table for ts in spec.tables])
     lags = time_lag_features_many({ts.table: event_stream(t[ts.table], ts.table) for ts in spec.tables})
