@@ -5,9 +5,10 @@
       Compute the feature matrix of a folder of tables into <out>/features.<format>, with the
       learned weights in <out>/score-weights (or score with the given weights file instead).
 
-  standardize <out> <matrix> [<matrix> ...] (--columns a,b,... | --stats <file>) [--format csv]
-      Fit pooled stats of the columns over all matrices (or read them from a stats file), save
-      them as <out>/features-std.stats and write a z-scored copy of each matrix.
+  standardize <out> <matrix> [<matrix> ...] [--columns a,b,... | --stats <file>] [--format csv]
+      Fit pooled stats over all matrices (or read them from a stats file), save them as
+      <out>/features-std.stats and write a z-scored copy of each matrix. Without named columns, those
+      that the feature job saved with the first matrix are scaled.
 
 The session is whatever `SparkSession.builder.getOrCreate()` returns (the cluster's own under
 spark-submit), with the library's recommended settings filled in where unset.
@@ -44,7 +45,7 @@ def parser() -> argparse.ArgumentParser:
     s = sub.add_parser("standardize", help="z-score feature matrices with pooled statistics")
     s.add_argument("out")
     s.add_argument("matrices", nargs="+")
-    g = s.add_mutually_exclusive_group(required=True)
+    g = s.add_mutually_exclusive_group()
     g.add_argument("--columns", help="comma-separated columns to fit and scale")
     g.add_argument("--stats", help="saved stats file; it alone decides which columns are scaled")
     s.add_argument("--format", choices=("parquet", "csv"), default="parquet")
@@ -68,13 +69,14 @@ def run_features(spark: SparkSession, args) -> None:
 
 def run_standardize(spark: SparkSession, args) -> None:
     from cohortlens.operators.scaling import standardize, stats_dict
-    from cohortlens.plans.jobs import read_matrix, run_standardize_job, write_matrix
+    from cohortlens.plans.jobs import read_matrix, run_standardize_job, saved_scaled_columns, write_matrix
     from cohortlens.sources.sidefiles import read_stats, write_stats
 
     frames = [read_matrix(spark, m, args.format) for m in args.matrices]
-    if args.columns:
-        run_standardize_job(spark, frames, [c.strip() for c in args.columns.split(",") if c.strip()],
-                            args.out, args.format)
+    if not args.stats:
+        columns = [c.strip() for c in (args.columns or "").split(",") if c.strip()]
+        columns = columns or saved_scaled_columns(spark, args.matrices[0])
+        run_standardize_job(spark, frames, columns, args.out, args.format)
         return
     saved = read_stats(spark, args.stats)
     write_stats(saved, args.out + "/features-std.stats")

@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.operators.anchors import window_bounds as bounds_of
+from cohortlens.functions.persons import age_bin, age_in_years
+from cohortlens.operators.anchors import last_visit_anchor as anchors_from, window_bounds as bounds_of
 from cohortlens.operators.cohort import birth_dates, death_counts, demographics as demo_of
 from cohortlens.operators.cohort import mortality_cohort as cohort_of
 from cohortlens.plans.common import anchors_of, open_tables
@@ -54,3 +55,18 @@ def label_counts_by_age_bin(spark: SparkSession, root: str) -> DataFrame:
     """Persons per age bin and death label (the null bin is its own group)."""
     c = mortality_cohort(spark, root)
     return c.groupBy("age_bin", "died_after_last_visit").agg(F.count(F.lit(1)).alias("persons"))
+
+
+def age_at_bin_edges(spark: SparkSession, root: str) -> DataFrame:
+    """Persons of the main and the transfer cohort who are exactly 60 or 80 years of 365 days old at
+    their anchor: both belong to the middle age bin."""
+    t = open_tables(spark, root, "person", "visit_occurrence", "transfer_person", "transfer_visit")
+    found = None
+    for cohort, visits in (("person", "visit_occurrence"), ("transfer_person", "transfer_visit")):
+        age = F.datediff("anchor_date", "birth_date")
+        years = age_in_years("birth_date", "anchor_date")
+        part = birth_dates(t[cohort]).join(anchors_from(t[visits]), PERSON).where(age.isin(60 * 365, 80 * 365)).select(
+            F.lit(cohort).alias("cohort"), PERSON, age.alias("age_days"), years.alias("age_at_last_visit"),
+            age_bin(years).alias("age_bin"))
+        found = part if found is None else found.unionByName(part)
+    return found

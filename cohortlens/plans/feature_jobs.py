@@ -6,6 +6,8 @@ runs the one-aggregate-per-table plan and renames or reshapes the result.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from cohortlens.operators.features import (
     attach_to_persons,
     block_columns,
     compute_table_block,
+    features_by_key,
     output_name,
 )
 from cohortlens.plans.common import (
@@ -28,7 +31,7 @@ from cohortlens.plans.common import (
     renamed,
     windowed_on_persons,
 )
-from cohortlens.spec import DEFAULT_WINDOWS, EventTable, TableSpec, default_spec
+from cohortlens.spec import DEFAULT_WINDOWS, EVENT_TABLES, OMOP_TABLES, EventTable, TableSpec, TimeWindow, default_spec
 
 PERSON = "person_id"
 VISIT_FEATURES = ("visit_count_past", "visit_count_present", "visit_concept_distinct_count_past",
@@ -130,6 +133,14 @@ def last_condition(spark: SparkSession, root: str) -> DataFrame:
     return tagged.select(PERSON, "time_window", "last_defined", cats.alias("last_categories"))
 
 
+def last_condition_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Per person row: for each category and window, whether the latest condition belongs to it."""
+    t = open_tables(spark, root, "person", "visit_occurrence", "condition_occurrence", "concept_set")
+    cat = catalog_of(spark, t)
+    return windowed_on_persons(t, "condition_occurrence",
+                               [measures.last_in("condition_concept_id", name) for name in cat.names], catalog=cat)
+
+
 def category_row_counts(tables: dict, table: str, column: str, windows=DEFAULT_WINDOWS) -> DataFrame:
     """(person_id, time_window, category, row_count) for person rows with events in the category.
 
@@ -240,6 +251,48 @@ def table_features(spark: SparkSession, root: str, spec=None) -> DataFrame:
     ])
 
 
+# Recent, older and all history before the last visit; the intervals may overlap.
+HISTORY_INTERVALS = (TimeWindow("last_6_months", -180, 0), TimeWindow("years_5_to_3", -1800, -1080),
+                     TimeWindow("until_last_visit", -100000, 0))
+
+
+def custom_interval_features(spark: SparkSession, root: str, windows=HISTORY_INTERVALS) -> DataFrame:
+    """Per person and interval of the caller's own: history length, count and distinct main concepts
+    of all seven event tables."""
+    t = open_tables(spark, root, "person", *EVENT_TABLES)
+    anchors = anchors_of(t)
+    hot = hot_persons_by_source({n: t[n].select(PERSON) for n in EVENT_TABLES})
+    specs = [TableSpec(n, (measures.days_since_first(), measures.rows(),
+                           measures.distinct(OMOP_TABLES[n].concept_column))) for n in EVENT_TABLES]
+    m = person_rows(t)
+    for ts in specs:
+        m = attach_to_persons(m, compute_table_block(t, anchors, ts, windows, hot=hot[ts.table]),
+                              block_columns(ts, windows))
+    entries = F.array(*[F.struct(F.lit(w.label).alias("time_window"), *[
+        F.col(output_name(ts.table, x, w.label)).alias(output_name(ts.table, x, "")) for ts in specs for x in ts.measures
+    ]) for w in windows])
+    return m.select(PERSON, F.explode(entries).alias("e")).select(PERSON, "e.*")
+
+
+VISIT_EVENT_TABLES = ("condition_occurrence", "drug_exposure", "measurement", "observation", "procedure_occurrence")
+
+
+def visit_level_features(spark: SparkSession, root: str) -> DataFrame:
+    """One row per visit: how many conditions, drugs, measurements, observations and procedures were
+    recorded during it, how many distinct concepts they have, and the quantity of drugs."""
+    visit = "visit_occurrence_id"
+    t = open_tables(spark, root, "visit_occurrence", *VISIT_EVENT_TABLES)
+    out, order = t["visit_occurrence"].select(visit, PERSON), [visit, PERSON]
+    for name in VISIT_EVENT_TABLES:
+        source = replace(OMOP_TABLES[name], person_column=visit)
+        wanted = (measures.rows(), measures.distinct(source.concept_column))
+        order += [output_name(name, m, "") for m in wanted]
+        wanted += (measures.total("quantity"),) if name == "drug_exposure" else ()
+        block = features_by_key(t[name], TableSpec(name, wanted, source), visit)
+        out = out.join(block, visit, "left").fillna(0, [output_name(name, m, "") for m in wanted])
+    return out.select(*order, "drug_exposure_quantity_sum")
+
+
 def visit_linked_conditions() -> measures.Measure:
     """An example of a caller's own aggregate: condition rows in the window recorded during a visit."""
     return measures.own("in_visit_count", lambda inside: F.count_if(inside & F.col("visit_occurrence_id").isNotNull()),

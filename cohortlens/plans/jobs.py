@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlens.operators.anchors import SkewPolicy
 from cohortlens.operators.scaling import pooled_stats, standardize, stats_dict
 from cohortlens.plans.feature_matrix import FeatureResult, feature_matrix_from_folder
 from cohortlens.session import run_folder
@@ -30,26 +31,37 @@ def write_matrix(df: DataFrame, path: str, output_format: str = "parquet") -> No
         w.parquet(path)
 
 
-def read_matrix(spark: SparkSession, path: str, output_format: str = "csv") -> DataFrame:
-    """A written matrix; CSV cells are typed by inference."""
+def read_matrix(spark: SparkSession, path: str, output_format: str = "csv", schema=None) -> DataFrame:
+    """A written matrix; CSV cells are typed by the schema, or by inference without one."""
     if output_format == "parquet":
         return spark.read.parquet(path)
-    return spark.read.option("header", True).option("escape", '"').option("inferSchema", True).csv(path)
+    reader = spark.read.option("header", True).option("escape", '"')
+    return (reader.schema(schema) if schema else reader.option("inferSchema", True)).csv(path)
+
+
+def scaled_columns_path(matrix: str) -> str:
+    return matrix.rstrip("/") + ".scaled-columns"
+
+
+def saved_scaled_columns(spark: SparkSession, matrix: str) -> list:
+    """The columns that standardization scales in a matrix written by the feature job."""
+    return [r["value"] for r in spark.read.text(scaled_columns_path(matrix)).collect()]
 
 
 def run_feature_job(spark: SparkSession, root: str, out: str, spec: FeatureSpec | None = None,
                     fmt: str = "parquet", output_format: str = "parquet",
                     weights: DataFrame | None = None) -> FeatureResult:
     """Compute the matrix of `root`, write it to `<out>/features.<format>` and the learned weights
-    used (fitted, or the given `weights`) to `<out>/score-weights`. The result's matrix is the
-    written one, read back."""
+    used (fitted, or the given `weights`) to `<out>/score-weights`. The names of the columns that
+    standardization scales are saved beside the matrix. The result's matrix is the written one, read back."""
     res = feature_matrix_from_folder(spark, root, spec, fmt, weights=weights, materialize=True)
     path = "%s/features.%s" % (out, output_format)
     write_matrix(res.matrix, path, output_format)
     if res.weights is not None:
         write_weights(res.weights, out + "/score-weights")
-    if output_format == "parquet":
-        res.matrix = read_matrix(spark, path, output_format)
+    spark.createDataFrame([(c,) for c in res.scaled_columns], "value string").coalesce(1).write.text(
+        scaled_columns_path(path))
+    res.matrix = read_matrix(spark, path, output_format, res.matrix.schema)
     res.path = path
     return res
 
@@ -87,6 +99,24 @@ def standardize_feature_matrix(spark: SparkSession, root: str) -> DataFrame:
     write and return the standardized copy."""
     out = run_folder(spark, "standardize_feature_matrix")
     res = run_feature_job(spark, root, out)
-    m = res.matrix
-    paths = run_standardize_job(spark, [m], [c for c in res.scaled_columns if c in m.columns], out)
+    paths = run_standardize_job(spark, [res.matrix], saved_scaled_columns(spark, res.path), out)
     return read_matrix(spark, paths[0], "parquet")
+
+
+def default_layouts(spark: SparkSession, root: str) -> list:
+    """[(with_time_lags, result)] of the default job, planned but not run."""
+    return [(lags, feature_matrix_from_folder(spark, root, default_spec(with_time_lags=lags),
+                                              policy=SkewPolicy(enabled=False))) for lags in (False, True)]
+
+
+def feature_matrix_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Order, name and type of every column of the default matrix, without and with time lags."""
+    rows = [(lags, i, name, kind) for lags, res in default_layouts(spark, root)
+            for i, (name, kind) in enumerate(res.matrix.dtypes, 1)]
+    return spark.createDataFrame(rows, "with_time_lags boolean, position int, column_name string, column_type string")
+
+
+def standardized_columns(spark: SparkSession, root: str) -> DataFrame:
+    """The columns that standardization scales in the default matrix when none are named."""
+    rows = [(lags, name) for lags, res in default_layouts(spark, root) for name in res.scaled_columns]
+    return spark.createDataFrame(rows, "with_time_lags boolean, column_name string")

@@ -28,13 +28,20 @@ def visit_matrix(spark: SparkSession, root: str) -> DataFrame:
     return age.join(visit_features_on(t, anchors), PERSON).select(PERSON, *SCALED)
 
 
+def stored_visit_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """The visit matrix, computed once and read back, as fitting and scaling both need it."""
+    path = run_folder(spark, "visit_matrix")
+    visit_matrix(spark, root).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _as_double(df: DataFrame, columns) -> DataFrame:
     return df.select(*[F.col(c).cast("double").alias(c) if c in columns else F.col(c) for c in df.columns])
 
 
 def pooled_column_stats(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Mean, population std and count of each scaled column; also writes the stats file."""
-    stats = pooled_stats([visit_matrix(spark, root)], SCALED)
+    stats = pooled_stats([stored_visit_matrix(spark, root)], SCALED)
     out = out or run_folder(spark, "pooled_column_stats") + "/visit-features-std.stats"
     write_stats(stats, out)
     return stats
@@ -47,7 +54,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 def standardize_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Z-score the scaled columns with pooled stats, rounded to 4 places, and write the
     standardized copy with its header next to the input matrix."""
-    m = visit_matrix(spark, root)
+    m = stored_visit_matrix(spark, root)
     stats = stats_dict(pooled_stats([m], SCALED))
     z = _as_double(standardize(m, stats), SCALED)
     out = out or run_folder(spark, "standardize_features")
@@ -58,7 +65,7 @@ def standardize_features(spark: SparkSession, root: str, out: str | None = None)
 
 def shift_scale(spark: SparkSession, root: str) -> DataFrame:
     """(x - mean) / std per scaled column without rounding (0 when std is 0)."""
-    m = visit_matrix(spark, root)
+    m = stored_visit_matrix(spark, root)
     stats = stats_dict(pooled_stats([m], SCALED))
     return _as_double(shift_scale_op(m, stats), SCALED)
 
@@ -87,7 +94,7 @@ def fit_files(spark: SparkSession, paths, columns) -> DataFrame:
 def import_scaling_stats(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Standardize with a saved stats file instead of fitting; only its columns are scaled.
     Without `path`, the stats are fitted and saved first."""
-    m = visit_matrix(spark, root)
+    m = stored_visit_matrix(spark, root)
     if path is None:
         path = run_folder(spark, "import_scaling_stats") + "/visit-features-std.stats"
         write_stats(pooled_stats([m], SCALED), path)

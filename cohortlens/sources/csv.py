@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.normalize import parse_date_text, parse_integer_text
-from cohortlens.plans.feature_matrix import FeatureResult, build_features, score_tables, tables_needed
-from cohortlens.spec import FeatureSpec, default_spec
+from cohortlens.plans.feature_matrix import FeatureResult
+from cohortlens.spec import FeatureSpec
 
 # Measure columns read as doubles, per table.
 DOUBLE_COLUMNS = {
@@ -61,17 +61,6 @@ def read_csv_table(spark: SparkSession, path: str, table: str, sep: str = ",", m
 def features_from_csv_folder(spark: SparkSession, root: str, out: str, spec: FeatureSpec | None = None) -> FeatureResult:
     """Read `<root>/<table>.csv` tables, compute the feature matrix and write it as headered CSV
     to `<out>/features.csv` (with learned weights in `<out>/score-weights`)."""
-    from cohortlens.plans.jobs import write_matrix
-    from cohortlens.sources.sidefiles import write_weights
-    from cohortlens.sources.tables import load_dataset, read_table
+    from cohortlens.plans.jobs import run_feature_job
 
-    spec = spec or default_spec()
-    tables = load_dataset(spark, root, tables_needed(spec), fmt="csv", optional=score_tables(spec))
-    concept_set = read_table(spark, root, "concept_set", "csv", optional=True)
-    score_term = read_table(spark, root, "score_term", "csv", optional=True)
-    res = build_features(spark, tables, concept_set, score_term, spec)
-    write_matrix(res.matrix, out + "/features.csv", "csv")
-    res.path = out + "/features.csv"
-    if res.weights is not None:
-        write_weights(res.weights, out + "/score-weights")
-    return res
+    return run_feature_job(spark, root, out, spec, fmt="csv", output_format="csv")

@@ -104,9 +104,10 @@ def read_concept_set_lists(spark: SparkSession, path: str) -> DataFrame:
     first = lines.limit(1).collect()
     header = first[0]["value"] if first else None
     body = lines.where(F.col("value") != F.lit(header)) if header is not None else lines
-    parts = F.split(F.col("value"), ";")
-    return body.where(F.size(parts) >= 2).select(
-        F.trim(parts[0]).alias("category"), F.explode(F.split(parts[1], ",")).alias("id")
+    # The ids follow the last semicolon, as a name may hold some too.
+    name, ids = (F.regexp_extract("value", "^(.*);([^;]*)$", part) for part in (1, 2))
+    return body.where(F.col("value").contains(";")).select(
+        F.trim(name).alias("category"), F.explode(F.split(ids, ",")).alias("id")
     ).select("category", F.trim("id").try_cast("bigint").alias("concept_id")).where(
         F.col("concept_id").isNotNull()
     ).distinct()

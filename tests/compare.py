@@ -10,7 +10,8 @@ import os
 import duckdb
 
 TABLES = ("person", "visit_occurrence", "condition_occurrence", "drug_exposure", "measurement",
-          "observation", "procedure_occurrence", "observation_period", "death", "concept_set", "score_term")
+          "observation", "procedure_occurrence", "observation_period", "death", "concept_set", "score_term",
+          "transfer_person", "transfer_visit")
 
 
 def duck(root: str):

@@ -33,3 +33,9 @@ def test_features_then_standardize(spark, data_dir, scratch):
     z2 = spark.read.parquet(reused + "/features-0-std.parquet")
     assert sorted(z2.select("person_id", "age_at_last_visit").collect()) == \
         sorted(z.select("person_id", "age_at_last_visit").collect())
+    whole = scratch + "/std3"
+    assert main(["standardize", whole, out + "/features.parquet"]) == 0
+    z3 = spark.read.parquet(whole + "/features-0-std.parquet")
+    scaled = [c for c, kind in z3.dtypes if spark.read.text(whole + "/features-std.stats").where(
+        "split(value, ',')[0] = '%s'" % c).count()]
+    assert len(scaled) == 70 and "gender" not in scaled and "visit_occurrence_count_past" in scaled

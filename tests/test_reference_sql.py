@@ -16,7 +16,7 @@ from compare import compare, duck
 
 from cohortlens.plans.reference_sql import reference_sql
 
-JOB_MODULES = ("cohort_jobs", "event_jobs", "feature_jobs", "lag_jobs", "scaling_jobs", "score_jobs", "jobs")
+JOB_MODULES = ("cohort_jobs", "event_jobs", "feature_jobs", "lag_jobs", "scaling_jobs", "score_jobs", "jobs", "risk_jobs")
 SQL = reference_sql()
 
 
