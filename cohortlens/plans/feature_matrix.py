@@ -100,12 +100,14 @@ def build_features(spark: SparkSession, tables: dict, concept_set: DataFrame | N
 
     if catalog is None and concept_set is not None:
         catalog = build_catalog(spark, concept_set)
+    if spec.skip_unknown:
+        spec = spec.with_known(catalog.names if catalog is not None else ())
     scores = load_scores(score_term) if score_term is not None else []
     unknown = warn_unknown(scores, catalog) if (scores and catalog is not None) else []
     use_presence = bool(scores) and catalog is not None
 
     # Event tables that make score groups present but carry no spec of their own still need
-    # their presence masks; they get a spec with no extractions.
+    # their presence masks; they get a spec with no measures.
     table_specs = list(spec.tables)
     if use_presence:
         for t in PRESENCE_COLUMNS:

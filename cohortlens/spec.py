@@ -6,7 +6,8 @@ table. Output column names follow `<table>_<measure>_<window>`.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import warnings
+from dataclasses import dataclass, replace
 
 from cohortlens import measures
 
@@ -96,18 +97,32 @@ class TableSpec:
 
 @dataclass(frozen=True)
 class FeatureSpec:
-    """A whole feature job: table specs, windows and whether time lags are appended."""
+    """A whole feature job: table specs, windows and whether time lags are appended.
+
+    A category that no concept set defines stops the job, or with `skip_unknown` only leaves out
+    the measures that name it, with a warning.
+    """
 
     tables: tuple
     windows: tuple = DEFAULT_WINDOWS
     with_time_lags: bool = False
     label_early: tuple = (0, 180)
     label_late: tuple = (180, 1000)
+    skip_unknown: bool = False
 
     @property
     def categories(self) -> tuple:
         return tuple(dict.fromkeys(c for t in self.tables for c in t.categories))
 
+    def with_known(self, names) -> FeatureSpec:
+        """The spec without measures of categories other than `names`."""
+        for c in self.categories:
+            if c not in names:
+                warnings.warn("no concept set defines category %r; its columns are left out" % c)
+        return replace(self, tables=tuple(
+            replace(t, measures=tuple(m for m in t.measures if m.category is None or m.category in names))
+            for t in self.tables))
+
 
 def spec_from_dicts(tables: list, windows: list | None = None, with_time_lags: bool = False) -> FeatureSpec:
     """A spec from plain dicts: {"table", "measures": [...]} and {"label", "after", "through"}."""
@@ -186,4 +201,4 @@ def default_spec(vocab: Vocabulary = DEFAULT_VOCABULARY, windows: tuple = DEFAUL
         TableSpec("drug_exposure", base("drug_concept_id") + (measures.total("quantity"),)
                   + flags("drug_concept_id", vocab.drug_classes)),
     )
-    return FeatureSpec(tables, windows, with_time_lags)
+    return FeatureSpec(tables, windows, with_time_lags, skip_unknown=True)

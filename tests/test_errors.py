@@ -66,6 +66,23 @@ def test_spec_from_plain_dicts():
         TimeWindow("bad", 5, 5)
 
 
+def test_another_vocabulary_leaves_out_unknown_categories(spark):
+    from dataclasses import replace
+
+    from golden import golden_spec
+
+    from cohortlens.plans.feature_matrix import build_features
+
+    t = golden_tables(spark)
+    sets = t["concept_set"].where("category <> 'B'")
+    with pytest.raises(ValueError, match="unknown category"):
+        build_features(spark, t, sets, spec=golden_spec())
+    with pytest.warns(UserWarning, match="category 'B'"):
+        res = build_features(spark, t, sets, spec=replace(golden_spec(), skip_unknown=True))
+    assert "condition_occurrence_condition_concept_id_exists_a_past" in res.columns
+    assert not any("_b_" in c for c in res.columns) and res.matrix.count() == 5
+
+
 def test_validation_job_checks_the_folder(spark, data_dir, scratch):
     import os
 
