@@ -181,3 +181,18 @@ def test_word_probabilities_beat_counts_on_held_out_texts(spark):
         docs.select("lang", "text", F.lit(True).alias("training"))))
     sums = predicted.groupBy("lang").agg(F.sum(F.pow(F.lit(10.0), "score")).alias("p")).collect()
     assert tokens == 160 * 61 and len(sums) == 2 and all(0.8 < r.p <= 1.0 for r in sums)
+
+
+def test_word_order_changes_the_score(spark):
+    words = PROSE.split()
+    docs = frame(spark, [(i, PROSE * 2) for i in range(20)] + [(50, PROSE), (51, " ".join(sorted(words)))])
+    rows = {r.doc_id: r for r in pitman_yor.score(docs, F.col("doc_id") < 50).where("doc_id >= 50").collect()}
+    assert rows[50].base_score == pytest.approx(rows[51].base_score)
+    assert rows[50].score > rows[51].score + len(words) / 2
+
+
+def test_followers_of_a_context_share_its_probability():
+    before, n = np.repeat([3, 8], 5), np.array([0, 1, 2, 9, 400, 0, 0, 1, 1, 0], float)
+    shared = np.tile([0.1, 0.2, 0.3, 0.15, 0.25], 2)
+    chance = pitman_yor.seat_followers(before, n, shared, 0.6, pitman_yor.table_weights(0.6))
+    assert np.bincount(before, chance)[[3, 8]] == pytest.approx([1, 1]) and (chance > 0).all()
