@@ -7,9 +7,10 @@ histograms of whole languages by Jensen-Shannon distance, and the nearest langua
 wrong or missing language tag does no harm. Short texts scatter widely even when they are good, so
 the distance allowed shrinks with the number of words, and below `MIN_WORDS_*` a rule stays silent.
 
-The language references come from all documents of the corpus. Languages with under
-`LANGUAGE_SHARE` of its words, or a null tag, give no reference. Without any reference only the
-fixed rules decide. A null text has no words and fails them. Repeated rows are judged each.
+The language references come from all documents of the corpus. A language needs `LANGUAGE_WORDS`
+words for one, or `LANGUAGE_SHARE` of a small corpus; a null tag gives none. Documents tagged with a
+language without reference have nothing to be compared with, so only the fixed rules decide on them.
+A null text has no words and fails those. Repeated rows are judged each.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from cohortlens.session import work_root
 
 COMMON_SHARE = 0.001
 LANGUAGE_SHARE = 0.01
+LANGUAGE_WORDS = 10_000  # enough for a word of COMMON_SHARE to occur about ten times
 MIN_WORDS_LETTERS = 20
 MIN_WORDS_COMMON = 50
 # Distance allowed for n words: first + second / sqrt(n).
@@ -95,22 +97,41 @@ def fixed_measures(text: str | None) -> tuple:
 
 @dataclass
 class References:
-    """Histograms of whole languages: by character class, and by common word (last: all others)."""
+    """Histograms of whole languages: by character class, and by common word (last: all others).
 
+    Few languages share a common word, so only counts above 0 are stored: those of word i are
+    `counts[starts[i]:starts[i + 1]]`, for the languages `rows` at the same places.
+    """
+
+    langs: list
     letters: np.ndarray
     common: dict
+    starts: np.ndarray
+    rows: np.ndarray
     counts: np.ndarray
+    totals: np.ndarray
+
+    def histograms(self, items: np.ndarray) -> np.ndarray:
+        """Each language's counts of the given common words, and of all its other words together."""
+        sizes = self.starts[items + 1] - self.starts[items]
+        column = np.repeat(np.arange(len(items)), sizes)
+        at = np.arange(len(column)) + np.repeat(self.starts[items] - np.cumsum(sizes) + sizes, sizes)
+        out = np.zeros((len(self.langs), len(items) + 1))
+        out[self.rows[at], column] = self.counts[at]
+        out[:, -1] = self.totals - out.sum(axis=1)
+        return out
 
     def distances(self, text: str | None) -> tuple:
         """Distance of a text's letters and of its common words to the nearest language."""
         data = (text or "").encode("utf-8", "surrogatepass")
         place, others = self.common, len(self.common)
         found = np.fromiter((place.get(w, others) for w in words(data.lower())), np.int64)
-        own = np.bincount(found, minlength=others + 1)
+        # Words that the text lacks add the same to the distance one by one as together.
+        items, own = np.unique(found, return_counts=True)
         return (float(jensen_shannon(letter_histogram(data), self.letters).min()),
-                float(jensen_shannon(own, self.counts).min()))
+                float(jensen_shannon(np.append(own, 0), self.histograms(items)).min()))
 
-    def accepts(self, text: str | None, n_words: int) -> tuple:
+    def accepts(self, text: str | None, lang: str | None, n_words: int) -> tuple:
         """Verdict and the two distances."""
         if not len(self.letters):
             return True, 0.0, 0.0
@@ -118,11 +139,11 @@ class References:
         root = max(n_words, 1) ** 0.5
         odd = (n_words >= MIN_WORDS_LETTERS and letters > LETTERS_LIMIT[0] + LETTERS_LIMIT[1] / root
                or n_words >= MIN_WORDS_COMMON and common > COMMON_LIMIT[0] + COMMON_LIMIT[1] / root)
-        return not odd, letters, common
+        return not odd or lang is not None and lang not in self.langs, letters, common
 
 
 def fit_references(documents: DataFrame) -> References:
-    """Histograms of every language with at least `LANGUAGE_SHARE` of the corpus, over all rows."""
+    """Histograms of every language with enough words, over all rows."""
 
     def rows(counts: Counter) -> pa.RecordBatch:
         keys = list(counts)
@@ -154,24 +175,30 @@ def fit_references(documents: DataFrame) -> References:
     is_class = F.substring("item", 1, 1) == F.lit(b" ")
     sizes = items.where(~is_class).groupBy("lang").agg(F.sum("n").alias("n"))
     everything = sizes.agg(F.sum("n")).first()[0] or 0
-    # The two shares bound what comes back: 1 / LANGUAGE_SHARE languages of 1 / COMMON_SHARE words.
-    totals = {r["lang"]: r["n"] for r in sizes.where(F.col("n") >= LANGUAGE_SHARE * everything).collect()}
+    # At most 1 / COMMON_SHARE words of each language come back.
+    enough = min(LANGUAGE_WORDS, LANGUAGE_SHARE * everything)
+    totals = {r["lang"]: r["n"] for r in sizes.where(F.col("n") >= enough).collect()}
     if not totals:
-        return References(np.zeros((0, CLASSES)), {}, np.zeros((0, 1)))
-    least = F.create_map(*[x for g, n in totals.items() for x in (F.lit(g), F.lit(COMMON_SHARE * n))])
-    kept = items.where(F.col("lang").isin(list(totals)) & (is_class | (F.col("n") >= least[F.col("lang")]))).collect()
+        return References([], np.zeros((0, CLASSES)), {}, *[np.zeros(0)] * 4)
+    least = sizes.where(F.col("n") >= enough).select("lang", (F.col("n") * COMMON_SHARE).alias("least"))
+    kept = items.join(F.broadcast(least), "lang").where(is_class | (F.col("n") >= F.col("least"))).collect()
     langs = sorted(totals)
+    place = {g: i for i, g in enumerate(langs)}
     letters = np.zeros((len(langs), CLASSES))
     common = {w: i for i, w in enumerate(sorted({bytes(r["item"]) for r in kept if bytes(r["item"])[:1] != b" "}))}
-    counts = np.zeros((len(langs), len(common) + 1))
+    others = np.array([totals[g] for g in langs])
+    found = []
     for r in kept:
-        item, row = bytes(r["item"]), langs.index(r["lang"])
+        item, row = bytes(r["item"]), place[r["lang"]]
         if item[:1] == b" ":
             letters[row, int(item)] = r["n"]
         else:
-            counts[row, common[item]] = r["n"]
-    counts[:, -1] = [totals[g] for g in langs] - counts.sum(axis=1)
-    return References(letters, common, counts)
+            found.append((common[item], row, r["n"]))
+            others[row] -= r["n"]
+    found += [(len(common), row, n) for row, n in enumerate(others.tolist())]
+    column, rows_of, counts = np.array(sorted(found)).T
+    starts = np.searchsorted(column, np.arange(len(common) + 2))
+    return References(langs, letters, common, starts, rows_of, counts, np.array([totals[g] for g in langs]))
 
 
 def base_failed(n_words: int, n_repeat_words: int) -> bool:
@@ -189,7 +216,7 @@ def judge(documents: DataFrame, references: References) -> DataFrame:
             texts = batch["text"].to_pylist()
             fixed = [fixed_measures(t) for t in texts]
             failed = [base_failed(m[0], m[4]) for m in fixed]
-            seen = [references.accepts(t, m[0]) for t, m in zip(texts, fixed)]
+            seen = [references.accepts(t, g, m[0]) for t, g, m in zip(texts, batch["lang"].to_pylist(), fixed)]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], *(pa.array([m[i] for m in fixed], pa.int64()) for i in range(5)),
                  pa.array(failed, pa.bool_()), pa.array([s[0] and not f for s, f in zip(seen, failed)], pa.bool_()),
@@ -197,7 +224,7 @@ def judge(documents: DataFrame, references: References) -> DataFrame:
                 names=["doc_id", *MEASURES, "base_failed", "kept", "letter_distance", "word_distance"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(
+    return documents.select("doc_id", "text", "lang").mapInArrow(
         run, "doc_id %s, %s, base_failed boolean, kept boolean, letter_distance double, word_distance double"
         % (kind, ", ".join("%s bigint" % m for m in MEASURES)))
 
@@ -206,15 +233,15 @@ def well_formed(documents: DataFrame, references: References) -> DataFrame:
     """The rows of `documents` that pass all rules, all columns unchanged."""
 
     @F.arrow_udf("boolean")
-    def passes(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in parts:
+    def passes(parts: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, langs in parts:
             out = []
-            for text in texts.to_pylist():
+            for text, lang in zip(texts.to_pylist(), langs.to_pylist()):
                 m = fixed_measures(text)
-                out.append(not base_failed(m[0], m[4]) and references.accepts(text, m[0])[0])
+                out.append(not base_failed(m[0], m[4]) and references.accepts(text, lang, m[0])[0])
             yield pa.array(out, pa.bool_())
 
-    return documents.where(passes("text"))
+    return documents.where(passes("text", "lang"))
 
 
 def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
