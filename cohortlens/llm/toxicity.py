@@ -37,7 +37,7 @@ THRESHOLD = 0.3
 BEGINNINGS = (4, 5, 6)
 BLOCK = 64
 MIN_EVIDENCE = 30.0  # log-likelihood ratio below which a term may differ between labels by chance
-PRIOR_VOTES = 0.5
+PRIOR_VOTES = 0.5  # weight of the prior, in votes of the neighbours' mean weight
 
 WORD = re.compile(r"[^\W\d_]+")
 
@@ -191,7 +191,8 @@ class ExampleIndex:
             return self.prior, []
         rows, cosines = self.search(query)
         weights = cosines * self.votes[rows]
-        score = (float(weights @ self.labels[rows]) + PRIOR_VOTES * self.prior) / (float(weights.sum()) + PRIOR_VOTES)
+        prior = PRIOR_VOTES * float(self.votes[rows].mean())
+        score = (float(weights @ self.labels[rows]) + prior * self.prior) / (float(weights.sum()) + prior)
         return min(1.0, score), [int(self.ids[r]) for r in rows if self.labels[r]]
 
 
