@@ -2,9 +2,10 @@
 
 Documents fall into cells of equal source, language and topic. Iterative proportional fitting rakes
 the cells' token weights: in turn for each of the three, every value's weights are scaled to its
-target share, until a whole round moves no share by more than `TOLERANCE`. No cell can give more
-than all its tokens, so its weight is held at that bound. A cell's weight against its tokens is the
-probability with which each of its documents stays; a hash of the document decides.
+target share, until no share misses its target by more than `TOLERANCE`. No cell can give more than
+all its tokens, so its weight is held at that bound. Where such cells keep a target out of reach, a
+smaller part of the corpus is kept. A cell's weight against its tokens is the probability with which
+each of its documents stays; a hash of the document decides.
 
 Targets not given are the values' own shares raised to the power `FLATTEN` and scaled to 1, which
 lifts small values and damps a dominant source. Null values count as the value "unknown", and a null
@@ -22,11 +23,12 @@ from pyspark.sql import functions as F
 from cohortlens.llm.texts import free_name, table
 from cohortlens.session import work_root
 
-FRACTION = 0.75  # share of all tokens to keep
+FRACTION = 0.75  # share of all tokens to keep, if the targets allow it
 FLATTEN = 0.7
 TOLERANCE = 0.002
-MAX_ROUNDS = 24
+MAX_ROUNDS = 120
 ROUNDS_AT_ONCE = 4  # rounds between two checkpoints
+SHRINK = 0.9  # step by which less is kept while full cells keep a target out of reach
 BROADCAST_CELLS = 100_000  # more cells than this are joined by shuffling the documents' keys
 SEED = 42
 WORDS = r"[^ \t-\r]+"
@@ -55,28 +57,29 @@ def rake(cells: DataFrame, targets: dict | None = None, fraction: float = FRACTI
     """Cells (source, lang, topic, tokens) with `probability`: the share of each cell's tokens to keep.
 
     `targets` may give shares per value for each dimension, as {"lang": {"en": 0.5, ...}, ...}. Values
-    it leaves out get nothing.
+    it leaves out get nothing, and the shares of values without tokens go to the others. `fraction` is
+    the most to keep of all tokens. Targets that contradict each other are met as far as they can be.
     """
     work_root(cells.sparkSession)
     total = cells.agg(F.sum("tokens")).first()[0] or 0
     if not total:
         return cells.withColumn("probability", F.lit(1.0))
-    # `most` is the weight at which a cell gives all its tokens.
-    state = cells.withColumn("most", F.col("tokens") / F.lit(total * fraction)).withColumn(
-        "weight", F.col("tokens") / F.lit(float(total)))
+    state = cells.withColumn("weight", F.col("tokens") / F.lit(float(total)))
     for d in DIMENSIONS:
         goal = (targets or {}).get(d)
+        own = cells.where("tokens > 0").groupBy(d).agg((F.sum("tokens") / total).alias("held"))
         if goal is None:
-            own = cells.groupBy(d).agg((F.sum("tokens") / total).alias("share")).withColumn(
-                "share", F.pow("share", F.lit(FLATTEN)))
-            scale = own.agg(F.sum("share")).first()[0]
-            own = own.withColumn("share", F.col("share") / scale)
+            own = own.withColumn("share", F.pow("held", F.lit(FLATTEN)))
         else:
-            scale = float(sum(goal.values()))
-            own = cells.sparkSession.createDataFrame(
-                [(str(k), float(v) / scale) for k, v in goal.items()], "%s string, share double" % d)
-        state = state.join(own.withColumnRenamed("share", "target_" + d), d, "left").fillna(0.0, ["target_" + d])
-    state = state.checkpoint()
+            own = own.join(cells.sparkSession.createDataFrame(
+                [(str(k), float(v)) for k, v in goal.items()], "%s string, share double" % d), d)
+        # No value can give more than all its tokens.
+        scale, spare = own.agg(F.sum("share"), F.min(F.when(F.col("share") > 0, F.col("held") / F.col("share")))).first()
+        fraction = min(fraction, (spare or 1.0) * (scale or 1.0))
+        own = own.select(d, (F.col("share") / F.lit(scale or 1.0)).alias("target_" + d))
+        state = state.join(own, d, "left").fillna(0.0, ["target_" + d])
+    # `most` is the weight at which a cell gives all its tokens.
+    state = state.withColumn("most", F.col("tokens") / F.lit(total * fraction)).checkpoint()
     for _ in range(0, MAX_ROUNDS, ROUNDS_AT_ONCE):
         for _ in range(ROUNDS_AT_ONCE):
             state = state.withColumn("before", F.col("weight"))
@@ -85,9 +88,15 @@ def rake(cells: DataFrame, targets: dict | None = None, fraction: float = FRACTI
                 total_weight = F.sum("weight").over(Window.partitionBy(d))
                 scaled = F.col("weight") * F.col("target_" + d) / total_weight
                 state = state.withColumn("weight", F.when(total_weight > 0, F.least(scaled, F.col("most"))).otherwise(0.0))
-        state = state.checkpoint()
-        if state.agg(F.sum(F.abs(F.col("weight") - F.col("before")))).first()[0] <= TOLERANCE:
+        gaps = [F.abs(F.sum("weight").over(Window.partitionBy(d)) - F.col("target_" + d)) for d in DIMENSIONS]
+        state = state.withColumn("gap", F.greatest(*gaps)).checkpoint()
+        gap, moved, full = state.agg(
+            F.max("gap"), F.sum(F.abs(F.col("weight") - F.col("before"))),
+            F.count_if((F.col("tokens") > 0) & (F.col("weight") >= F.col("most")))).first()
+        if gap <= TOLERANCE or moved <= TOLERANCE and not full:
             break
+        if moved <= TOLERANCE:
+            state = state.withColumn("most", F.col("most") / SHRINK)
     probability = F.when(F.col("most") > 0, F.least(F.lit(1.0), F.col("weight") / F.col("most"))).otherwise(1.0)
     return state.select(*DIMENSIONS, "tokens", probability.alias("probability"))
 
