@@ -8,6 +8,8 @@ and screened first; rows whose concept or date text cannot be read are set aside
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,8 @@ from cohortlens.functions.normalize import (
     parse_date_text,
     parse_integer_text,
 )
-from cohortlens.sources.tables import require_columns
+from cohortlens.functions.sqltext import ident
+from cohortlens.sources.tables import MissingTableError, require_columns
 from cohortlens.spec import OMOP_TABLES, EventTable
 
 PERSON = "person_id"
@@ -65,6 +68,36 @@ def quarantined_observations(obs: DataFrame) -> DataFrame:
     )
 
 
+def follow_links(tables: dict, specs) -> tuple:
+    """`tables` and table specs in which every table has a column of persons.
+
+    A table with a link is joined to the table that knows its persons. Rows without a key, or with one
+    that the other table lacks, belong to nobody and drop out.
+    """
+    tables, found = dict(tables), []
+    for ts in specs:
+        link = ts.descriptor.link
+        if link is not None:
+            if tables.get(link.table) is None:
+                raise MissingTableError("table %r is linked through %r, which is missing" % (ts.table, link.table))
+            rows = tables[ts.table]
+            require_columns(rows, ts.table, [ts.descriptor.person_column])
+            require_columns(tables[link.table], link.table, [link.key, link.person_column])
+            person = "person of " + ts.descriptor.person_column
+            owners = tables[link.table].select(F.col(link.key).alias("key of " + link.table),
+                                               F.col(link.person_column).alias(person))
+            tables[ts.table] = rows.join(
+                owners, rows[ts.descriptor.person_column] == owners["key of " + link.table]).drop("key of " + link.table)
+            ts = replace(ts, source=replace(ts.descriptor, person_column=person, link=None))
+        found.append(ts)
+    return tables, found
+
+
+def persons_of(tables: dict, specs) -> dict:
+    """{table: its rows' persons} for the search for hot persons."""
+    return {ts.table: tables[ts.table].select(F.col(ident(ts.descriptor.person_column)).alias(PERSON)) for ts in specs}
+
+
 def event_stream(df: DataFrame, table: str | EventTable, columns=(), order_column: str | None = None,
                  keep_undated: bool = False) -> DataFrame:
     """(person_id, event_date, *columns, _order) for one table, undated rows dropped.

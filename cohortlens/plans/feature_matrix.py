@@ -27,7 +27,7 @@ from cohortlens.session import work_root
 from cohortlens.operators.anchors import DEFAULT_SKEW, SkewPolicy, hot_persons_by_source, last_visit_anchor
 from cohortlens.operators.categories import CategoryCatalog, build_catalog
 from cohortlens.operators.cohort import demographics, mortality_cohort
-from cohortlens.operators.events import event_stream
+from cohortlens.operators.events import event_stream, follow_links, persons_of
 from cohortlens.operators.features import block_columns, compute_table_block
 from cohortlens.operators.lags import lag_columns, time_lag_features_many
 from cohortlens.operators.scores import (
@@ -63,8 +63,9 @@ class FeatureResult:
 
 
 def tables_needed(spec: FeatureSpec) -> tuple:
-    """Tables the spec reads: person, visits, the optional death table and every spec table."""
+    """Tables the spec reads: person, visits, the optional death table, every spec table and its link."""
     names = ["person", "visit_occurrence", "death"] + [t.table for t in spec.tables]
+    names += [t.descriptor.link.table for t in spec.tables if t.descriptor.link is not None]
     return tuple(dict.fromkeys(names))
 
 
@@ -114,8 +115,11 @@ def build_features(spark: SparkSession, tables: dict, concept_set: DataFrame | N
             if t in tables and tables[t] is not None and t not in [s.table for s in table_specs]:
                 table_specs.append(TableSpec(t, ()))
 
+    measured = {ts.table for ts in spec.tables}
+    tables, table_specs = follow_links(tables, table_specs)
+
     # Hot persons of every event table in one bounded scan of the person columns.
-    hot = hot_persons_by_source({ts.table: tables[ts.table].select(PERSON) for ts in table_specs}, policy)
+    hot = hot_persons_by_source(persons_of(tables, table_specs), policy)
 
     blocks, block_meta, mask_sources = [], [], []
     for ts in table_specs:
@@ -129,14 +133,14 @@ def build_features(spark: SparkSession, tables: dict, concept_set: DataFrame | N
             block = block.select(*[F.col(c).alias(renamed.get(c, c)) for c in block.columns])
             mask_sources.append(ts.table)
         blocks.append(block)
-        meta = block_columns(ts, windows) if ts in spec.tables else []
-        if spec.with_time_lags and ts in spec.tables:
+        meta = block_columns(ts, windows) if ts.table in measured else []
+        if spec.with_time_lags and ts.table in measured:
             meta = meta + lag_columns(ts.table)
         block_meta.append(meta)
     if spec.with_time_lags:
         # Whole-history gaps of every spec table in one pass, joined once.
         blocks.append(time_lag_features_many(
-            {ts.table: event_stream(tables[ts.table], ts.table) for ts in spec.tables}))
+            {ts.table: event_stream(tables[ts.table], ts.descriptor) for ts in table_specs if ts.table in measured}))
 
     cohort = mortality_cohort(person, anchors, death, spec.label_early, spec.label_late)
     demo = demographics(person, anchors)
@@ -187,10 +191,14 @@ def build_features(spark: SparkSession, tables: dict, concept_set: DataFrame | N
 
 def feature_matrix_from_folder(spark: SparkSession, root: str, spec: FeatureSpec | None = None,
                                fmt: str = "parquet", weights: DataFrame | None = None,
-                               policy: SkewPolicy = DEFAULT_SKEW, materialize: bool = False) -> FeatureResult:
-    """Open the tables of `root` (plus concept_set and score_term when present) and build."""
-    spec = spec or default_spec()
-    tables = load_dataset(spark, root, tables_needed(spec), fmt, optional=score_tables(spec))
+                               policy: SkewPolicy = DEFAULT_SKEW, materialize: bool = False,
+                               own_tables: dict | None = None) -> FeatureResult:
+    """Open the tables of `root` (plus concept_set and score_term when present) and build.
+
+    `own_tables` holds tables of the spec that the caller has as DataFrames, by name."""
+    spec, own_tables = spec or default_spec(), own_tables or {}
+    names = [n for n in tables_needed(spec) if n not in own_tables]
+    tables = {**load_dataset(spark, root, names, fmt, optional=score_tables(spec)), **own_tables}
     concept_set = read_table(spark, root, "concept_set", fmt, optional=True)
     score_term = read_table(spark, root, "score_term", fmt, optional=True)
     return build_features(spark, tables, concept_set, score_term, spec, weights, policy,

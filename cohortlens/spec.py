@@ -29,12 +29,22 @@ class TimeWindow:
 DEFAULT_WINDOWS = (TimeWindow("past", -100000, -360), TimeWindow("present", -360, 180))
 
 
+@dataclass(frozen=True)
+class Link:
+    """How a table without a person column finds the person: through `table`, where a row's key is in
+    the column `key` and names one `person_column`."""
+
+    table: str
+    key: str
+    person_column: str = "person_id"
+
+
 @dataclass(frozen=True)
 class EventTable:
     """How to read one event table: its person, date, id and order columns.
 
     `date_is_text` marks tables whose dates and concepts arrive as raw text (observation), which
-    are typed and screened before use.
+    are typed and screened before use. With a `link`, `person_column` holds the key to follow.
     """
 
     name: str
@@ -43,6 +53,7 @@ class EventTable:
     id_column: str | None = None
     person_column: str = "person_id"
     date_is_text: bool = False
+    link: Link | None = None
 
 
 # Table descriptors for the OMOP layout: event date, main concept and row id of each table.
