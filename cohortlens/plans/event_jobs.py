@@ -16,6 +16,7 @@ from cohortlens.functions.normalize import (
 from cohortlens.operators.anchors import attach_anchors
 from cohortlens.operators.events import event_stream, parsed_observations, quarantined_observations
 from cohortlens.operators.lags import dates_by_person
+from cohortlens.operators.ranges import count_in_ranges
 from cohortlens.plans.common import anchors_of, open_tables
 from cohortlens.session import run_folder
 from cohortlens.sources.tables import load_dataset, require_columns
@@ -46,6 +47,19 @@ def count_in_fixed_range(spark: SparkSession, root: str, lo: str = "2015-01-01",
     return count_in_range(c, "condition_start_date", lo, hi, "condition_count")
 
 
+def events_in_person_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Conditions recorded while each drug exposure runs, strictly between its first and last day.
+
+    Exposures are ranges of their person, and they overlap freely. Copies of an exposure are one range;
+    those without a first or last day are left out."""
+    t = open_tables(spark, root, "drug_exposure", "condition_occurrence")
+    start, end = "drug_exposure_start_date", "drug_exposure_end_date"
+    runs = t["drug_exposure"].select("drug_exposure_id", PERSON, start, end).where(
+        F.col(start).isNotNull() & F.col(end).isNotNull()).dropDuplicates(["drug_exposure_id"])
+    found = count_in_ranges(runs, event_stream(t["condition_occurrence"], "condition_occurrence"), start, end, "condition_count")
+    return found.select("drug_exposure_id", PERSON, "condition_count")
+
+
 def count_by_key(values: DataFrame, key: str, zero_from: int | None = None, zero_to: int | None = None) -> DataFrame:
     """(concept_id, row_count) per non-null key, plus a 0 row for every unused integer key in
     [zero_from, zero_to). The zero rows come from `spark.range` minus the used keys (anti join)."""

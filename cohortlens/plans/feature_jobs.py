@@ -15,7 +15,7 @@ from cohortlens import measures
 from cohortlens.functions.sqltext import ident, literal
 from cohortlens.operators.anchors import attach_anchors, hot_persons, hot_persons_by_source
 from cohortlens.operators.categories import concept_pairs, tag_concepts
-from cohortlens.operators.events import event_stream
+from cohortlens.operators.events import event_stream, follow_links
 from cohortlens.operators.features import (
     attach_to_persons,
     block_columns,
@@ -305,8 +305,8 @@ def custom_feature(spark: SparkSession, root: str, aggregates=None, table: str =
     feature matrix, each with its own default. `source` describes a table outside the OMOP layout."""
     t = open_tables(spark, root, "person", "visit_occurrence", table)
     anchors = anchors_of(t)
-    spec = TableSpec(table, tuple(aggregates or (visit_linked_conditions(),)), source)
-    block = compute_table_block(t, anchors, spec, DEFAULT_WINDOWS)
+    own, (spec,) = follow_links(t, [TableSpec(table, tuple(aggregates or (visit_linked_conditions(),)), source)])
+    block = compute_table_block(own, anchors, spec, DEFAULT_WINDOWS)
     return attach_to_persons(visit_features_on(t, anchors), block, block_columns(spec, DEFAULT_WINDOWS))
 
 

@@ -1,23 +1,18 @@
-"""Structured Streaming jobs over arriving visit rows: stored anchors and visit features.
+"""Structured Streaming jobs that keep anchors and visit features current as visits arrive.
 
-Both jobs read a folder of Parquet visit files as a stream and handle each micro-batch in
-`foreachBatch`. State lives below a store folder, and nothing there is ever overwritten or
-deleted:
+Both streams are grouped aggregates whose state Spark keeps: the latest visit date of each person, and
+the number of visits of each person, day and kind. Each micro-batch appends the groups that changed to
+a plain Parquet folder, so that folder holds older values of a group beside its newest one. Since
+both values only grow, the largest is the current one, and reading takes just that.
 
-  <store>/delta/batch=<N>-<id>   the rows batch N contributes, one folder per write attempt
-  <store>/table/v=<N>-<id>       the full table after batch N, one folder per write attempt
-
-An attempt counts once its _SUCCESS marker exists; an attempt that died half-way is ignored and
-a new one is written beside it. A replayed batch whose version is already complete changes
-nothing, and a rebuilt version is computed from the same inputs, so replays are idempotent. The
-streaming checkpoint records which batches are done, so a restart resumes after the last
-committed one. The current table is the newest complete version.
+This makes the folder safe against repetition. A batch that runs again, or a new checkpoint that
+starts over on a kept folder, appends values already there or smaller ones, which changes nothing.
+Visits are never counted twice, because counts come from Spark's state and not from the folder.
 """
 
 from __future__ import annotations
 
-import uuid
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,151 +20,70 @@ from pyspark.sql.types import StructType
 from cohortlens import measures
 from cohortlens.operators.anchors import last_visit_anchor
 from cohortlens.operators.features import attach_to_persons, block_columns, compute_table_block
-from cohortlens.spec import DEFAULT_WINDOWS, TableSpec
+from cohortlens.spec import DEFAULT_WINDOWS, EventTable, TableSpec
 
 PERSON = "person_id"
-VISIT_SPEC = TableSpec("visit_occurrence", (measures.rows(), measures.distinct("visit_concept_id"), measures.days_since_first()))
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def complete_attempts(spark: SparkSession, parent: str, prefix: str) -> dict:
-    """{N: path} of the finished attempt folders `<prefix>=<N>-<id>` under `parent`; when a batch
-    has several (identical) finished attempts, the first by name is used."""
-    fs, p = _fs(spark, parent)
-    if not fs.exists(p):
-        return {}
-    out = {}
-    for st in sorted(fs.listStatus(p), key=lambda x: x.getPath().getName()):
-        name = st.getPath().getName()
-        if not name.startswith(prefix + "="):
-            continue
-        n = int(name[len(prefix) + 1:].split("-", 1)[0])
-        if n not in out and fs.exists(st.getPath().suffix("/_SUCCESS")):
-            out[n] = st.getPath().toString()
-    return out
-
-
-def complete_versions(spark: SparkSession, table_dir: str) -> list:
-    """Batch numbers with a finished version of the stored table."""
-    return sorted(complete_attempts(spark, table_dir, "v"))
+DAY_KEYS = (PERSON, "visit_start_date", "visit_concept_id")
 
+# Visits counted per person, day and kind, measured as if each were a row of its own.
+DAILY_VISITS = TableSpec(
+    "visit_occurrence",
+    (measures.own("count", lambda inside: F.sum(F.when(inside, F.col("visits"))), ("visits",), default=0),
+     measures.distinct("visit_concept_id"), measures.days_since_first()),
+    EventTable("visit_occurrence", "visit_start_date"))
 
-def latest_table(spark: SparkSession, store: str, before: int | None = None):
-    """The newest complete version (below `before` if given), or None when there is none."""
-    versions = complete_attempts(spark, store + "/table", "v")
-    keys = [v for v in versions if before is None or v < before]
-    if not keys:
-        return None
-    return spark.read.parquet(versions[max(keys)])
-
-
-def new_attempt(parent: str, prefix: str, n: int) -> str:
-    """A fresh folder name for one write attempt of batch `n`."""
-    return "%s/%s=%d-%s" % (parent, prefix, n, uuid.uuid4().hex[:12])
 
+def visit_stream(spark: SparkSession, source: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
+    """The visit files below `source` that have a date, as a stream."""
+    files = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return files.parquet(source).where(F.col("visit_start_date").isNotNull())
 
-def version_done(spark: SparkSession, store: str, batch_id: int) -> bool:
-    return batch_id in complete_attempts(spark, store + "/table", "v")
 
+def append_changes(groups: DataFrame, store: str, checkpoint: str) -> None:
+    """Process all that is available and append each batch's changed groups to `store`."""
 
-def _write_version(df: DataFrame, store: str, batch_id: int) -> None:
-    df.write.parquet(new_attempt(store + "/table", "v", batch_id))
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("append").parquet(store)
 
+    groups.writeStream.outputMode("update").foreachBatch(append).option("checkpointLocation", checkpoint).trigger(
+        availableNow=True).start().awaitTermination()
 
-def visit_stream(spark: SparkSession, source: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
+def stored(spark: SparkSession, store: str, schema: str) -> DataFrame:
+    """The appended groups; none before the first batch."""
+    try:
+        return spark.read.schema(schema).parquet(store)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
-def upsert_anchors(store: str):
-    """foreachBatch handler: merge the batch's per-person latest date into the anchor table."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if version_done(spark, store, batch_id):
-            return
-        deltas = complete_attempts(spark, store + "/delta", "batch")
-        if batch_id not in deltas:
-            deltas[batch_id] = new_attempt(store + "/delta", "batch", batch_id)
-            last_visit_anchor(batch).write.parquet(deltas[batch_id])
-        delta = spark.read.parquet(deltas[batch_id])
-        prev = latest_table(spark, store, before=batch_id)
-        if prev is None:
-            merged = delta
-        else:
-            merged = prev.join(delta.withColumnRenamed("anchor_date", "new_date"), PERSON, "full").select(
-                PERSON, F.greatest("anchor_date", "new_date").alias("anchor_date"))
-        _write_version(merged, store, batch_id)
-
-    return handle
+def stored_anchors(spark: SparkSession, store: str) -> DataFrame:
+    """(person_id, anchor_date) as of the last batch."""
+    return stored(spark, store, "person_id bigint, anchor_date date").groupBy(PERSON).agg(
+        F.max("anchor_date").alias("anchor_date"))
 
 
 def run_anchor_stream(spark: SparkSession, source: str, schema: StructType, store: str, checkpoint: str,
                       files_per_batch: int = 1) -> DataFrame:
-    """Process all visit files available under `source` and return the stored anchor table."""
-    stream = visit_stream(spark, source, schema, files_per_batch).select(PERSON, "visit_start_date")
-    q = (stream.writeStream.foreachBatch(upsert_anchors(store))
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
-    current = latest_table(spark, store)
-    if current is None:
-        return spark.createDataFrame([], "person_id bigint, anchor_date date")
-    return current
-
-
-def merge_visit_features(store: str, persons: DataFrame, windows=DEFAULT_WINDOWS, buckets: int = 64):
-    """foreachBatch handler: store the batch's visits, recompute every person the batch touches
-    from all their stored visits (their anchor may have moved) and merge them into the table.
-
-    Stored visits are partitioned by batch and by a hash bucket of person_id, so a batch reads
-    back only the buckets its persons fall in (at most `buckets` ids reach the driver).
-    """
-    cols = block_columns(VISIT_SPEC, windows)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if version_done(spark, store, batch_id):
-            return
-        deltas = complete_attempts(spark, store + "/delta", "batch")
-        if batch_id not in deltas:
-            deltas[batch_id] = new_attempt(store + "/delta", "batch", batch_id)
-            bucket = F.pmod(F.xxhash64(PERSON), F.lit(buckets)).cast("int")
-            batch.withColumn("bucket", bucket).write.partitionBy("bucket").parquet(deltas[batch_id])
-        written = spark.read.parquet(deltas[batch_id])
-        touched_buckets = [r[0] for r in written.select("bucket").distinct().collect()]
-        touched = written.select(PERSON).distinct()
-        paths = [deltas[b] for b in sorted(deltas) if b <= batch_id]
-        visits = (spark.read.option("basePath", store + "/delta").parquet(*paths)
-                  .where(F.col("bucket").isin(touched_buckets))
-                  .drop("batch", "bucket"))
-        mine = visits.join(touched, PERSON, "left_semi")
-        tables = {"visit_occurrence": mine}
-        block = compute_table_block(tables, last_visit_anchor(mine), VISIT_SPEC, windows)
-        fresh = attach_to_persons(touched.join(persons, PERSON, "left_semi"), block, cols)
-        prev = latest_table(spark, store, before=batch_id)
-        merged = fresh if prev is None else prev.join(touched, PERSON, "left_anti").unionByName(fresh)
-        _write_version(merged, store, batch_id)
-
-    return handle
+    """Take in all visit files that are new below `source` and return the anchors."""
+    visits = visit_stream(spark, source, schema, files_per_batch)
+    append_changes(last_visit_anchor(visits), store, checkpoint)
+    return stored_anchors(spark, store)
+
+
+def stored_visit_features(spark: SparkSession, store: str, persons: DataFrame, windows=DEFAULT_WINDOWS) -> DataFrame:
+    """The visit features of every person row as of the last batch, around the anchors as of then."""
+    daily = stored(spark, store, "person_id bigint, visit_start_date date, visit_concept_id bigint, visits bigint")
+    tables = {"visit_occurrence": daily.groupBy(*DAY_KEYS).agg(F.max("visits").alias("visits"))}
+    block = compute_table_block(tables, last_visit_anchor(daily), DAILY_VISITS, windows)
+    return attach_to_persons(persons.select(PERSON), block, block_columns(DAILY_VISITS, windows))
 
 
 def run_visit_feature_stream(spark: SparkSession, source: str, schema: StructType, persons: DataFrame,
                              store: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
-    """Process all visit files under `source`; return the feature table on every person row."""
-    stream = visit_stream(spark, source, schema, files_per_batch).select(
-        PERSON, "visit_occurrence_id", "visit_concept_id", "visit_start_date")
-    q = (stream.writeStream.foreachBatch(merge_visit_features(store, persons.select(PERSON)))
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
-    cols = block_columns(VISIT_SPEC, DEFAULT_WINDOWS)
-    current = latest_table(spark, store)
-    base = persons.select(PERSON)
-    if current is None:
-        current = base.limit(0)
-        for n, d, _ in cols:
-            current = current.withColumn(n, F.lit(None).cast("double" if isinstance(d, float) else "bigint"))
-    return attach_to_persons(base, current, cols)
+    """Take in all visit files that are new below `source` and return the features of every person row."""
+    visits = visit_stream(spark, source, schema, files_per_batch)
+    append_changes(visits.groupBy(*DAY_KEYS).agg(F.count("*").alias("visits")), store, checkpoint)
+    return stored_visit_features(spark, store, persons)

@@ -1,4 +1,4 @@
-"""Streaming anchors and visit features: equal to the batch result, restartable, replay-safe."""
+"""Streaming anchors and visit features: equal to the batch result after restarts and repetitions."""
 
 from __future__ import annotations
 
@@ -7,16 +7,13 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlens import measures
 from cohortlens.operators.anchors import last_visit_anchor
 from cohortlens.operators.features import attach_to_persons, block_columns, compute_table_block
-from cohortlens.streaming.visits import (
-    VISIT_SPEC,
-    latest_table,
-    run_anchor_stream,
-    run_visit_feature_stream,
-    upsert_anchors,
-)
-from cohortlens.spec import DEFAULT_WINDOWS
+from cohortlens.spec import DEFAULT_WINDOWS, TableSpec
+from cohortlens.streaming.visits import run_anchor_stream, run_visit_feature_stream, stored_anchors, stored_visit_features
+
+SPEC = TableSpec("visit_occurrence", (measures.rows(), measures.distinct("visit_concept_id"), measures.days_since_first()))
 
 
 @pytest.fixture(scope="module")
@@ -38,60 +35,35 @@ def rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_anchor_stream_restarts_and_matches_batch(spark, visits, scratch):
-    src, store, ckpt = scratch + "/src", scratch + "/store", scratch + "/ckpt"
+def batch_features(visits, persons):
+    block = compute_table_block({"visit_occurrence": visits}, last_visit_anchor(visits), SPEC, DEFAULT_WINDOWS)
+    return rows(attach_to_persons(persons.select("person_id"), block, block_columns(SPEC, DEFAULT_WINDOWS)))
+
+
+def test_anchors_after_a_restart_and_a_new_checkpoint(spark, visits, scratch):
+    src, store = scratch + "/src", scratch + "/store"
     first, second = visits.randomSplit([0.5, 0.5], seed=11)
+    assert stored_anchors(spark, store).count() == 0
     write_files(first, src, 3, 1)
-    mid = run_anchor_stream(spark, src, visits.schema, store, ckpt)
-    assert rows(mid) == rows(last_visit_anchor(first))
+    assert rows(run_anchor_stream(spark, src, visits.schema, store, scratch + "/a")) == rows(last_visit_anchor(first))
     write_files(second, src, 3, 2)
-    final = run_anchor_stream(spark, src, visits.schema, store, ckpt)
-    assert rows(final) == rows(last_visit_anchor(visits))
-
-
-def test_replayed_anchor_batch_is_idempotent(spark, visits, scratch):
-    store = scratch + "/store"
-    handle = upsert_anchors(store)
-    a, b = visits.randomSplit([0.5, 0.5], seed=5)
-    handle(a, 0)
-    handle(b, 1)
-    once = rows(latest_table(spark, store))
-    handle(b, 1)
-    assert rows(latest_table(spark, store)) == once == rows(last_visit_anchor(visits))
-
-
-def test_visit_feature_stream_matches_batch(spark, visits, persons, scratch):
-    src = scratch + "/src"
-    write_files(visits, src, 4, 3)
-    got = run_visit_feature_stream(spark, src, visits.schema, persons, scratch + "/store", scratch + "/ckpt")
-    tables = {"visit_occurrence": visits}
-    block = compute_table_block(tables, last_visit_anchor(visits), VISIT_SPEC, DEFAULT_WINDOWS)
-    want = attach_to_persons(persons.select("person_id"), block, block_columns(VISIT_SPEC, DEFAULT_WINDOWS))
-    assert rows(got.select(*want.columns)) == rows(want)
-
-
-def test_replayed_feature_batch_is_idempotent(spark, visits, persons, scratch):
-    from cohortlens.streaming.visits import merge_visit_features
-
-    store = scratch + "/store"
-    handle = merge_visit_features(store, persons.select("person_id"))
-    a, b = visits.randomSplit([0.5, 0.5], seed=9)
-    handle(a, 0)
-    handle(b, 1)
-    once = rows(latest_table(spark, store))
-    handle(b, 1)
-    assert rows(latest_table(spark, store)) == once
-
-
-def test_unfinished_attempt_is_ignored(spark, visits, scratch):
-    store = scratch + "/store"
-    handle = upsert_anchors(store)
-    a, b = visits.randomSplit([0.5, 0.5], seed=21)
-    handle(a, 0)
-    # A write that died half-way: a folder with a partial file and no success marker.
-    broken = os.path.join(store, "table", "v=1-unfinished")
-    os.makedirs(broken)
-    with open(os.path.join(broken, "part-00000.parquet"), "wb") as f:
-        f.write(b"partial")
-    handle(b, 1)
-    assert rows(latest_table(spark, store)) == rows(last_visit_anchor(visits))
+    expected = rows(last_visit_anchor(visits))
+    assert rows(run_anchor_stream(spark, src, visits.schema, store, scratch + "/a")) == expected
+    # A new checkpoint takes in every file again, onto the kept store.
+    assert rows(run_anchor_stream(spark, src, visits.schema, store, scratch + "/b", 4)) == expected
+
+
+def test_features_after_a_restart_and_a_new_checkpoint(spark, visits, persons, scratch):
+    src, store = scratch + "/src", scratch + "/store"
+    first, second = visits.randomSplit([0.5, 0.5], seed=9)
+    write_files(first, src, 2, 3)
+    got = run_visit_feature_stream(spark, src, visits.schema, persons, store, scratch + "/a")
+    assert rows(got) == batch_features(first, persons)
+    write_files(second, src, 2, 4)
+    expected = batch_features(visits, persons)
+    assert rows(run_visit_feature_stream(spark, src, visits.schema, persons, store, scratch + "/a")) == expected
+    assert rows(run_visit_feature_stream(spark, src, visits.schema, persons, store, scratch + "/b", 3)) == expected
+    # A batch whose rows were appended a second time.
+    again = spark.read.parquet(store).limit(100).collect()
+    spark.createDataFrame(again, spark.read.parquet(store).schema).write.mode("append").parquet(store)
+    assert rows(stored_visit_features(spark, store, persons)) == expected
