@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional fraction, optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# The same in parts: sign, digits before and after the point, exponent.
+NUMBER_PARTS = r"^([+-]?)([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?$"
 # Year, month and day digits at characters 1-4, 6-7 and 9-10, any separators, anything after.
-DATE_PATTERN = r"^[0-9]{4}.[0-9]{2}.[0-9]{2}"
+DATE_PATTERN = r"(?s)^[0-9]{4}.[0-9]{2}.[0-9]{2}"
 WHITE_SPACE = " \t\n\x0b\f\r"
 
 
@@ -38,13 +40,17 @@ def parse_integer_text(c) -> Column:
     """The number in the text truncated toward zero as BIGINT ("-2.7" -> -2, "4.5e3" -> 4500);
     null for blank or unreadable text."""
     t = _trimmed(c)
-    # Without an exponent the digits before the point are the answer, whatever follows them.
-    whole = F.regexp_extract(t, "^[+-]?[0-9]+", 0)
-    plain = F.when(whole == "", F.lit(0).cast("bigint")).otherwise(whole.try_cast("bigint"))
-    as_decimal = t.try_cast("decimal(38,9)")
-    # Exponent forms beyond the decimal range still read through a double.
-    as_number = F.coalesce(as_decimal.try_cast("bigint"), t.try_cast("double").try_cast("bigint"))
-    return F.when(t.rlike(NUMBER_PATTERN), F.when(t.rlike("[eE]"), as_number).otherwise(plain))
+    # The point is moved in the text by the exponent; the digits before it are the answer, and no
+    # rounding takes place. Beyond 40 places either way, the result is 0 or no BIGINT anyhow.
+    sign, before, after, exponent = (F.regexp_extract(t, NUMBER_PARTS, part) for part in range(1, 5))
+    shift = F.when(exponent == "", 0).otherwise(F.coalesce(
+        exponent.try_cast("int"), F.when(exponent.startswith("-"), -10**6).otherwise(10**6)))
+    digits = F.concat(before, after)
+    point = F.length(before) + shift
+    zeros = F.repeat(F.lit("0"), F.greatest(F.least(point - F.length(digits), F.lit(40)), F.lit(0)))
+    whole = F.ltrim(F.concat(F.substr(digits, F.lit(1), F.greatest(point, F.lit(0))), zeros), F.lit("0"))
+    value = F.when(whole == "", F.lit(0).cast("bigint")).otherwise(F.concat(sign, whole).try_cast("bigint"))
+    return F.when(t.rlike(NUMBER_PATTERN), value)
 
 
 def date_text_valid(c) -> Column:

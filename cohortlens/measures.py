@@ -24,6 +24,7 @@ class WindowAggregates:
     def __init__(self, label: str, inside: str, masks: dict, catalog=None):
         self.label, self.inside, self.masks, self.catalog = label, inside, masks, catalog
         self.found = {}
+        self.many = {}
 
     def add(self, key: str, aggregate) -> str:
         """Ask for an aggregate (SQL text or a Column); returns the reference to its result."""
@@ -31,6 +32,12 @@ class WindowAggregates:
         self.found.setdefault(name, aggregate)
         return ident(name)
 
+    def add_many(self, column: str) -> str:
+        """Ask for the distinct values of a column that may have as many as there are rows."""
+        name = "_%s: many %s" % (self.label, column)
+        self.many[name] = column
+        return ident(name)
+
     def seen_masks(self, column: str) -> list:
         """Mask words of all categories that the window's values of `column` belong to."""
         return [self.add("categories %d of %s" % (k, column), "bit_or(CASE WHEN %s THEN %s END)" % (self.inside, word))
@@ -78,11 +85,16 @@ def days_since_first() -> Measure:
         "first", "CAST(-min(CASE WHEN %s THEN day_offset END) AS DOUBLE)" % a.inside), default=0.0)
 
 
-def distinct(column: str) -> Measure:
-    """Distinct non-null values. Meant for coded columns: the values of a group are held in memory."""
-    return Measure("%s_distinct_count" % column, lambda a: a.add(
-        "distinct " + column, "CAST(size(collect_set(CASE WHEN %s THEN %s END)) AS BIGINT)" % (a.inside, ident(column))),
-        (column,), additive=True)
+def distinct(column: str, many: bool = False) -> Measure:
+    """Distinct non-null values.
+
+    The values of a coded column are few, and a group's are held in memory. With `many`, as for row
+    ids, the events are first grouped by value and then counted, which needs a shuffle of its own but
+    spreads even one person's values over all tasks.
+    """
+    few = "CAST(size(collect_set(CASE WHEN %s THEN %s END)) AS BIGINT)"
+    return Measure("%s_distinct_count" % column, lambda a: a.add_many(column) if many else a.add(
+        "distinct " + column, few % (a.inside, ident(column))), (column,), additive=True)
 
 
 def total(column: str) -> Measure:

@@ -44,6 +44,17 @@ def tagged_events(stream: DataFrame, tspec: TableSpec, catalog: CategoryCatalog
     return stream, masks
 
 
+def distinct_values(events: DataFrame, key: str, column: str, windows: dict) -> DataFrame:
+    """Distinct non-null values of a column per key, for each {name: SQL test} in `windows`.
+
+    The first grouping is by key and value, so that no task gets all values of a large group. The
+    second adds up one row per key from each task.
+    """
+    values = events.where(F.col(column).isNotNull()).groupBy(key, column).agg(*[
+        F.bool_or(F.expr(inside)).alias(name) for name, inside in windows.items()])
+    return values.groupBy(key).agg(*[F.count_if(F.col(ident(name))).alias(name) for name in windows])
+
+
 def measure_events(events: DataFrame, key: str, tspec: TableSpec, windows: dict, masks: dict,
                    catalog: CategoryCatalog | None = None, presence_column: str | None = None) -> DataFrame:
     """One row per key: every measure in every window, where `windows` maps labels to SQL tests.
@@ -52,7 +63,7 @@ def measure_events(events: DataFrame, key: str, tspec: TableSpec, windows: dict,
     `_p_<window>_w<k>` tell which categories that column's events belong to, for scores. Every
     aggregate is SQL text handed to the JVM once, so hundreds of columns stay quick to plan.
     """
-    aggregates, results = {}, []
+    aggregates, results, many = {}, [], {}
     for label, inside in windows.items():
         window = WindowAggregates(label, inside, masks, catalog)
         results += ["%s AS %s" % (m.value(window), ident(output_name(tspec.table, m, label))) for m in tspec.measures]
@@ -60,8 +71,13 @@ def measure_events(events: DataFrame, key: str, tspec: TableSpec, windows: dict,
             results += ["coalesce(%s, 0L) AS %s" % (word, ident("_p_%s_w%d" % (label, k)))
                         for k, word in enumerate(window.seen_masks(presence_column))]
         aggregates.update(window.found)
+        for name, column in window.many.items():
+            many.setdefault(column, {})[name] = inside
+    aggregates = aggregates or {"_rows": F.count("*")}
     found = events.groupBy(key).agg(*[
         (a if isinstance(a, Column) else F.expr(a)).alias(name) for name, a in aggregates.items()])
+    for column, windows_of in many.items():
+        found = found.join(distinct_values(events, key, column, windows_of), key, "left")
     return found.selectExpr(ident(key), *results)
 
 

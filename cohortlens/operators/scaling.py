@@ -33,6 +33,23 @@ def pooled_stats(frames, columns) -> DataFrame:
     return wide.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
 
 
+def merged_stats(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The stats of two sets of rows together, from the stats of each (column_name, mean, std, n).
+
+    Squared deviations are moved to the common mean, so nothing is lost where the mean is large and the
+    spread small. A column that only one side has, or has values of, keeps that side's stats.
+    """
+    both = first.alias("a").join(second.alias("b"), "column_name", "full")
+    n, m, s = ([F.coalesce(F.col("%s.%s" % (side, c)), F.lit(0)) for side in "ab"] for c in ("n", "mean", "std"))
+    total, apart = n[0] + n[1], m[1] - m[0]
+    weight = n[1] / F.nullif(total, F.lit(0))
+    spread = (n[0] * s[0] * s[0] + n[1] * s[1] * s[1]) / F.nullif(total, F.lit(0)) + apart * apart * weight * (1 - weight)
+    one_sided = F.when(n[0] == 0, F.struct("b.mean", "b.std")).when(n[1] == 0, F.struct("a.mean", "a.std"))
+    merged = F.coalesce(one_sided, F.struct((m[0] + apart * weight).alias("mean"), F.sqrt(spread).alias("std")))
+    return both.select("column_name", merged.alias("m"), total.cast("bigint").alias("n")).select(
+        "column_name", "m.mean", "m.std", "n")
+
+
 def stats_dict(stats: DataFrame) -> dict:
     """{column: (mean, std)} from a stats frame; columns without stats are left out."""
     return {r["column_name"]: (r["mean"], r["std"]) for r in stats.collect()

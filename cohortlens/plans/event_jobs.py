@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,7 +106,7 @@ def condition_events_in_window(spark: SparkSession, root: str, windows=DEFAULT_W
 
 def distinct_condition_rows(spark: SparkSession, root: str) -> DataFrame:
     """The condition table without exact duplicate rows."""
-    return open_tables(spark, root, "condition_occurrence")["condition_occurrence"].distinct()
+    return distinct_rows(open_tables(spark, root, "condition_occurrence")["condition_occurrence"]).drop("copies")
 
 
 def sorted_extract(events: DataFrame, date_col: str, columns) -> DataFrame:
@@ -194,31 +196,36 @@ PROFILE_TABLES = ("visit_occurrence", "condition_occurrence", "drug_exposure", "
                   "observation", "procedure_occurrence", "observation_period", "death")
 
 
+def distinct_rows(df: DataFrame, count: str = "copies") -> DataFrame:
+    """Each distinct row once, with the number of its copies."""
+    return df.groupBy(*df.columns).agg(F.count("*").alias(count))
+
+
+PROFILE_METRICS = ("rows_total", "undated_rows", "no_concept_rows", "duplicate_rows", "unknown_person_rows")
+
+
 def profile_table(df: DataFrame, name: str, persons: DataFrame) -> DataFrame:
-    """(table_name, metric, value) rows for one table; combined later without a cross join."""
-    date_col = OMOP_TABLES[name].date_column
-    concept = PROFILE_CONCEPTS[name]
+    """One row with the table's name and its metrics.
+
+    The table is read once and grouped by whole rows. The groups are summed per person before they
+    meet `persons` (distinct person_id), so a hot person is a single row there.
+    """
+    date_col, concept = OMOP_TABLES[name].date_column, PROFILE_CONCEPTS[name]
     if name == "observation":
         # A number too big for an id is still a number, so validity decides and not the parsed value.
         undated = is_blank(date_col) | ~date_text_valid(date_col)
         no_concept = is_blank(concept) | ~integer_text_valid(concept)
     else:
-        undated = F.col(date_col).isNull()
-        no_concept = F.col(concept).isNull()
-    base = df.agg(F.count(F.lit(1)).alias("rows_total"), F.count_if(undated).alias("undated_rows"),
-                  F.count_if(no_concept).alias("no_concept_rows"))
-    metrics = base.select(F.explode(F.array(*[
-        F.struct(F.lit(m).alias("metric"), F.col(m).cast("bigint").alias("value"))
-        for m in ("rows_total", "undated_rows", "no_concept_rows")])).alias("e")).select("e.*")
-    distinct = df.distinct().agg(F.count(F.lit(1)).alias("value")).select(
-        F.lit("distinct_rows").alias("metric"), "value")
-    # Rows per person first: partial aggregation folds a hot person's rows map-side, so the
-    # anti join sees one row per person instead of every event.
-    per_person = df.groupBy(PERSON).agg(F.count(F.lit(1)).alias("n"))
-    unknown = per_person.join(persons, PERSON, "left_anti").agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("value")).select(
-        F.lit("unknown_person_rows").alias("metric"), "value")
-    return metrics.unionByName(distinct).unionByName(unknown).select(F.lit(name).alias("table_name"), "*")
+        undated, no_concept = F.col(date_col).isNull(), F.col(concept).isNull()
+    none, copies = F.lit(0).cast("bigint"), F.col("copies")
+    per_person = distinct_rows(df).groupBy(PERSON).agg(
+        F.sum(copies).alias("rows_total"), F.sum(F.when(undated, copies).otherwise(none)).alias("undated_rows"),
+        F.sum(F.when(no_concept, copies).otherwise(none)).alias("no_concept_rows"),
+        F.sum(copies - 1).alias("duplicate_rows"))
+    known = persons.select(PERSON, F.lit(True).alias("known"))
+    unknown = F.when(F.col("known").isNull(), F.col("rows_total")).otherwise(none)
+    return per_person.join(known, PERSON, "left").withColumn("unknown_person_rows", unknown).agg(*[
+        F.coalesce(F.sum(m), none).alias(m) for m in PROFILE_METRICS]).select(F.lit(name).alias("table_name"), "*")
 
 
 def validate_event_tables(spark: SparkSession, root: str, spec=None) -> DataFrame:
@@ -230,18 +237,5 @@ def validate_event_tables(spark: SparkSession, root: str, spec=None) -> DataFram
         d = OMOP_TABLES[ts.table]
         require_columns(t[ts.table], ts.table, [d.person_column, d.date_column] + list(ts.columns))
     persons = t["person"].select(PERSON).distinct()
-    parts = None
-    for name in PROFILE_TABLES:
-        if t.get(name) is None:
-            continue
-        p = profile_table(t[name], name, persons)
-        parts = p if parts is None else parts.unionByName(p)
-    m = F.col("metric")
-    agg = parts.groupBy("table_name").agg(*[
-        F.sum(F.when(m == k, F.col("value"))).cast("bigint").alias(k)
-        for k in ("rows_total", "undated_rows", "no_concept_rows", "distinct_rows", "unknown_person_rows")
-    ])
-    return agg.select("table_name", "rows_total", "undated_rows", "no_concept_rows",
-                      (F.col("rows_total") - F.col("distinct_rows")).alias("duplicate_rows"),
-                      "unknown_person_rows")
-
+    return reduce(DataFrame.unionByName, [
+        profile_table(t[name], name, persons) for name in PROFILE_TABLES if t.get(name) is not None])

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators.cohort import mortality_cohort
-from cohortlens.operators.scaling import pooled_stats, shift_scale as shift_scale_op, standardize, stats_dict
+from cohortlens.operators.scaling import merged_stats, pooled_stats, shift_scale as shift_scale_op, standardize, stats_dict
 from cohortlens.plans.common import anchors_of, open_tables
 from cohortlens.plans.feature_jobs import VISIT_FEATURES, visit_features_on
 from cohortlens.session import run_folder
-from cohortlens.sources.sidefiles import read_stats, write_stats
+from cohortlens.sources.sidefiles import read_counted_stats, read_stats, write_counted_stats, write_stats
 
 PERSON = "person_id"
 SCALED = ("age_at_last_visit",) + VISIT_FEATURES
@@ -22,10 +22,14 @@ SCALED = ("age_at_last_visit",) + VISIT_FEATURES
 
 def visit_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Person rows with age at the anchor and the six visit window features."""
-    t = open_tables(spark, root, "person", "visit_occurrence", "death")
-    anchors = anchors_of(t)
-    age = mortality_cohort(t["person"], anchors, t["death"]).select(PERSON, "age_at_last_visit")
-    return age.join(visit_features_on(t, anchors), PERSON).select(PERSON, *SCALED)
+    return visit_matrix_of(open_tables(spark, root, "person", "visit_occurrence"))
+
+
+def visit_matrix_of(tables: dict) -> DataFrame:
+    """The visit matrix of opened tables, person and visit_occurrence."""
+    anchors = anchors_of(tables)
+    age = mortality_cohort(tables["person"], anchors, None).select(PERSON, "age_at_last_visit")
+    return age.join(visit_features_on(tables, anchors), PERSON).select(PERSON, *SCALED)
 
 
 def stored_visit_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -47,6 +51,26 @@ def pooled_column_stats(spark: SparkSession, root: str, out: str | None = None)
     return stats
 
 
+def scaling_stats_update(spark: SparkSession, root: str) -> DataFrame:
+    """Saved stats of the first site, extended by the second site's matrix and saved again.
+
+    The first site's rows are read once, to fit its stats; the update works from the saved file alone.
+    """
+    out = run_folder(spark, "scaling_stats_update")
+    write_counted_stats(pooled_stats([visit_matrix(spark, root)], SCALED), out + "/first-site.stats")
+    second = open_tables(spark, root, "transfer_person", "transfer_visit")
+    new = visit_matrix_of({"person": second["transfer_person"], "visit_occurrence": second["transfer_visit"]})
+    extend_stats(spark, out + "/first-site.stats", new, out + "/both-sites.stats")
+    return read_counted_stats(spark, out + "/both-sites.stats")
+
+
+def extend_stats(spark: SparkSession, saved: str, matrix: DataFrame, out: str) -> None:
+    """Add a matrix to the saved stats of earlier ones and write the result to `out`."""
+    before = read_counted_stats(spark, saved)
+    columns = [r["column_name"] for r in before.select("column_name").collect()]
+    write_counted_stats(merged_stats(before, pooled_stats([matrix], columns)), out)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
 

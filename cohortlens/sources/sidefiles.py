@@ -2,6 +2,7 @@
 
 weights: `score,window,age_bin,w1,...,wn` per learned score, window and age bin.
 stats:   `column,mean,std`, or the column name alone when it has no stats.
+counted stats: `column,n,mean,std`, which can be extended.
 concept sets: a header line, then `name;id,id,...` per category.
 Files are small and written as a single part with `coalesce(1)`.
 """
@@ -37,12 +38,13 @@ def read_weights(spark: SparkSession, path: str, scores, windows) -> DataFrame:
     learned scores: every score, window and bin must appear once, with one weight per group."""
     learned = {s.name: s for s in scores if s.learned}
     raw = spark.read.text(path).where(F.trim("value") != "")
-    parts = F.split(F.col("value"), ",")
-    rows = raw.select(
-        parts[0].alias("score"), parts[1].alias("time_window"),
-        parts[2].try_cast("int").alias("age_bin"),
-        F.slice(parts, 4, F.size(parts)).alias("ws"),
-    )
+    # A score's name may hold commas, so lines are told apart by the names defined, longest first.
+    score = F.coalesce(F.lit(None), *[F.when(F.col("value").startswith(n + ","), F.lit(n))
+                                      for n in sorted(learned, key=len, reverse=True)])
+    parts = F.split(F.substr("value", F.length("score") + 2), ",")
+    rows = raw.withColumn("score", score).select(
+        "score", parts[0].alias("time_window"), parts[1].try_cast("int").alias("age_bin"),
+        F.slice(parts, 3, F.size(parts)).alias("ws"))
     # The shape is checked on the driver, over the lines of the defined scores only.
     rows = rows.where(F.col("score").isin(list(learned)))
     got = rows.select("score", "time_window", "age_bin", F.size("ws").alias("k")).collect()
@@ -79,6 +81,24 @@ def read_weights(spark: SparkSession, path: str, scores, windows) -> DataFrame:
     )
 
 
+def write_counted_stats(stats: DataFrame, path: str) -> None:
+    """`column,n,mean,std` per column, so that values of other sites can be added later."""
+    _write_lines(stats.select(F.concat_ws(",", F.col("column_name"), F.col("n").cast("string"), *[
+        F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("mean", "std")]).alias("value")), path)
+
+
+def read_counted_stats(spark: SparkSession, path: str) -> DataFrame:
+    """(column_name, mean, std, n) from a file of `write_counted_stats`."""
+    numbers = "^(.*),([0-9]+),([^,]*),([^,]*)$"
+    lines = spark.read.text(path).where(F.trim("value") != "")
+    wrong = lines.where(~F.col("value").rlike(numbers)).first()
+    if wrong is not None:
+        raise SideFileError("not a line of column, count, mean and std: %r" % wrong["value"])
+    name, n, mean, std = (F.regexp_extract("value", numbers, part) for part in range(1, 5))
+    return lines.select(name.alias("column_name"), mean.try_cast("double").alias("mean"),
+                        std.try_cast("double").alias("std"), n.cast("bigint").alias("n"))
+
+
 def write_stats(stats: DataFrame, path: str) -> None:
     """`column,mean,std` per column, or the name alone when mean or std is null."""
     line = F.when(F.col("mean").isNull() | F.col("std").isNull(), F.col("column_name")).otherwise(

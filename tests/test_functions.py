@@ -28,6 +28,9 @@ INTEGER_CASES = [
     ("123", 123, True), (" 123.0 ", 123, True), ("-2.7", -2, True), ("2.9", 2, True), ("4.5e3", 4500, True),
     ("+7", 7, True), (".5", 0, True), ("", None, True), ("   ", None, True), (None, None, True),
     ("\t12\n", 12, True), ("2.9999999999", 2, True), ("-.9", 0, True), ("99999999999999999999", None, True),
+    ("9.9999999999e0", 9, True), ("-9.99e1", -99, True), ("1234.5E-2", 12, True), ("1e-400", 0, True),
+    ("0.0000000001e12", 100, True), ("9223372036854775807", 2**63 - 1, True), ("-9223372036854775808.9", -2**63, True),
+    ("9.223372036854775807e18", 2**63 - 1, True), ("1e19", None, True), ("0e99999999999", 0, True), ("5.", 5, True),
     ("n/a", None, False), ("x12", None, False), ("--", None, False), ("1.2.3", None, False),
 ]
 
@@ -43,6 +46,7 @@ DATE_CASES = [
     (" 2019-02-03 10:30:00 ", dt.date(2019, 2, 3), True), ("2019-02-30", dt.date(2019, 3, 2), True),
     ("2020-02-30", dt.date(2020, 3, 1), True), ("2019-13-01", dt.date(2020, 1, 1), True),
     ("\t2019-02-03", dt.date(2019, 2, 3), True),
+    ("2019\n02\n03\nat noon", dt.date(2019, 2, 3), True),
     ("", None, True), (None, None, True), ("junk", None, False), ("2019-2-3", None, False),
     ("20190203", None, False),
 ]

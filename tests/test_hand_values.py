@@ -5,12 +5,15 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from golden import golden_tables
 
+from cohortlens import measures
 from cohortlens.operators.anchors import last_visit_anchor, window_bounds
+from cohortlens.operators.features import table_block
 from cohortlens.plans import cohort_jobs, coverage_jobs, event_jobs, feature_jobs, score_jobs
-from cohortlens.spec import DEFAULT_WINDOWS
+from cohortlens.spec import DEFAULT_WINDOWS, EventTable, TableSpec
 
 
 @pytest.fixture(scope="module")
@@ -93,3 +96,32 @@ def test_concept_set_coverage(spark, root, scratch):
     assert rows(got.where("matching_rows > 0"), "category", "table_name", "set_ids", "used_ids", "matching_rows",
                 "persons") == [("A, or a", "condition_occurrence", 2, 2, 6, 3), ("A, or a", "observation", 2, 1, 1, 1),
                                ("B;b", "condition_occurrence", 1, 1, 3, 3)]
+
+
+def test_profile_counts(spark):
+    # Four copies of one row, a person that is not registered, and a row lacking date and concept.
+    rows = [(1, 7, 10, "2020-01-01")] * 4 + [(2, 8, None, "2020-01-01"), (3, 7, None, None), (4, 7, 11, None), (4, 7, 12, None)]
+    conditions = spark.createDataFrame(rows, "condition_occurrence_id bigint, person_id bigint, condition_concept_id bigint, "
+                                             "condition_start_date string")
+    persons = spark.createDataFrame([(7,), (9,)], "person_id bigint")
+    got = event_jobs.profile_table(conditions, "condition_occurrence", persons)
+    assert got.columns == ["table_name", *event_jobs.PROFILE_METRICS]
+    assert tuple(got.first()) == ("condition_occurrence", 8, 3, 2, 3, 1)
+    assert tuple(event_jobs.profile_table(conditions.where("false"), "condition_occurrence", persons).first())[1:] == (0,) * 5
+    assert {r["condition_occurrence_id"]: r["copies"] for r in event_jobs.distinct_rows(conditions).where(
+        "condition_occurrence_id < 4").collect()} == {1: 4, 2: 1, 3: 1}
+
+
+def test_distinct_counts_of_many_values(spark):
+    # Person 1 has half of 40,000 rows, each with an id of its own and every id twice.
+    events = spark.range(40_000).selectExpr(
+        "if(id % 2 = 0, 1, id) AS person_id", "id div 4 AS row_id", "date_sub(DATE'2020-01-01', int(id % 800)) AS event_date")
+    anchors = events.select("person_id").distinct().selectExpr("person_id", "DATE'2020-01-01' AS anchor_date")
+    counted = []
+    for many in (True, False):
+        spec = TableSpec("t", (measures.distinct("row_id", many), measures.rows()), EventTable("t", "event_date"))
+        block = table_block(events.withColumn("_order", F.lit(0)), anchors, spec, DEFAULT_WINDOWS)
+        counted.append(sorted(map(tuple, block.collect())))
+    assert counted[0] == counted[1] and counted[0][0][0] == 1 and counted[0][0][1] + counted[0][0][3] == 10_000
+    only = TableSpec("t", (measures.distinct("row_id", True),), EventTable("t", "event_date"))
+    assert table_block(events.withColumn("_order", F.lit(0)), anchors, only, DEFAULT_WINDOWS).count() == len(counted[0])

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import math
 
+import pytest
+
 from cohortlens.operators.scaling import pooled_stats, shift_scale, standardize, stats_dict
-from cohortlens.sources.sidefiles import read_stats, write_stats
+from cohortlens.plans.scaling_jobs import extend_stats
+from cohortlens.sources.sidefiles import read_counted_stats, read_stats, write_counted_stats, write_stats
 
 SCHEMA = "person_id bigint, x double, k double, e double"
 
@@ -63,3 +66,20 @@ def test_stats_line_without_three_fields_has_no_stats(spark, scratch):
     spark.createDataFrame([("x,1.0,2.0",), ("y",), ("z,1.0",), ("w,1,2,3",)], "value string") \
         .coalesce(1).write.text(path)
     assert stats_dict(read_stats(spark, path)) == {"x": (1.0, 2.0)}
+
+
+def test_merged_stats_equal_a_fit_of_all_rows(spark, scratch):
+    # Large values that differ little, a column with one value, one that only the last site has, an empty one.
+    sites = [[(1e9 + i, 7.0 if i == 1 else None, None, None) for i in range(5)],
+             [(1e9 + 0.5, None, None, None)], [(None, None, 3.0, None), (1e9 - 2, None, 5.0, None)]]
+    frames = [spark.createDataFrame(s, "a double, b double, `c, d` double, e double") for s in sites]
+    names = frames[0].columns
+    write_counted_stats(pooled_stats(frames[:1], names), scratch + "/1")
+    extend_stats(spark, scratch + "/1", frames[1], scratch + "/2")
+    extend_stats(spark, scratch + "/2", frames[2], scratch + "/3")
+    got = {r["column_name"]: tuple(r)[1:] for r in read_counted_stats(spark, scratch + "/3").collect()}
+    values = [1e9 + i for i in range(5)] + [1e9 + 0.5, 1e9 - 2]
+    mean = sum(v - 1e9 for v in values) / 7
+    std = (sum((v - 1e9 - mean) ** 2 for v in values) / 7) ** 0.5
+    assert got["a"] == (pytest.approx(1e9 + mean, rel=1e-15), pytest.approx(std, rel=1e-6), 7)
+    assert got["b"] == (7.0, 0.0, 1) and got["c, d"] == (4.0, 1.0, 2) and got["e"] == (None, None, 0)

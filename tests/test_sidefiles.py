@@ -60,3 +60,13 @@ def test_concept_set_lists(spark, scratch):
     write_lines(spark, ["name;ids", "A;10,11", "B;11, 20,20", "C;"], path)
     got = sorted(tuple(r) for r in read_concept_set_lists(spark, path).collect())
     assert got == [("A", 10), ("A", 11), ("B", 11), ("B", 20)]
+
+
+def test_score_names_with_commas_survive(spark, scratch):
+    terms = [(name, 1, "A", None) for name in ("Heart, lungs", "Heart", "Heart, lungs, all")]
+    scores = load_scores(spark.createDataFrame(terms, "score string, group_no int, category string, weight int"))
+    rows = [(s.name, w.label, b, 1, len(s.name) + b / 10) for s in scores for w in DEFAULT_WINDOWS for b in range(3)]
+    write_weights(spark.createDataFrame(rows, "score string, time_window string, age_bin int, group_no int, weight double"),
+                  scratch + "/weights")
+    back = read_weights(spark, scratch + "/weights", scores, DEFAULT_WINDOWS)
+    assert sorted(map(tuple, back.collect())) == sorted(rows)
