@@ -1,7 +1,7 @@
 """Command line for the two jobs, for `python -m cohortlens` or spark-submit of this file.
 
   features <tables> <out> [--with-time-lags] [--input-format csv] [--output-format csv]
-           [--weights <file>]
+           [--delimiter ;] [--line-end crlf] [--weights <file>]
       Compute the feature matrix of a folder of tables into <out>/features.<format>, with the
       learned weights in <out>/score-weights (or score with the given weights file instead).
 
@@ -23,6 +23,8 @@ from pyspark.sql import SparkSession
 
 from cohortlens.session import RECOMMENDED_CONF
 
+LINE_ENDS = {"lf": "\n", "crlf": "\r\n", "cr": "\r"}
+
 
 def session() -> SparkSession:
     spark = SparkSession.builder.appName("cohortlens").getOrCreate()
@@ -40,6 +42,8 @@ def parser() -> argparse.ArgumentParser:
     f.add_argument("out")
     f.add_argument("--with-time-lags", action="store_true")
     f.add_argument("--input-format", choices=("parquet", "csv"), default="parquet")
+    f.add_argument("--delimiter", default=",", help="between the cells of CSV input")
+    f.add_argument("--line-end", choices=tuple(LINE_ENDS), help="of CSV input; needed if cells hold line breaks")
     f.add_argument("--output-format", choices=("parquet", "csv"), default="parquet")
     f.add_argument("--weights", help="learned-weights file to score with instead of fitting")
     s = sub.add_parser("standardize", help="z-score feature matrices with pooled statistics")
@@ -55,16 +59,18 @@ def parser() -> argparse.ArgumentParser:
 def run_features(spark: SparkSession, args) -> None:
     from cohortlens.operators.scores import load_scores
     from cohortlens.plans.jobs import run_feature_job
+    from cohortlens.sources.records import TextLayout
     from cohortlens.sources.sidefiles import read_weights
     from cohortlens.sources.tables import read_table
     from cohortlens.spec import default_spec
 
     spec = default_spec(with_time_lags=args.with_time_lags)
+    fmt = TextLayout(args.delimiter, LINE_ENDS.get(args.line_end)) if args.input_format == "csv" else "parquet"
     weights = None
     if args.weights:
-        score_term = read_table(spark, args.tables, "score_term", args.input_format)
+        score_term = read_table(spark, args.tables, "score_term", fmt)
         weights = read_weights(spark, args.weights, load_scores(score_term), spec.windows)
-    run_feature_job(spark, args.tables, args.out, spec, args.input_format, args.output_format, weights)
+    run_feature_job(spark, args.tables, args.out, spec, fmt, args.output_format, weights)
 
 
 def run_standardize(spark: SparkSession, args) -> None:

@@ -171,14 +171,13 @@ def expand_counts(df: DataFrame, count_col: str, chunk: int = 100_000) -> DataFr
 def event_gaps(stream: DataFrame) -> DataFrame:
     """(person_id, gap_days): one row per dated event after each person's first.
 
-    Each new date carries the gap from the previous date; the other n - 1 rows of a date carry 0.
+    Each new date carries the gap from the previous date; the other n - 1 rows of a date carry 0. Both
+    kinds come from one pass over the counted dates.
     """
-    rows = gap_rows(daily_counts(stream))
-    firsts = rows.where(F.col("g").isNotNull()).select(PERSON, F.col("g").cast("int").alias("gap_days"))
-    zeros = expand_counts(
-        rows.select(PERSON, "event_date", (F.col("n") - 1).alias("z")), "z"
-    ).select(PERSON, F.lit(0).alias("gap_days"))
-    return firsts.unionByName(zeros)
+    gaps = F.array(F.struct(F.col("g").cast("int").alias("gap_days"), F.col("g").isNotNull().cast("bigint").alias("k")),
+                   F.struct(F.lit(0).alias("gap_days"), (F.col("n") - 1).alias("k")))
+    rows = gap_rows(daily_counts(stream)).select(PERSON, "event_date", F.explode(gaps).alias("x"))
+    return expand_counts(rows.select(PERSON, "event_date", "x.*"), "k").select(PERSON, "gap_days")
 
 
 def dates_by_person(stream_with_nulls: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -38,16 +40,11 @@ def model_inputs(features: DataFrame, stats: dict) -> DataFrame:
 
 
 def fit_risk_model(features: DataFrame, folder: str, penalty: float = 0.01) -> None:
-    """Fit the scaling and a logistic regression over anchored persons and save both below `folder`.
-
-    The loss is the mean log loss plus penalty / 2 times the squared coefficients; it has a single
-    minimum, which the tight tolerance reaches whatever the order of the rows.
-    """
+    """Fit the scaling and a logistic regression over anchored persons and save both below `folder`."""
     columns = [c for c in features.columns if c not in (PERSON, "anchor_date", LABEL)]
     write_stats(pooled_stats([features], columns), folder + "/scaling.stats")
     inputs = model_inputs(features, stats_dict(read_stats(features.sparkSession, folder + "/scaling.stats")))
-    LogisticRegression(regParam=penalty, standardization=False, family="binomial", tol=1e-12,
-                       maxIter=1000).fit(inputs).save(folder + "/model")
+    fitted_on(inputs, penalty).save(folder + "/model")
 
 
 def score_risk(features: DataFrame, folder: str) -> DataFrame:
@@ -57,6 +54,16 @@ def score_risk(features: DataFrame, folder: str) -> DataFrame:
     return scored.select(PERSON, "label", vector_to_array("probability")[1].alias("risk"))
 
 
+def fitted_on(inputs: DataFrame, penalty: float = 0.01) -> LogisticRegressionModel:
+    """The logistic regression of `model_inputs`.
+
+    The loss is the mean log loss plus penalty / 2 times the squared coefficients; it has a single
+    minimum, which the tight tolerance reaches whatever the order of the rows.
+    """
+    return LogisticRegression(regParam=penalty, standardization=False, family="binomial", tol=1e-12,
+                              maxIter=1000).fit(inputs)
+
+
 def mortality_risk(spark: SparkSession, root: str) -> DataFrame:
     """Each anchored person's risk of dying within 180 days of the last visit. The features are
     stored once; without any anchored person there is nothing to fit and the result is empty."""
@@ -84,6 +91,47 @@ def ranking_quality(values: DataFrame, keys: list) -> DataFrame:
     return totals.select(*keys, "positives", "negatives", F.when(pairs > 0, F.col("won") / pairs).alias("auc"))
 
 
+def cross_validated(inputs: DataFrame, folds: int = 5) -> DataFrame:
+    """(person_id, label, fold, risk): each person's risk by the model of the persons in other folds.
+
+    A person's fold is the remainder of the id. Where the other folds hold a single label, the risk is
+    that label.
+    """
+    inputs = inputs.withColumn("fold", F.pmod(F.col(PERSON), F.lit(folds)).cast("int"))
+    sizes = {r["fold"]: (r["n"], r["ones"]) for r in inputs.groupBy("fold").agg(
+        F.count("*").alias("n"), F.sum("label").alias("ones")).collect()}
+    parts = []
+    for fold in sorted(sizes):
+        own, others = inputs.where(F.col("fold") == fold), inputs.where(F.col("fold") != fold)
+        n, ones = (sum(size[k] for f, size in sizes.items() if f != fold) for k in (0, 1))
+        if 0 < ones < n:
+            risk = vector_to_array("probability")[1]
+            own = fitted_on(others).transform(own)
+        else:
+            risk = F.lit(float(ones > 0))
+        parts.append(own.select(PERSON, "label", "fold", risk.alias("risk")))
+    return reduce(DataFrame.union, parts) if parts else inputs.selectExpr(PERSON, "label", "fold", "0D AS risk")
+
+
+def mortality_risk_validation(spark: SparkSession, root: str) -> DataFrame:
+    """How well the mortality model ranks persons it was not fitted on, and how closely it foretells
+    their deaths, per fold of a five-fold cross-validation. Scaling comes from all persons."""
+    out = run_folder(spark, "mortality_risk_validation")
+    risk_features(spark, root).write.parquet(out + "/features")
+    features = spark.read.parquet(out + "/features")
+    columns = [c for c in features.columns if c not in (PERSON, "anchor_date", LABEL)]
+    inputs = model_inputs(features, stats_dict(pooled_stats([features], columns)))
+    cross_validated(inputs).write.parquet(out + "/risks")
+    risks = spark.read.parquet(out + "/risks")
+    error = F.col("risk") - F.col("label")
+    calibration = risks.groupBy("fold").agg(
+        F.count("*").alias("persons"), F.sum("label").cast("bigint").alias("deaths"),
+        F.sum("risk").alias("expected_deaths"), F.avg(error * error).alias("brier"))
+    # Risks that differ by less than the fit's accuracy tie.
+    ranked = risks.select("fold", F.round("risk", 6).alias("value"), (F.col("label") == 1).alias("positive"))
+    return calibration.join(ranking_quality(ranked, ["fold"]).select("fold", "auc"), "fold")
+
+
 def score_discrimination(spark: SparkSession, root: str) -> DataFrame:
     """How well each comorbidity score ranks persons who die within 180 days of their last visit
     above the others, over anchored persons."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.normalize import parse_date_text, parse_integer_text
 from cohortlens.plans.feature_matrix import FeatureResult
+from cohortlens.sources.records import TextLayout, read_quoted_text
 from cohortlens.spec import FeatureSpec
 
 # Measure columns read as doubles, per table.
@@ -47,20 +48,24 @@ def type_column(table: str, name: str):
     return F.nullif(c, F.lit("")).alias(name)
 
 
-def read_csv_table(spark: SparkSession, path: str, table: str, sep: str = ",", multi_line: bool = False) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, table: str, sep: str = ",", line_end: str | None = None) -> DataFrame:
     """Read one headered CSV table as text and type its columns by name.
 
     Quotes inside quoted cells are doubled. A row with another number of cells than the header stops
-    the job. Cells with line breaks need `multi_line`, which reads each file in one task.
+    the job. Cells may hold line breaks if `line_end` says how rows end.
     """
-    raw = spark.read.options(header=True, sep=sep, inferSchema=False, quote='"', escape='"', multiLine=multi_line,
-                             mode="FAILFAST", columnPruning=False).csv(path)
+    layout = TextLayout(sep, line_end)
+    if line_end is None:
+        raw = spark.read.options(header=True, columnPruning=False, **layout.options()).csv(path)
+    else:
+        raw = read_quoted_text(spark, path, layout)
     return raw.select(*[type_column(table, c) for c in raw.columns])
 
 
-def features_from_csv_folder(spark: SparkSession, root: str, out: str, spec: FeatureSpec | None = None) -> FeatureResult:
+def features_from_csv_folder(spark: SparkSession, root: str, out: str, spec: FeatureSpec | None = None,
+                             layout: TextLayout = TextLayout()) -> FeatureResult:
     """Read `<root>/<table>.csv` tables, compute the feature matrix and write it as headered CSV
     to `<out>/features.csv` (with learned weights in `<out>/score-weights`)."""
     from cohortlens.plans.jobs import run_feature_job
 
-    return run_feature_job(spark, root, out, spec, fmt="csv", output_format="csv")
+    return run_feature_job(spark, root, out, spec, fmt=layout, output_format="csv")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from cohortlens.sources.records import TextLayout, read_quoted_text
 from cohortlens.sources.tables import require_columns
 
 # Columns of a drug extract and their types.
@@ -33,10 +34,9 @@ def import_extract(spark: SparkSession, path: str, out: str, columns: str = DRUG
     """Import headered text files below `path` as a table at `out`, finding columns by name.
 
     Cells with the delimiter, quotes or line breaks stand in double quotes, with inner quotes doubled.
-    As cells may hold line breaks, one task reads each file, so a large extract should come in many.
+    Large files are read by several tasks each.
     """
-    raw = spark.read.options(header=True, sep=sep, lineSep=line_end, quote='"', escape='"', multiLine=True,
-                             mode="FAILFAST", columnPruning=False, inferSchema=False).csv(path)
+    raw = read_quoted_text(spark, path, TextLayout(sep, line_end))
     schema = StructType.fromDDL(columns)
     require_columns(raw, path, schema.names)
     raw.select(*[typed_cell(f, f.name in required) for f in schema]).write.parquet(out)

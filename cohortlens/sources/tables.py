@@ -1,5 +1,7 @@
 """Opening a folder of tables: one Parquet (or CSV) dataset per table name.
 
+The format is "parquet", "csv", or a `TextLayout` for CSV with another delimiter or line end.
+
 Only the columns a job uses are ever selected, so Parquet scans read just those columns.
 """
 
@@ -8,6 +10,8 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlens.sources.records import TextLayout
+
 REQUIRED_TABLES = ("person", "visit_occurrence")
 OPTIONAL_TABLES = ("death",)
 
@@ -20,11 +24,11 @@ class MissingColumnError(ValueError):
     """A column the spec needs is absent from a table."""
 
 
-def table_path(root: str, name: str, fmt: str = "parquet") -> str:
-    return "%s/%s.%s" % (root.rstrip("/"), name, fmt)
+def table_path(root: str, name: str, fmt: str | TextLayout = "parquet") -> str:
+    return "%s/%s.%s" % (root.rstrip("/"), name, "csv" if isinstance(fmt, TextLayout) else fmt)
 
 
-def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
+def read_table(spark: SparkSession, root: str, name: str, fmt: str | TextLayout = "parquet",
                optional: bool = False) -> DataFrame | None:
     """Read one table; a missing optional table gives None, a missing required one an error."""
     path = table_path(root, name, fmt)
@@ -33,7 +37,8 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
             return spark.read.parquet(path)
         from cohortlens.sources.csv import read_csv_table
 
-        return read_csv_table(spark, path, name)
+        layout = fmt if isinstance(fmt, TextLayout) else TextLayout()
+        return read_csv_table(spark, path, name, layout.sep, layout.line_end)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             if optional:
@@ -42,7 +47,7 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
         raise
 
 
-def load_dataset(spark: SparkSession, root: str, names, fmt: str = "parquet", optional=()) -> dict:
+def load_dataset(spark: SparkSession, root: str, names, fmt: str | TextLayout = "parquet", optional=()) -> dict:
     """Open `names` (and the `optional` names) below `root`. person and visit_occurrence must
     exist; death and the `optional` tables may be absent (their entry is then None); any other
     listed table must exist."""
