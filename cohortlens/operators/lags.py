@@ -90,44 +90,82 @@ def _code_col(code: float) -> str:
     return "c_" + str(code).replace("-", "m").replace(".", "_")
 
 
-def lag_stats(rows: DataFrame, keys=(), prefix: str = "") -> DataFrame:
-    """Per (*keys, person): `<prefix>{mean,std,min,max,rel_diff_most_freq}` from `gap_rows`.
+# Names of the code counts in a summary.
+CODE_COLUMNS = tuple(_code_col(c) for c in TREND_CODES)
+
+
+def lag_summary(rows: DataFrame, keys=()) -> DataFrame:
+    """One row per (*keys, person) from `gap_rows`, which says all about the gaps of a period.
+
+    Besides exact sums, extremes and code counts it keeps the first and last date and gap, so that the
+    summary of the next period can be joined on (see `merged_summaries`).
+    """
+    zero = "CAST(0 AS DECIMAL(38,0))"
+    return rows.groupBy(*keys, PERSON).agg(
+        F.expr("sum(n)").alias("N"), F.min("event_date").alias("first_date"), F.max("event_date").alias("last_date"),
+        F.expr("CASE WHEN min_by(n, event_date) >= 2 THEN 0 "
+               "ELSE min_by(g, event_date) FILTER (WHERE g IS NOT NULL) END").alias("first_gap"),
+        F.expr("CASE WHEN max_by(n, event_date) >= 2 THEN 0 ELSE max_by(g, event_date) END").alias("last_gap"),
+        F.expr("CAST(coalesce(sum(g), 0) AS DECIMAL(38,0))").alias("sg"),
+        F.expr("coalesce(sum(CAST(g AS DECIMAL(38,0)) * CAST(g AS DECIMAL(38,0))), %s)" % zero).alias("sg2"),
+        F.expr("CASE WHEN max(n) >= 2 THEN 0 ELSE min(g) END").alias("ming"),
+        F.expr("coalesce(max(g), CASE WHEN max(n) >= 2 THEN 0 END)").alias("maxg"),
+        *[F.expr("sum(%s)" % c).alias(c) for c in CODE_COLUMNS],
+    )
+
+
+def merged_summaries(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The summary of two periods from the summaries of each, without their events.
+
+    What they lack is the gap from the last date of one to the first of the other, and the codes of the
+    two pairs of gaps it makes. A person who has later events before the end of the earlier ones stops
+    the job, since then neither summary says what lies between.
+    """
+    both = earlier.alias("a").join(later.alias("b"), PERSON, "full")
+    between = "datediff(b.first_date, a.last_date)"
+    codes = ("CASE WHEN a.N >= 2 AND b.N >= 1 THEN %s END" % trend_code_sql("a.last_gap", between),
+             "CASE WHEN a.N >= 1 AND b.N >= 2 THEN %s END" % trend_code_sql(between, "b.first_gap"))
+    overlap = ("CASE WHEN %s < 0 THEN raise_error('the periods overlap for person ' || %s) ELSE a.first_date END"
+               % (between, PERSON))
+    return both.selectExpr(
+        PERSON, "coalesce(a.N, 0L) + coalesce(b.N, 0L) AS N", "coalesce(%s, b.first_date) AS first_date" % overlap,
+        "coalesce(b.last_date, a.last_date) AS last_date",
+        "coalesce(a.first_gap, %s, b.first_gap) AS first_gap" % between,
+        "coalesce(b.last_gap, %s, a.last_gap) AS last_gap" % between,
+        "CAST(coalesce(a.sg, 0) + coalesce(b.sg, 0) + coalesce(%s, 0) AS DECIMAL(38,0)) AS sg" % between,
+        "CAST(coalesce(a.sg2, 0) + coalesce(b.sg2, 0) + coalesce({g} * CAST({g} AS BIGINT), 0) AS DECIMAL(38,0)) AS sg2"
+        .format(g=between),
+        "least(a.ming, b.ming, %s) AS ming" % between, "greatest(a.maxg, b.maxg, %s) AS maxg" % between,
+        *["coalesce(a.{c}, 0L) + coalesce(b.{c}, 0L) + {new} AS {c}".format(c=column, new=" + ".join(
+            "CASE WHEN %s = %rD THEN 1L ELSE 0L END" % (pair, code) for pair in codes))
+          for column, code in zip(CODE_COLUMNS, TREND_CODES)])
+
+
+def stats_of_summary(summary: DataFrame, keys=(), prefix: str = "") -> DataFrame:
+    """Per (*keys, person): `<prefix>{mean,std,min,max,rel_diff_most_freq}`.
 
     Stats need two rows and the trend three; otherwise they are null. std is the population
     standard deviation, from exact integer sums (the sum of squares as a 38-digit decimal).
     The trend is the most frequent code, the lowest code winning ties.
     """
-    keys = list(keys)
-    codes = [_code_col(c) for c in TREND_CODES]
-    agg = rows.groupBy(*keys, PERSON).agg(
-        F.expr("sum(n)").alias("N"),
-        F.expr("CAST(coalesce(sum(g), 0) AS DECIMAL(38,0))").alias("sg"),
-        F.expr("coalesce(sum(CAST(g AS DECIMAL(38,0)) * CAST(g AS DECIMAL(38,0))), CAST(0 AS DECIMAL(38,0)))")
-        .alias("sg2"),
-        F.expr("min(g)").alias("ming"),
-        F.expr("max(g)").alias("maxg"),
-        F.expr("max(n)").alias("maxn"),
-        *[F.expr("sum(%s)" % c).alias(c) for c in codes],
-    )
     m = "(N - 1)"
     var = ("CAST(CAST(%s AS DECIMAL(38,0)) * sg2 - sg * sg AS DOUBLE) / (CAST(%s AS DOUBLE) * CAST(%s AS DOUBLE))"
            % (m, m, m))
     best = "greatest(%s)" % ", ".join("named_struct('k', %s, 'neg', %rD)" % (c, -code)
-                                      for c, code in zip(codes, TREND_CODES))
-    return agg.selectExpr(
+                                      for c, code in zip(CODE_COLUMNS, TREND_CODES))
+    return summary.selectExpr(
         *keys, PERSON,
         "CASE WHEN N >= 2 THEN CAST(sg AS DOUBLE) / CAST(%s AS DOUBLE) END AS %s" % (m, ident(prefix + "mean")),
         "CASE WHEN N >= 2 THEN sqrt(greatest(%s, 0.0D)) END AS %s" % (var, ident(prefix + "std")),
-        "CASE WHEN N >= 2 THEN CAST(CASE WHEN maxn >= 2 THEN 0 ELSE ming END AS DOUBLE) END AS %s"
-        % ident(prefix + "min"),
-        "CASE WHEN N >= 2 THEN CAST(coalesce(maxg, 0) AS DOUBLE) END AS %s" % ident(prefix + "max"),
+        "CASE WHEN N >= 2 THEN CAST(ming AS DOUBLE) END AS %s" % ident(prefix + "min"),
+        "CASE WHEN N >= 2 THEN CAST(maxg AS DOUBLE) END AS %s" % ident(prefix + "max"),
         "CASE WHEN N >= 3 THEN -(%s).neg END AS %s" % (best, ident(prefix + "rel_diff_most_freq")),
     )
 
 
 def time_lag_features(stream: DataFrame, table: str) -> DataFrame:
     """Per person with dated rows: `<table>_time_lag_{mean,std,min,max,rel_diff_most_freq}`."""
-    return lag_stats(gap_rows(daily_counts(stream)), (), table + "_time_lag_")
+    return stats_of_summary(lag_summary(gap_rows(daily_counts(stream))), (), table + "_time_lag_")
 
 
 def time_lag_features_many(streams: dict) -> DataFrame:
@@ -142,7 +180,7 @@ def time_lag_features_many(streams: dict) -> DataFrame:
     for i, n in enumerate(names):
         part = streams[n].select(F.lit(i).alias("src"), PERSON, "event_date")
         union = part if union is None else union.unionByName(part)
-    per = lag_stats(gap_rows(daily_counts(union, ["src"]), ["src"]), ["src"], "x_")
+    per = stats_of_summary(lag_summary(gap_rows(daily_counts(union, ["src"]), ["src"]), ["src"]), ["src"], "x_")
     return per.groupBy(PERSON).agg(*[
         F.expr("max(CASE WHEN src = %d THEN x_%s END)" % (i, s)).alias("%s_time_lag_%s" % (n, s))
         for i, n in enumerate(names) for s in LAG_SUFFIXES

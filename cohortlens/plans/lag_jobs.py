@@ -3,10 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlens.operators.events import event_stream
-from cohortlens.operators.lags import event_gaps, time_lag_features
+from cohortlens.operators.lags import (
+    daily_counts,
+    event_gaps,
+    gap_rows,
+    lag_summary,
+    merged_summaries,
+    stats_of_summary,
+    time_lag_features,
+)
 from cohortlens.plans.common import open_tables, person_rows
+from cohortlens.session import run_folder
 
 PERSON = "person_id"
 STATS = ("mean", "std", "min", "max")
@@ -59,3 +69,20 @@ def visit_time_lag_trend(spark: SparkSession, root: str) -> DataFrame:
 def condition_time_lag_trend(spark: SparkSession, root: str) -> DataFrame:
     """The most frequent relative change between consecutive condition gaps."""
     return lag_stats_on_persons(spark, root, "condition_occurrence", ("rel_diff_most_freq",))
+
+
+def visit_time_lag_update(spark: SparkSession, root: str, until: str = "2018-12-31") -> DataFrame:
+    """Statistics and trend of visit gaps, brought up to date from a saved summary.
+
+    A first run saves each person's summary of the visits up to a date. The update reads that and the
+    later visits only, and saves the summary of both for the next one.
+    """
+    out = run_folder(spark, "visit_time_lag_update")
+    t = open_tables(spark, root, "person", "visit_occurrence")
+    visits = event_stream(t["visit_occurrence"], "visit_occurrence")
+    earlier, later = visits.where(F.col("event_date") <= until), visits.where(F.col("event_date") > until)
+    lag_summary(gap_rows(daily_counts(earlier))).write.parquet(out + "/until-%s" % until)
+    saved = spark.read.parquet(out + "/until-%s" % until)
+    merged_summaries(saved, lag_summary(gap_rows(daily_counts(later)))).write.parquet(out + "/now")
+    lags = stats_of_summary(spark.read.parquet(out + "/now"), (), "visit_occurrence_time_lag_")
+    return person_rows(t).join(lags, PERSON, "left")

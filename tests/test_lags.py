@@ -10,7 +10,17 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlens.operators.lags import dates_by_person, event_gaps, time_lag_features, trend_code, trend_code_sql
+from cohortlens.operators.lags import (
+    daily_counts,
+    dates_by_person,
+    event_gaps,
+    gap_rows,
+    lag_summary,
+    merged_summaries,
+    time_lag_features,
+    trend_code,
+    trend_code_sql,
+)
 
 BASE = dt.date(2015, 1, 1)
 
@@ -136,3 +146,26 @@ def test_many_tables_at_once_equal_one_at_a_time(spark):
         for k, v in r.items():
             w = one[p].get(k)
             assert (v is None and w is None) or abs(v - w) < 1e-12, (p, k, v, w)
+
+
+@pytest.mark.parametrize("seed", [21, 22, 23])
+def test_summaries_of_adjacent_periods_merge(spark, seed):
+    rows = [r for r in random_rows(seed) if r[1] is not None]
+    # Visits of one day may lie on both sides, as two periods can share a date.
+    cuts = sorted(BASE + dt.timedelta(days=d) for d in random.Random(seed).sample(range(1, 60), 2))
+    parts = [[], [], []]
+    for i, (p, d) in enumerate(rows):
+        k = sum(d > c for c in cuts)
+        parts[k + (k < 2 and d == cuts[k] and i % 2)].append((p, d))
+    whole, *later = [lag_summary(gap_rows(daily_counts(stream_of(spark, part)))) for part in parts]
+    for summary in later:
+        whole = merged_summaries(whole, summary)
+    direct = lag_summary(gap_rows(daily_counts(stream_of(spark, rows))))
+    assert sorted(map(str, whole.select(direct.columns).collect())) == sorted(map(str, direct.collect()))
+
+
+def test_overlapping_periods_stop_the_job(spark):
+    a, b = (lag_summary(gap_rows(daily_counts(stream_of(spark, [(1, BASE + dt.timedelta(days=d)) for d in days]))))
+            for days in ((0, 5), (3, 9)))
+    with pytest.raises(Exception, match="overlap"):
+        merged_summaries(a, b).collect()
