@@ -25,8 +25,10 @@ SEQUENCE_TOKENS = 4096
 END_ID = 2
 CACHE_WORDS = 1_000_000
 
-# A blank or a change to an ASCII sign always ends a token, so these runs can be encoded apart.
-RUN = re.compile(r"[^ \t-\r!-/:-@\[-`{-~]+|[!-/:-@\[-`{-~][^ \t-\r]*")
+# Runs that can be encoded apart. A token ends at every blank, and between an ASCII letter or digit and
+# an ASCII sign. It may go on between other signs and ASCII ones, as in the end of “Hello”, so there is
+# no cut there.
+RUN = re.compile(r"[^ \t-\r!-/:-@\[-`{-~]*[0-9A-Za-z](?=[!-/:-@\[-`{-~])|[^ \t-\r]+")
 
 
 class RunIds(dict):

@@ -117,6 +117,23 @@ def test_pieces_rebuild_every_document(spark, odd):
     assert pieces.sequence_id.is_unique
 
 
+def test_ids_are_the_tokenizer_s_own():
+    from tokenizers import Tokenizer
+
+    path = packing.tokenizer_file()
+    encoder, known, rng = Tokenizer.from_file(path), packing.run_ids(path), np.random.default_rng(8)
+    parts = ["“", "”", "‘", "’", "—", "…", "€", "。", "\u0301", "\u0338", "\u200d", "\u00a0", "👩", "ß", "Σ", "İ", "²", "한", "語", "é",
+             "a", "B", "don't", "'s", "7", "42", ",", ".", "!", "=", "<", "|", ">", "'", '"', ")", "-", "_", " ", "\n", "\x1c",
+             "<|endoftext|>", "<|startoftext|>", "endoftext"]
+    texts = ["“Hello”, she said—well…!", "50€. 日本。)", *("".join(rng.choice(parts, rng.integers(1, 12))) for _ in range(20_000))]
+    for text, expected in zip(texts, encoder.encode_batch(texts, add_special_tokens=False)):
+        assert np.frombuffer(packing.encode(text, known), "<u4").tolist() == expected.ids, repr(text)
+
+
+def test_no_documents_give_no_pieces(odd):
+    assert packing.pack(odd.where("false"), packing.tokenizer_file()).count() == 0
+
+
 def test_raking_meets_its_targets(spark):
     cells = [(s, g, t, 1000) for s in "ab" for g in ("en", "fr") for t in ("x", "y")]
     goals = {"source": {"a": 0.6, "b": 0.4}, "lang": {"en": 0.7, "fr": 0.3}, "topic": {"x": 0.5, "y": 0.5}}
