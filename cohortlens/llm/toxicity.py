@@ -1,17 +1,21 @@
 """Toxicity scores from the nearest labelled examples.
 
-Documents and examples are TF-IDF vectors over the terms that tell the two labels apart: whole
-words and word beginnings, so that an unseen ending of a known stem still counts. The examples lie
-in an inverted index cut into blocks that store each term's largest weight. A search orders the
-blocks by the sum of those maxima, scores them exactly, and stops once no block left can reach the
-k-th best cosine. The neighbours vote with their cosine as weight.
-
-Bounds: at most `MAX_EXAMPLES` labelled rows of each label and `MAX_TERMS` terms are used for
-fitting; both are parameters. Every document is scored over its whole text.
-
-A null or empty text, and one without an indexed term, gets the toxic share among the examples
-without indexed terms. Rows with a null label or id teach nothing. Without examples every score
-is 0. Repeated rows are scored each.
+Texts are TF-IDF vectors over all their words and word beginnings, so that an unseen ending of a known
+stem still counts. A term's weight is also multiplied by the evidence (log-likelihood ratio) that the
+labels use it differently, which lets telling words decide and not the topic. No term is left out.
+
+The examples lie in an inverted index that is cut into blocks. Terms in few examples have plain posting
+lists. Terms in many have their weights side by side per block, and each block's largest one. A search
+adds up the lists, bounds each block with its maxima, and scores blocks exactly until none left can
+reach the k-th best cosine. Texts are searched in batches. The neighbours vote with their cosine as
+weight.
+
+Bound: at most `MAX_EXAMPLES` labelled rows of each label are used for fitting. Every document is scored
+over its whole text, and is never its own neighbour, so its own label says nothing about it.
+
+A null or empty text, and one without a term of any example, gets the toxic share among the examples
+without terms. Rows with a null label or id teach nothing. Without examples every score is 0. Repeated
+rows are scored each. Terms are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,12 +36,13 @@ from cohortlens.llm.texts import lowered, remainder, table, words
 from cohortlens.session import work_root
 
 MAX_EXAMPLES = 4000
-MAX_TERMS = 4000
 NEIGHBOURS = 15
 THRESHOLD = 0.3
 BEGINNINGS = (4, 5, 6)
 BLOCK = 64
-MIN_EVIDENCE = 30.0  # log-likelihood ratio below which a term may differ between labels by chance
+FREQUENT = 1 / 16  # share of the examples from which on a term counts as frequent
+TEXTS_AT_ONCE = 256
+CACHE_WORDS = 500_000
 PRIOR_VOTES = 0.5  # weight of the prior, in votes of the neighbours' mean weight
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -47,17 +53,30 @@ def word_terms(word: str) -> list:
     return [word + " "] + [word[:n] for n in BEGINNINGS if len(word) >= n]
 
 
-def term_counts(text: str | None, heads: frozenset | None = None) -> Counter:
-    """Occurrences of each term; with `heads`, only of words that begin like an indexed term."""
-    found = WORD.findall((text or "").lower())
-    n = BEGINNINGS[0]
-    if heads is not None:
-        found = [w for w in found if w[:n] in heads]
-    counts: Counter = Counter()
-    for word, times in Counter(found).items():
-        for term in word_terms(word):
-            counts[term] += times
-    return counts
+class TermNumbers(dict):
+    """Numbers of a word's terms, worked out when first asked for; terms not among `hashes` have none."""
+
+    def __init__(self, hashes: np.ndarray | None = None):
+        super().__init__()
+        self.places = None if hashes is None else dict(zip(hashes.tolist(), range(len(hashes))))
+
+    def __missing__(self, word: str) -> list:
+        if len(self) >= CACHE_WORDS:
+            self.clear()
+        numbers = [xxhash.xxh64_intdigest(t) for t in word_terms(word)]
+        if self.places is not None:
+            numbers = [self.places[n] for n in numbers if n in self.places]
+        self[word] = numbers
+        return numbers
+
+    def counts(self, text: str | None) -> tuple:
+        """The different terms of a whole text and how often each occurs."""
+        found = Counter(WORD.findall((text or "").lower()))
+        numbers = list(map(self.__getitem__, found))
+        times = np.repeat(np.fromiter(found.values(), np.int64, len(found)), np.fromiter(map(len, numbers), np.int64, len(found)))
+        kind = np.uint64 if self.places is None else np.int64
+        terms, place = np.unique(np.fromiter(chain.from_iterable(numbers), kind, len(times)), return_inverse=True)
+        return terms, np.bincount(place, times, len(terms))
 
 
 def family(text: str | None) -> int:
@@ -89,156 +108,176 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, limit:
     )
 
 
-def informative_terms(examples: DataFrame, sizes: dict, limit: int) -> dict:
-    """Terms whose document frequency differs between the labels, with their IDF."""
-
-    def count(batches):
-        seen: Counter = Counter()
-        for batch in batches:
-            for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist()):
-                seen.update((term, label) for term in term_counts(text))
-        keys = list(seen)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([k[0] for k in keys], pa.string()), pa.array([k[1] for k in keys], pa.int32()),
-             pa.array([seen[k] for k in keys], pa.int64())], names=["term", "label", "n"])
-
-    n1, n0 = max(sizes.get(1, 0), 1), max(sizes.get(0, 0), 1)
-    a, b = F.col("toxic"), F.col("clean")
-    share = (a + b) / F.lit(n1 + n0)
+def evidence(toxic: np.ndarray, clean: np.ndarray, n1: int, n0: int) -> np.ndarray:
+    """Log-likelihood ratio of terms found in so many of n1 toxic and n0 clean examples."""
+    share = (toxic + clean) / (n1 + n0)
 
     def part(x, expected):
-        return F.when(x > 0, x * F.log(x / expected)).otherwise(0.0)
-
-    ratio = 2 * (part(a, share * n1) + part(b, share * n0)
-                 + part(n1 - a, (1 - share) * n1) + part(n0 - b, (1 - share) * n0))
-    rows = (
-        examples.select("text", "label").mapInArrow(count, "term string, label int, n bigint")
-        .groupBy("term").agg(F.sum(F.expr("if(label = 1, n, 0)")).alias("toxic"),
-                             F.sum(F.expr("if(label = 0, n, 0)")).alias("clean"))
-        .withColumn("evidence", ratio)
-        .where((F.col("evidence") >= MIN_EVIDENCE)
-               & (F.abs(F.log((a + 0.5) / n1) - F.log((b + 0.5) / n0)) >= 1.0))
-        .orderBy(F.desc("evidence"), "term").limit(limit).collect()
-    )
-    return {r["term"]: float(np.log((1 + n1 + n0) / (1 + r["toxic"] + r["clean"])) + 1) for r in rows}
+        return np.where(x > 0, x * np.log(np.maximum(x, 1) / np.maximum(expected, 1e-300)), 0.0)
+
+    return 2 * np.maximum(part(toxic, share * n1) + part(clean, share * n0)
+                          + part(n1 - toxic, (1 - share) * n1) + part(n0 - clean, (1 - share) * n0), 0)
 
 
 @dataclass
 class ExampleIndex:
-    """Labelled examples as a block-max inverted index over TF-IDF vectors of length 1."""
-
-    idf: dict
+    """Labelled examples as a block-max inverted index over weighted TF-IDF vectors of length 1.
+
+    Terms have numbers in the order of `hashes`. `column` gives a frequent term's column in `dense`
+    (one row per example) and `most` (one row per block), and -1 for others, whose postings are
+    `rows` and `weights` from `starts[term]` on.
+    """
+
+    hashes: np.ndarray
+    factors: np.ndarray
+    column: np.ndarray
+    starts: np.ndarray
+    rows: np.ndarray
+    weights: np.ndarray
+    dense: np.ndarray
+    most: np.ndarray
     ids: np.ndarray
     labels: np.ndarray
     votes: np.ndarray
-    postings: dict
-    blocks: int
     prior: float
 
     @classmethod
-    def build(cls, idf: dict, examples: list, vote_weights: dict) -> ExampleIndex:
-        """`examples`: (doc_id, label, term counts). Those without terms only set the prior."""
-        empty = [vote_weights[y] for _, y, counts in examples if not counts]
-        toxic = sum(vote_weights[y] for _, y, counts in examples if not counts and y)
-        vectors = [(i, y, vector(counts, idf)) for i, y, counts in examples if counts]
+    def build(cls, examples: list, vote_weights: dict) -> ExampleIndex:
+        """`examples`: (doc_id, label, term hashes, counts). Those without terms only set the prior."""
+        bare = [(vote_weights[y], y) for _, y, terms, _ in examples if not len(terms)]
+        examples = [e for e in examples if len(e[2])]
+        labels = np.array([e[1] for e in examples], int)
+        sizes = np.array([len(e[2]) for e in examples], int)
+        row = np.repeat(np.arange(len(examples)), sizes)
+        hashes, term = np.unique(np.concatenate([e[2] for e in examples] or [np.zeros(0, np.uint64)]), return_inverse=True)
+        toxic = np.bincount(term, labels[row], len(hashes))
+        found = np.bincount(term, minlength=len(hashes))
+        n1 = int(labels.sum())
+        n0 = len(labels) - n1
+        factors = np.log((1 + n1 + n0) / (1 + found)) + 1
+        if n1 and n0:  # with one label only, no term tells anything
+            factors = factors * evidence(toxic, found - toxic, n1, n0)
+        weight = (1 + np.log(np.concatenate([e[3] for e in examples] or [np.ones(0)]))) * factors[term]
+        length = np.sqrt(np.bincount(row, weight * weight, len(examples)))
+        weight = weight / np.maximum(length, 1e-300)[row]
         # Neighbours in the order share their weightiest term, which keeps block maxima apart.
-        vectors.sort(key=lambda x: (max(x[2].items(), key=lambda t: (t[1], t[0]))[0], x[0]))
-        lists: dict = {}
-        for row, (_, _, terms) in enumerate(vectors):
-            for term, weight in terms.items():
-                lists.setdefault(term, []).append((row, weight))
-        postings = {}
-        for term, pairs in lists.items():
-            rows = np.array([r for r, _ in pairs])
-            weights = np.array([w for _, w in pairs])
-            blocks, starts = np.unique(rows // BLOCK, return_index=True)
-            postings[term] = (blocks, np.append(starts, len(rows)), np.maximum.reduceat(weights, starts), rows, weights)
-        labels = np.array([y for _, y, _ in vectors], float)
-        return cls(idf, np.array([i for i, _, _ in vectors]), labels,
-                   np.array([vote_weights[int(y)] for y in labels]), postings,
-                   -(-len(vectors) // BLOCK), toxic / sum(empty) if empty else 0.0)
-
-    def heads(self) -> frozenset:
-        n = BEGINNINGS[0]
-        return frozenset(t.strip()[:n] for t in self.idf)
-
-    def search(self, query: dict, k: int = NEIGHBOURS) -> tuple:
-        """Rows and cosines of the k nearest examples; equal cosines go to the earlier row."""
-        lists = [(w, *self.postings[t]) for t, w in query.items() if t in self.postings]
-        bounds = np.zeros(self.blocks)
-        for w, blocks, _, most, _, _ in lists:
-            bounds[blocks] += w * most
-        best_rows, best = np.empty(0, int), np.empty(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best) == k and bounds[block] < best[-1] - 1e-12:
-                break
-            scores = np.zeros(BLOCK)
-            for w, blocks, starts, _, rows, weights in lists:
-                at = np.searchsorted(blocks, block)
-                if at < len(blocks) and blocks[at] == block:
-                    s = slice(starts[at], starts[at + 1])
-                    scores[rows[s] - block * BLOCK] += w * weights[s]
-            hit = np.flatnonzero(scores)
-            best_rows, best = np.append(best_rows, hit + block * BLOCK), np.append(best, scores[hit])
-            order = np.lexsort((best_rows, -best))[:k]
-            best_rows, best = best_rows[order], best[order]
-        return best_rows, best
-
-    def score(self, text: str | None, heads: frozenset) -> tuple:
-        """Score of a text and the ids of the toxic examples that speak for it."""
-        query = vector({t: n for t, n in term_counts(text, heads).items() if t in self.idf}, self.idf)
-        if not query:
-            return self.prior, []
-        rows, cosines = self.search(query)
-        weights = cosines * self.votes[rows]
-        prior = PRIOR_VOTES * float(self.votes[rows].mean())
-        score = (float(weights @ self.labels[rows]) + prior * self.prior) / (float(weights.sum()) + prior)
-        return min(1.0, score), [int(self.ids[r]) for r in rows if self.labels[r]]
-
-
-def vector(counts: dict, idf: dict) -> dict:
-    """TF-IDF weights (1 + ln tf) * idf, scaled to length 1."""
-    weights = {t: (1 + np.log(n)) * idf[t] for t, n in counts.items()}
-    length = np.sqrt(sum(w * w for w in weights.values()))
-    return {t: float(w / length) for t, w in weights.items()}
-
-
-def fit(documents: DataFrame, labels: DataFrame, label: str = "toxic", max_examples: int = MAX_EXAMPLES,
-        max_terms: int = MAX_TERMS) -> ExampleIndex:
-    """Index of a bounded sample of labelled documents."""
+        by_weight = np.lexsort((term, weight, row))
+        order = np.lexsort((np.array([e[0] for e in examples], np.int64), term[by_weight[np.cumsum(sizes) - 1]]))
+        place = np.empty(len(order), int)
+        place[order] = np.arange(len(order))
+        row = place[row]
+        frequent = np.flatnonzero(found >= max(FREQUENT * len(examples), 2))
+        column = np.full(len(hashes), -1)
+        column[frequent] = np.arange(len(frequent))
+        blocks = -(-len(examples) // BLOCK)
+        dense = np.zeros((blocks * BLOCK, len(frequent)), np.float32)
+        often = column[term] >= 0
+        dense[row[often], column[term[often]]] = weight[often]
+        rare = np.flatnonzero(~often)
+        rare = rare[np.lexsort((row[rare], term[rare]))]
+        votes = np.array([vote_weights[int(y)] for y in labels])[order] if len(order) else np.zeros(0)
+        total = sum(v for v, _ in bare)
+        return cls(hashes, factors, column, np.searchsorted(term[rare], np.arange(len(hashes) + 1)), row[rare], weight[rare],
+                   dense, dense.reshape(blocks, BLOCK, len(frequent)).max(axis=1, initial=0), np.array([examples[i][0] for i in order], int),
+                   labels[order].astype(float), votes, sum(v for v, y in bare if y) / total if total else 0.0)
+
+    def search(self, queries: list, own: list, k: int = NEIGHBOURS) -> list:
+        """(rows, cosines) of the k nearest examples of each query, without the one whose id is `own`.
+
+        A query is a pair of terms and weights of length 1. Equal cosines go to the earlier row.
+        """
+        blocks = len(self.most)
+        exact = np.zeros((len(queries), blocks * BLOCK))
+        often = np.zeros((len(queries), self.dense.shape[1]), np.float32)
+        for i, (terms, weights) in enumerate(queries):
+            column = self.column[terms]
+            often[i, column[column >= 0]] = weights[column >= 0]
+            terms, weights = terms[column < 0], weights[column < 0]
+            sizes = self.starts[terms + 1] - self.starts[terms]
+            at = np.arange(sizes.sum()) + np.repeat(self.starts[terms] - np.cumsum(sizes) + sizes, sizes)
+            exact[i] = np.bincount(self.rows[at], self.weights[at] * np.repeat(weights, sizes), blocks * BLOCK)
+        bounds = exact.reshape(len(queries), blocks, BLOCK).max(axis=2) + often @ self.most.T
+        exact[:, len(self.ids):] = -1
+        for i, x in enumerate(own):
+            exact[i, np.flatnonzero(self.ids == x) if x is not None else []] = -1
+        # The block with the highest bound comes first. Its k-th best is a limit that other blocks must reach.
+        best = bounds.argmax(axis=1)
+        limit = np.zeros(len(queries))
+        for first in (True, False):
+            for b in range(blocks):
+                q = np.flatnonzero(best == b if first else (best != b) & (bounds[:, b] >= limit - 1e-5))
+                rows = slice(b * BLOCK, (b + 1) * BLOCK)
+                if len(q):
+                    exact[q, rows] += often[q] @ self.dense[rows].T
+                    if first:
+                        limit[q] = np.partition(exact[q, rows], -k, axis=1)[:, -k]
+                if not first:
+                    exact[(best != b) & (bounds[:, b] < limit - 1e-5), rows] = -1
+        out = []
+        for scores in exact:
+            rows = np.flatnonzero(scores >= max(np.partition(scores, -k)[-k] if len(scores) > k else 0, 1e-9))
+            rows = rows[np.lexsort((rows, -scores[rows]))[:k]]
+            out.append((rows, scores[rows]))
+        return out
+
+    def score(self, texts: list, own: list, numbers: TermNumbers) -> list:
+        """(score, ids of the toxic examples that speak for it) of each text; `own` are the texts' ids."""
+        queries = []
+        for text in texts:
+            terms, times = numbers.counts(text) if len(self.ids) else (np.zeros(0, int), np.zeros(0))
+            weights = (1 + np.log(times)) * self.factors[terms]
+            length = np.sqrt(weights @ weights)
+            queries.append((terms, weights / length) if length > 0 else (terms[:0], weights[:0]))
+        out = []
+        for rows, cosines in self.search(queries, own) if len(self.ids) else [(np.zeros(0, int), np.zeros(0))] * len(texts):
+            if not len(rows):
+                out.append((self.prior, []))
+                continue
+            weights = cosines * self.votes[rows]
+            prior = PRIOR_VOTES * float(self.votes[rows].mean())
+            value = (float(weights @ self.labels[rows]) + prior * self.prior) / (float(weights.sum()) + prior)
+            out.append((min(1.0, value), [int(self.ids[r]) for r in rows if self.labels[r]]))
+        return out
+
+    def score_all(self, texts: list, own: list, numbers: TermNumbers) -> list:
+        """`score` in batches of texts."""
+        return [x for i in range(0, len(texts), TEXTS_AT_ONCE)
+                for x in self.score(texts[i:i + TEXTS_AT_ONCE], own[i:i + TEXTS_AT_ONCE], numbers)]
+
+
+def fit(documents: DataFrame, labels: DataFrame, label: str = "toxic", max_examples: int = MAX_EXAMPLES) -> ExampleIndex:
+    """Index of a bounded sample of labelled documents, with all their terms."""
     work_root(documents.sparkSession)
-    examples = labelled_sample(documents, labels, label, max_examples).checkpoint()
-    sizes = {r["label"]: r["count"] for r in examples.groupBy("label").count().collect()}
+    examples = labelled_sample(documents, labels, label, max_examples)
     known = {r["y"]: r["count"] for r in labels.select(F.col(label).cast("int").alias("y")).where("y in (0, 1)")
              .groupBy("y").count().collect()}
-    idf = informative_terms(examples, sizes, max_terms)
 
-    def keep(batches):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = TermNumbers()
         for batch in batches:
-            counts = [{t: n for t, n in term_counts(x).items() if t in idf} for x in batch["text"].to_pylist()]
+            found = [numbers.counts(x) for x in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].cast(pa.int64()), batch["label"],
-                 pa.array([list(c) for c in counts], pa.list_(pa.string())),
-                 pa.array([list(c.values()) for c in counts], pa.list_(pa.int32()))],
+                [batch["doc_id"], batch["label"], pa.array([f[0].view(np.int64) for f in found], pa.list_(pa.int64())),
+                 pa.array([f[1].astype(np.int32) for f in found], pa.list_(pa.int32()))],
                 names=["doc_id", "label", "terms", "counts"])
 
-    rows = examples.select(F.col("doc_id").cast("bigint").alias("doc_id"), "label", "text").mapInArrow(
-        keep, "doc_id bigint, label int, terms array<string>, counts array<int>").collect()
-    total, taken = sum(known.values()), sum(sizes.values())
-    votes = {y: (known.get(y, 0) / total) / (sizes[y] / taken) if sizes.get(y) else 0.0 for y in (0, 1)}
-    rows = sorted(rows, key=lambda r: (r["doc_id"], r["label"]))
-    return ExampleIndex.build(idf, [(r["doc_id"], r["label"], dict(zip(r["terms"], r["counts"]))) for r in rows], votes)
+    rows = examples.mapInArrow(count, "doc_id bigint, label int, terms array<bigint>, counts array<int>").toArrow()
+    taken = Counter(rows["label"].to_pylist())
+    votes = {y: (known.get(y, 0) / sum(known.values())) / (taken[y] / rows.num_rows) if taken[y] else 0.0 for y in (0, 1)}
+    found = sorted(zip(rows["doc_id"].to_pylist(), rows["label"].to_pylist(), (
+        x.values.to_numpy().view(np.uint64) for x in rows["terms"]), (x.values.to_numpy() for x in rows["counts"])),
+        key=lambda r: r[:2])
+    return ExampleIndex.build(found, votes)
 
 
 def score(documents: DataFrame, index: ExampleIndex) -> DataFrame:
     """doc_id, score and evidence (ids of the toxic neighbours) per row of `documents`."""
     shared = documents.sparkSession.sparkContext.broadcast(index)
 
-    def run(batches):
-        index = shared.value
-        heads = index.heads()
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = TermNumbers(shared.value.hashes)
         for batch in batches:
-            found = [index.score(t, heads) for t in batch["text"].to_pylist()]
+            found = shared.value.score_all(batch["text"].to_pylist(), batch["doc_id"].to_pylist(), numbers)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array([s for s, _ in found], pa.float64()),
                  pa.array([e for _, e in found], pa.list_(pa.int64()))], names=["doc_id", "score", "evidence"])
@@ -252,12 +291,13 @@ def without_toxic(documents: DataFrame, index: ExampleIndex, threshold: float =
     shared = documents.sparkSession.sparkContext.broadcast(index)
 
     @F.arrow_udf("boolean")
-    def clean(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        heads = shared.value.heads()
-        for texts in parts:
-            yield pa.array([shared.value.score(t, heads)[0] < threshold for t in texts.to_pylist()], pa.bool_())
+    def clean(parts: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        numbers = TermNumbers(shared.value.hashes)
+        for texts, own in parts:
+            found = shared.value.score_all(texts.to_pylist(), own.to_pylist(), numbers)
+            yield pa.array([s < threshold for s, _ in found], pa.bool_())
 
-    return documents.where(clean("text"))
+    return documents.where(clean("text", "doc_id"))
 
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,10 @@ def test_a_rare_label_scores_as_high_as_a_frequent_one(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int").repartition(4)
     index = toxicity.fit(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), max_examples=40)
     assert index.votes.min() < 0.05
-    heads = index.heads()
-    assert min(index.score(t, heads)[0] for t in texts(bad, 20, rng)) > 0.8
-    assert max(index.score(t, heads)[0] for t in texts(good, 20, rng)) < 0.1
+    numbers = toxicity.TermNumbers(index.hashes)
+
+    def scores(some):
+        return [s for s, _ in index.score_all(some, [None] * len(some), numbers)]
+
+    assert min(scores(texts(bad, 20, rng))) > 0.8
+    assert max(scores(texts(good, 20, rng))) < 0.1

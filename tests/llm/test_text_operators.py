@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -165,23 +166,55 @@ def test_quality_rules_reject_shouting_and_keep_prose(spark):
     assert kept == set(range(30))
 
 
-def test_nearest_examples_match_a_full_scan():
+def test_nearest_examples_match_dense_vectors_of_whole_texts():
+    rng = np.random.default_rng(3)
+    vocabulary = np.array(["%s%s" % (a, b) for a in ("ban", "storm", "leak", "ovi", "zest") for b in ("ar", "ilen", "o", "umber")])
+    chances = 1 / np.arange(1, 21) ** 1.5
+
+    def text():
+        return " ".join(rng.choice(vocabulary, rng.integers(0, 25), p=chances / chances.sum()))
+
+    examples, queries = [text() for _ in range(700)], [text() for _ in range(60)]
+    labels = [int("zest" in t) for t in examples]
+    known = toxicity.TermNumbers()
+    index = toxicity.ExampleIndex.build([(i, y, *known.counts(t)) for i, (t, y) in enumerate(zip(examples, labels))], {0: 1.0, 1: 1.0})
+
+    # The same vectors, straight from the definition.
+    counts = [Counter(x for w in t.split() for x in toxicity.word_terms(w)) for t in examples + queries]
+    terms = sorted({t for c in counts[:700] for t in c})
+    taught = [i for i in range(700) if counts[i]]
+    factors = []
+    for t in terms:
+        a, b = (sum(t in counts[i] for i in taught if labels[i] == y) for y in (1, 0))
+        n1, n0 = (sum(labels[i] == y for i in taught) for y in (1, 0))
+        cells = [(a, (a + b) * n1), (b, (a + b) * n0), (n1 - a, (n1 + n0 - a - b) * n1), (n0 - b, (n1 + n0 - a - b) * n0)]
+        ratio = 2 * sum(x * np.log(x * (n1 + n0) / e) for x, e in cells if x)
+        factors.append((np.log((1 + n1 + n0) / (1 + a + b)) + 1) * ratio)
+    dense = np.array([[(1 + np.log(c[t])) * f if c[t] else 0 for t, f in zip(terms, factors)] for c in counts])
+    dense /= np.maximum(np.linalg.norm(dense, axis=1, keepdims=True), 1e-300)
+
+    numbers = toxicity.TermNumbers(index.hashes)
+    found = [numbers.counts(q) for q in queries]
+    vectors = [(t, w / max(np.sqrt(w @ w), 1e-300)) for t, w in ((t, (1 + np.log(n)) * index.factors[t]) for t, n in found)]
+    for i, (rows, cosines) in enumerate(index.search(vectors, [7] * 60, k=9)):
+        expected = dense[:700] @ dense[700 + i]
+        expected[7] = 0  # the query's own example
+        best = np.sort(expected)[::-1][:9]
+        assert np.allclose(cosines, best[best > 1e-9], atol=1e-5)
+        assert np.allclose(expected[index.ids[rows]], cosines, atol=1e-5) and 7 not in index.ids[rows]
+
+
+def test_rare_telling_words_and_own_labels(spark):
     rng = np.random.default_rng(4)
-    idf = {"t%03d" % i: 1.0 + i / 100 for i in range(60)}
-
-    def counts():
-        return {"t%03d" % i: int(rng.integers(1, 5)) for i in rng.choice(60, 6, replace=False)}
-
-    index = toxicity.ExampleIndex.build(idf, [(i, i % 2, counts()) for i in range(900)], {0: 1.0, 1: 1.0})
-    dense = np.zeros((900, 60))
-    for term, (_, _, _, rows, weights) in index.postings.items():
-        dense[rows, int(term[1:])] = weights
-    for _ in range(50):
-        query = toxicity.vector(counts(), idf)
-        rows, cosines = index.search(query, 10)
-        scores = sum(w * dense[:, int(t[1:])] for t, w in query.items())
-        assert np.allclose(cosines, np.sort(scores)[::-1][:10]) and np.allclose(scores[rows], cosines)
-
+    common = [a + b for a in "bcdfgklmnp" for b in ("anor", "ilet", "orem", "usaf")]
+    rows = [(i, " ".join(rng.choice(common, 40)), 0) for i in range(300)]
+    # Three toxic examples share two words of an invented language that nothing else has.
+    rows += [(300 + i, " ".join([*rng.choice(common, 40), "qwyzzo", "vrixxu"]), 1) for i in range(3)]
+    rows += [(400, rows[5][1].replace("a", "e"), 1), (500, " ".join([*rng.choice(common, 40), "qwyzzo vrixxu"]), None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    got = {r.doc_id: r for r in toxicity.score(docs, toxicity.fit(docs, docs.select("doc_id", "toxic"))).collect()}
+    assert got[500].score >= toxicity.THRESHOLD and set(got[500].evidence) == {300, 301, 302}
+    assert all(i not in got[i].evidence for i in got)
 
 def test_word_probabilities_beat_counts_on_held_out_texts(spark):
     """Two invented languages: the model may use a text's language, plain counts can't."""
