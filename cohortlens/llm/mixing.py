@@ -3,12 +3,16 @@
 Documents fall into cells of equal source, language and topic. Iterative proportional fitting rakes
 the cells' token weights: in turn for each of the three, every value's weights are scaled to its
 target share, until no share misses its target by more than `TOLERANCE`. No cell can give more than
-all its tokens, so its weight is held at that bound. Where such cells keep a target out of reach, a
-smaller part of the corpus is kept. A cell's weight against its tokens is the probability with which
-each of its documents stays; a hash of the document decides.
+all its tokens, so its weight is held at that bound. A cell's weight against its tokens is the
+probability with which each of its documents stays; a hash of the document decides.
 
 Targets not given are the values' own shares raised to the power `FLATTEN` and scaled to 1, which
-lifts small values and damps a dominant source. Null values count as the value "unknown", and a null
+lifts small values and damps a dominant source. No value gets more than all it has, so these targets
+cost nothing beyond `FRACTION`. Targets that the caller states are taken seriously: where full cells
+keep one out of reach, a smaller part of the corpus is kept. What is missed all the same is told in a
+warning, and per value by `achieved_shares`.
+
+The topic comes from short word lists, or from a column that the caller names. Null values count as the value "unknown", and a null
 or empty text has no tokens: it stays with its cell's probability, or 1 in a cell without tokens.
 Repeated rows share one fate.
 
@@ -17,6 +21,8 @@ All steps are DataFrame expressions. Only the deviation and the number of cells
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -53,30 +59,49 @@ def topic_of(small: Column, topics: dict | None = None) -> Column:
     return out
 
 
+def default_shares(held: DataFrame, fraction: float) -> DataFrame:
+    """`held` (a value and its share of all tokens) with `share`, its target when `fraction` is kept."""
+    wanted, limit = F.pow("held", F.lit(FLATTEN)), F.col("held") / F.lit(fraction)
+    scale = 1 / held.agg(F.sum(wanted)).first()[0]
+    while True:
+        # Values that can't give their part give all they have, and the others share the rest.
+        short = wanted * F.lit(scale) > limit
+        left, weight = held.agg(1 - F.sum(F.when(short, limit).otherwise(0.0)),
+                                F.sum(F.when(short, 0.0).otherwise(wanted))).first()
+        if weight <= 0 or left / weight <= scale * (1 + 1e-9):
+            return held.withColumn("share", F.least(wanted * F.lit(scale), limit))
+        scale = left / weight
+
+
 def rake(cells: DataFrame, targets: dict | None = None, fraction: float = FRACTION) -> DataFrame:
     """Cells (source, lang, topic, tokens) with `probability`: the share of each cell's tokens to keep.
 
     `targets` may give shares per value for each dimension, as {"lang": {"en": 0.5, ...}, ...}. Values
     it leaves out get nothing, and the shares of values without tokens go to the others. `fraction` is
     the most to keep of all tokens. Targets that contradict each other are met as far as they can be.
+    The columns `target_source`, `target_lang` and `target_topic` repeat each value's target.
     """
     work_root(cells.sparkSession)
     total = cells.agg(F.sum("tokens")).first()[0] or 0
     if not total:
-        return cells.withColumn("probability", F.lit(1.0))
-    state = cells.withColumn("weight", F.col("tokens") / F.lit(float(total)))
+        return cells.select(*DIMENSIONS, "tokens", F.lit(1.0).alias("probability"),
+                            *[F.lit(0.0).alias("target_" + d) for d in DIMENSIONS])
+    state, shares = cells.withColumn("weight", F.col("tokens") / F.lit(float(total))), []
     for d in DIMENSIONS:
         goal = (targets or {}).get(d)
         own = cells.where("tokens > 0").groupBy(d).agg((F.sum("tokens") / total).alias("held"))
         if goal is None:
-            own = own.withColumn("share", F.pow("held", F.lit(FLATTEN)))
-        else:
-            own = own.join(cells.sparkSession.createDataFrame(
-                [(str(k), float(v)) for k, v in goal.items()], "%s string, share double" % d), d)
+            shares.append(own)
+            continue
+        own = own.join(cells.sparkSession.createDataFrame(
+            [(str(k), float(v)) for k, v in goal.items()], "%s string, share double" % d), d)
         # No value can give more than all its tokens.
         scale, spare = own.agg(F.sum("share"), F.min(F.when(F.col("share") > 0, F.col("held") / F.col("share")))).first()
         fraction = min(fraction, (spare or 1.0) * (scale or 1.0))
-        own = own.select(d, (F.col("share") / F.lit(scale or 1.0)).alias("target_" + d))
+        shares.append(own.withColumn("share", F.col("share") / F.lit(scale or 1.0)))
+    for d, own in zip(DIMENSIONS, shares):
+        own = own if "share" in own.columns else default_shares(own, fraction)
+        own = own.select(d, F.col("share").alias("target_" + d))
         state = state.join(own, d, "left").fillna(0.0, ["target_" + d])
     # `most` is the weight at which a cell gives all its tokens.
     state = state.withColumn("most", F.col("tokens") / F.lit(total * fraction)).checkpoint()
@@ -95,27 +120,43 @@ def rake(cells: DataFrame, targets: dict | None = None, fraction: float = FRACTI
             F.count_if((F.col("tokens") > 0) & (F.col("weight") >= F.col("most")))).first()
         if gap <= TOLERANCE or moved <= TOLERANCE and not full:
             break
+        if moved <= TOLERANCE and not targets:
+            break
         if moved <= TOLERANCE:
             state = state.withColumn("most", F.col("most") / SHRINK)
+    if gap > TOLERANCE:
+        warnings.warn("a share misses its target by %.3f; achieved_shares tells which" % gap)
     probability = F.when(F.col("most") > 0, F.least(F.lit(1.0), F.col("weight") / F.col("most"))).otherwise(1.0)
-    return state.select(*DIMENSIONS, "tokens", probability.alias("probability"))
+    return state.select(*DIMENSIONS, "tokens", probability.alias("probability"), *["target_" + d for d in DIMENSIONS])
+
+
+def achieved_shares(raked: DataFrame) -> DataFrame:
+    """dimension, value, target and share (of the tokens kept) for each value in the result of `rake`."""
+    kept = F.col("tokens") * F.col("probability")
+    total = raked.agg(F.sum(kept)).first()[0] or 1.0
+    values = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value"), F.col("target_" + d).alias("target"))
+                       for d in DIMENSIONS])
+    return raked.select(kept.alias("kept"), F.explode(values).alias("v")).groupBy("v.dimension", "v.value").agg(
+        F.max("v.target").alias("target"), (F.sum("kept") / total).alias("share"))
 
 
-def with_cell(documents: DataFrame, cell: str) -> DataFrame:
-    """`documents` with a struct column `cell` of source, lang and topic."""
+def with_cell(documents: DataFrame, cell: str, topic: str | None = None) -> DataFrame:
+    """`documents` with a struct column `cell` of source, lang and topic (by word lists, or the column `topic`)."""
     small = free_name(documents, "small")
     # A step of its own, so that each text is lower-cased once and not once per word looked for.
     return documents.withColumn(small, F.lower(F.coalesce("text", F.lit("")))).withColumn(cell, F.struct(
         F.coalesce(F.col("source").cast("string"), F.lit("unknown")).alias("source"),
         F.coalesce(F.col("lang").cast("string"), F.lit("unknown")).alias("lang"),
-        topic_of(F.col(small)).alias("topic"))).drop(small)
+        (F.coalesce(F.col(topic).cast("string"), F.lit("unknown")) if topic else topic_of(F.col(small))).alias("topic"),
+    )).drop(small)
 
 
-def weigh(documents: DataFrame, targets: dict | None = None, fraction: float = FRACTION) -> DataFrame:
+def weigh(documents: DataFrame, targets: dict | None = None, fraction: float = FRACTION,
+          topic: str | None = None) -> DataFrame:
     """`documents` with a struct column `mix`: source, lang, topic, probability and sampled."""
     tokens = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORDS))
     cell, chance = free_name(documents, "cell"), free_name(documents, "probability")
-    placed = with_cell(documents, cell)
+    placed = with_cell(documents, cell, topic)
     cells = placed.select(F.col(cell).alias("cell"), tokens.alias("tokens")).groupBy("cell").agg(
         F.sum("tokens").cast("bigint").alias("tokens")).select("cell.*", "tokens")
     work_root(documents.sparkSession)
@@ -133,11 +174,12 @@ def weigh(documents: DataFrame, targets: dict | None = None, fraction: float = F
     )
 
 
-def sample(documents: DataFrame, targets: dict | None = None, fraction: float = FRACTION) -> DataFrame:
+def sample(documents: DataFrame, targets: dict | None = None, fraction: float = FRACTION,
+           topic: str | None = None) -> DataFrame:
     """The sampled rows of `documents`, all columns unchanged."""
     columns = documents.columns
     renamed = documents.withColumnRenamed("mix", free_name(documents, "mix")) if "mix" in columns else documents
-    return weigh(renamed, targets, fraction).where("mix.sampled").drop("mix").toDF(*columns)
+    return weigh(renamed, targets, fraction, topic).where("mix.sampled").drop("mix").toDF(*columns)
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
