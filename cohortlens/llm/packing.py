@@ -25,14 +25,15 @@ SEQUENCE_TOKENS = 4096
 END_ID = 2
 CACHE_WORDS = 1_000_000
 
-# Runs that can be encoded apart. A token ends at every blank, and between an ASCII letter or digit and
-# an ASCII sign. It may go on between other signs and ASCII ones, as in the end of “Hello”, so there is
-# no cut there.
-RUN = re.compile(r"[^ \t-\r!-/:-@\[-`{-~]*[0-9A-Za-z](?=[!-/:-@\[-`{-~])|[^ \t-\r]+")
+BLANKS = "\t\n\v\f\r"
+# Runs of a word that can be encoded apart. A token ends between a letter or digit and an ASCII sign. It may
+# go on between other signs and ASCII ones, as at the end of “Hello”, so there is no cut there. The letters
+# are the Latin ones but İ, whose small form ends in a sign.
+RUN = re.compile(r"[^!-/:-@\[-`{-~]*[0-9A-Za-zÀ-ÖØ-öø-įı-ɏ](?=[!-/:-@\[-`{-~])|.+", re.DOTALL)
 
 
 class RunIds(dict):
-    """Ids of each run of characters, as little-endian 32-bit numbers; encoded when first asked for."""
+    """Ids of each word and of its runs, as little-endian 32-bit numbers; encoded when first asked for."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -40,11 +41,15 @@ class RunIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
 
-    def __missing__(self, run: str) -> bytes:
+    def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHE_WORDS:
             self.clear()
-        ids = np.array(self.tokenizer.encode(run, add_special_tokens=False).ids, "<u4").tobytes()
-        self[run] = ids
+        runs = RUN.findall(word)
+        if len(runs) > 1:
+            ids = b"".join([self[r] for r in runs])
+        else:
+            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        self[word] = ids
         return ids
 
 
@@ -59,7 +64,11 @@ def run_ids(path: str) -> RunIds:
 
 
 def encode(text: str | None, ids: RunIds) -> bytes:
-    return b"".join(map(ids.__getitem__, RUN.findall(text or "")))
+    """Ids of a whole text. A token ends at every blank, so each word is encoded by itself."""
+    text = text or ""
+    for blank in BLANKS:
+        text = text.replace(blank, " ")
+    return b"".join(map(ids.__getitem__, text.split(" ")))
 
 
 def piece_lengths(tokens: int, longest: int = SEQUENCE_TOKENS) -> np.ndarray:

@@ -123,7 +123,7 @@ def test_ids_are_the_tokenizer_s_own():
 
     path = packing.tokenizer_file()
     encoder, known, rng = Tokenizer.from_file(path), packing.run_ids(path), np.random.default_rng(8)
-    parts = ["“", "”", "‘", "’", "—", "…", "€", "。", "\u0301", "\u0338", "\u200d", "\u00a0", "👩", "ß", "Σ", "İ", "²", "한", "語", "é",
+    parts = ["“", "”", "‘", "’", "—", "…", "€", "。", "\u0301", "\u0338", "\u200d", "\u00a0", "👩", "ß", "Σ", "İ", "ı", "ɏ", "×", "÷", "À", "ǅ", "²", "한", "語", "é",
              "a", "B", "don't", "'s", "7", "42", ",", ".", "!", "=", "<", "|", ">", "'", '"', ")", "-", "_", " ", "\n", "\x1c",
              "<|endoftext|>", "<|startoftext|>", "endoftext"]
     texts = ["“Hello”, she said—well…!", "50€. 日本。)", *("".join(rng.choice(parts, rng.integers(1, 12))) for _ in range(20_000))]
