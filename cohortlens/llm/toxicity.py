@@ -177,7 +177,8 @@ class ExampleIndex:
         rare = rare[np.lexsort((row[rare], term[rare]))]
         votes = np.array([vote_weights[int(y)] for y in labels])[order] if len(order) else np.zeros(0)
         total = sum(v for v, _ in bare)
-        return cls(hashes, factors, column, np.searchsorted(term[rare], np.arange(len(hashes) + 1)), row[rare], weight[rare],
+        return cls(hashes, factors, column, np.searchsorted(term[rare], np.arange(len(hashes) + 1)), row[rare].astype(np.int32),
+                   weight[rare].astype(np.float32),
                    dense, dense.reshape(blocks, BLOCK, len(frequent)).max(axis=1, initial=0), np.array([examples[i][0] for i in order], int),
                    labels[order].astype(float), votes, sum(v for v, y in bare if y) / total if total else 0.0)
 
