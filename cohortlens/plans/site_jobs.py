@@ -12,7 +12,7 @@ from cohortlens.plans.scaling_jobs import SCALED, visit_matrix_of
 from cohortlens.plans.score_jobs import event_streams, scoring_base
 from cohortlens.sources.records import TextLayout
 from cohortlens.sources.sidefiles import read_stats, read_weights
-from cohortlens.sources.tables import load_dataset
+from cohortlens.sources.tables import REQUIRED_TABLES, load_dataset
 from cohortlens.spec import DEFAULT_WINDOWS
 
 PERSON = "person_id"
@@ -25,7 +25,7 @@ def site_features(spark: SparkSession, root: str, concept_set: DataFrame, score_
     `stats` and `weights` are files that another site saved; nothing is fitted here. The folder needs
     persons and visits. Scores use whatever other event tables it has, and a death table is not needed.
     """
-    tables = load_dataset(spark, root, (), fmt, optional=tuple(PRESENCE_COLUMNS))
+    tables = load_dataset(spark, root, (), fmt, optional=[t for t in PRESENCE_COLUMNS if t not in REQUIRED_TABLES])
     scaled = standardize(visit_matrix_of(tables), stats_dict(read_stats(spark, stats)))
     catalog, scores, anchors = build_catalog(spark, concept_set), load_scores(score_term), anchors_of(tables)
     masks = presence_masks(event_streams(tables), anchors, catalog, DEFAULT_WINDOWS)
