@@ -1,8 +1,8 @@
 """License scan: text blocks that contain the words of a license notice.
 
-Documents are cut into overlapping blocks of words, twice as long as the longest notice, so that
-every notice lies whole in some block whatever its line breaks. A block matches a notice if it holds
-at least `THRESHOLD` of the notice's distinct words. The join is exact and uses three filters:
+For each notice, documents are cut into overlapping blocks of twice its number of words, so that
+it lies whole in some block whatever its line breaks, and long notices don't widen the search for
+short ones. A block matches a notice if it holds at least `THRESHOLD` of the notice's distinct words. The join is exact and uses three filters:
 
 - prefix: words are ordered by their frequency in the whole corpus, rarest first. A match must share
   one of the notice's first n - need + 1 words, so only blocks around those rare words are looked at;
@@ -56,9 +56,10 @@ def phrase_places(found: list, phrases: dict) -> list:
     out = []
     for phrase, label in phrases.items():
         wanted = b" %s " % phrase.encode()
-        at = line.find(wanted)
+        at, word, counted = line.find(wanted), 0, 0
         while at >= 0:
-            out.append((line.count(b" ", 0, at), label))
+            word, counted = word + line.count(b" ", counted, at), at
+            out.append((word, label))
             at = line.find(wanted, at + 1)
     return sorted(out)
 
@@ -74,9 +75,8 @@ class NoticeIndex:
             need = ceil(threshold * len(ordered) - 1e-9)
             for word in ordered[:len(ordered) - need + 1]:
                 self.prefixes.setdefault(word, []).append(len(self.notices))
-            self.notices.append((label, ordered, need))
-        self.rank = {w: (frequency.get(w, 0), w) for _, ordered, _ in self.notices for w in ordered}
-        self.step = max(len(text.split()) for _, text in notices)
+            self.notices.append((label, ordered, need, len(text.split())))
+        self.rank = {w: (frequency.get(w, 0), w) for _, ordered, _, _ in self.notices for w in ordered}
 
     def matches(self, found: list) -> list:
         """(first word of the block, label, containment) of every matching block."""
@@ -85,16 +85,17 @@ class NoticeIndex:
         pairs = set()
         for at, word in enumerate(found):
             for notice in self.prefixes.get(word, ()):
-                block = at // self.step
-                pairs.update((b, notice) for b in (block - 1, block) if b >= 0)
+                step = self.notices[notice][3]
+                start = at // step * step
+                pairs.update((s, notice) for s in (start - step, start) if s >= 0)
         out = []
         shared_words: dict = {}
-        for block, notice in sorted(pairs):
-            if block not in shared_words:
-                part = set(found[block * self.step:(block + 2) * self.step])
-                shared_words[block] = sorted(part & self.rank.keys(), key=self.rank.__getitem__)
-            label, ordered, need = self.notices[notice]
-            own = shared_words[block]
+        for start, notice in sorted(pairs):
+            label, ordered, need, step = self.notices[notice]
+            if (start, step) not in shared_words:
+                part = set(found[start:start + 2 * step])
+                shared_words[start, step] = sorted(part & self.rank.keys(), key=self.rank.__getitem__)
+            own = shared_words[start, step]
             if len(own) < need:
                 continue
             places = {w: i for i, w in enumerate(own)}
@@ -103,7 +104,7 @@ class NoticeIndex:
                 continue
             shared = sum(w in places for w in ordered)
             if shared >= need:
-                out.append((block * self.step, label, shared / len(ordered)))
+                out.append((start, label, shared / len(ordered)))
         return out
 
 

@@ -50,11 +50,10 @@ def test_license_blocks_match_brute_force(spark):
              (4, "licensed under the license version 2 0 " + PROSE)]
     rows = {r.doc_id: r for r in licenses.scan(frame(spark, texts)).collect()}
     assert [(p.word, p.label) for p in rows[2].places] == [(0, "cc-by"), (2, "cc-by"), (4, "reserved")]
-    step = max(len(t.split()) for _, t in licenses.NOTICES)
     for i, text in texts:
         found, expected = licenses.license_words(text), set()
         for label, wanted in licenses.NOTICES:
-            own = set(wanted.encode().split())
+            own, step = set(wanted.encode().split()), len(wanted.split())
             for at in range(0, max(len(found), 1), step):
                 share = len(own & set(found[at:at + 2 * step])) / len(own)
                 if share >= licenses.THRESHOLD:
@@ -63,6 +62,14 @@ def test_license_blocks_match_brute_force(spark):
     assert {b.label for b in rows[1].blocks} == {"apache"} and not rows[4].blocks
 
 
+def test_a_long_notice_does_not_let_short_ones_match_scattered_words(spark):
+    scattered = " ".join(w + " " + PROSE for w in "released under the mit license".split())
+    notices = (("long", " ".join("w%d" % i for i in range(500))), ("mit", "released under the mit license"))
+    docs = frame(spark, [(1, scattered), (2, PROSE + notices[1][1]), (3, PROSE + notices[0][1] + " " + PROSE)])
+    got = {r.doc_id: {b.label for b in r.blocks} for r in licenses.scan(docs, notices).collect()}
+    assert got == {1: set(), 2: {"mit"}, 3: {"long"}}
+
+
 def test_masks_cover_every_set_of_radius_positions():
     masks = [m & (1 << 64) - 1 for m in simhash.covering_masks()]
     rng = np.random.default_rng(1)
