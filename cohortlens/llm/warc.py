@@ -1,7 +1,7 @@
 """Web archives whose records are compressed one by one with a shared Zstandard dictionary.
 
-Each archive starts with a skippable frame that holds a dictionary built from the archive's own
-records, so the file needs nothing beside it. Every record is a frame of its own and can be read from
+A task starts a new archive once the current one has reached `ARCHIVE_BYTES`. Each archive starts with
+a skippable frame that holds a dictionary built from the archive's own records, so the file needs nothing beside it. Every record is a frame of its own and can be read from
 its offset. Spark's text writer lays the files down, which works wherever Spark can write and leaves
 no half-written archive when a task is lost; the "line ends" it puts between records are empty
 skippable frames, which every Zstandard reader passes over.
@@ -22,6 +22,7 @@ import re
 import struct
 from collections.abc import Iterator
 from datetime import datetime, timezone
+from itertools import count
 from uuid import uuid4
 
 import pyarrow as pa
@@ -34,6 +35,7 @@ from cohortlens.session import run_folder
 
 DICTIONARY_BYTES = 65_536
 SAMPLE_BYTES = 4_000_000  # records held back to build an archive's dictionary
+ARCHIVE_BYTES = 256_000_000  # compressed size at which an archive ends; readers hold one archive at a time
 LEVEL = 3
 DICTIONARY_FRAME = 0x184D2A5D
 EMPTY_FRAME = "P*M\x18\0\0\0\0"  # a skippable frame of length 0
@@ -79,8 +81,8 @@ def build_dictionary(records: list) -> bytes:
         return b"".join(records)[:DICTIONARY_BYTES]
 
 
-def compressed(records: Iterator[bytes]) -> Iterator[bytes]:
-    """The dictionary's frame, then one frame a record."""
+def compressed(records: Iterator[bytes], limit: int) -> Iterator[bytes]:
+    """The dictionary's frame, then one frame a record, until `limit` bytes are reached or no records are left."""
     held, size = [], 0
     for r in records:
         held.append(r)
@@ -92,30 +94,45 @@ def compressed(records: Iterator[bytes]) -> Iterator[bytes]:
     dictionary = build_dictionary(held)
     yield struct.pack("<II", DICTIONARY_FRAME, len(dictionary)) + dictionary
     writer = zstandard.ZstdCompressor(level=LEVEL, dict_data=zstandard.ZstdCompressionDict(dictionary))
-    yield from map(writer.compress, held)
+    size = 0
+    for frame in map(writer.compress, held):
+        size += len(frame)
+        yield frame
     del held
-    yield from map(writer.compress, records)
+    while size < limit and (r := next(records, None)) is not None:
+        frame = writer.compress(r)
+        size += len(frame)
+        yield frame
 
 
-def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
-    """One archive for each task's share of `pages`, below the new folder `path`."""
+def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, archive_bytes: int = ARCHIVE_BYTES) -> None:
+    """Archives of each task's share of `pages`, below the new folder `path`; `archive` numbers those of one task."""
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (record(i, u, (h or "").encode("utf-8", "surrogatepass"), o, date) for b in batches
                 for i, u, h, o in zip(*(b[c].to_pylist() for c in ("page_id", "url", "html", "original"))))
-        part, size = [], 0
-        for frame in compressed(rows):
-            part.append(frame)
-            size += len(frame)
-            if size > SAMPLE_BYTES:
-                yield pa.RecordBatch.from_arrays([pa.array(part, pa.binary())], names=["frame"])
-                part, size = [], 0
-        yield pa.RecordBatch.from_arrays([pa.array(part, pa.binary())], names=["frame"])
-
-    frames = with_originals(pages, least_bytes).mapInArrow(run, "frame binary")
-    frames.select(F.col("frame").cast("string").alias("value")).write.option("lineSep", EMPTY_FRAME).option(
-        "compression", "none").text(path)
+        for archive in count():
+            part, size, start = [], 0, 0
+            for frame in compressed(rows, archive_bytes):
+                part.append(frame)
+                size += len(frame)
+                if size > SAMPLE_BYTES:
+                    yield batch_of(archive, start, part)
+                    part, size, start = [], 0, start + len(part)
+            if not start and not part:
+                return
+            yield batch_of(archive, start, part)
+
+    def batch_of(archive: int, start: int, part: list) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array([archive] * len(part), pa.int64()), pa.array(range(start, start + len(part)), pa.int64()),
+             pa.array(part, pa.binary())], names=["archive", "place", "frame"])
+
+    frames = with_originals(pages, least_bytes).mapInArrow(run, "archive bigint, place bigint, frame binary")
+    # The writer keeps this order, as it begins with the column that names the folders.
+    frames.sortWithinPartitions("archive", "place").select("archive", F.col("frame").cast("string").alias("value")).write.option(
+        "lineSep", EMPTY_FRAME).option("compression", "none").partitionBy("archive").text(path)
 
 
 def read_records(archive: bytes) -> Iterator[tuple]:

@@ -28,6 +28,18 @@ def test_archives_give_back_every_page(spark, scratch):
     assert page.payload_digest == base64.b32encode(hashlib.sha1(page.payload).digest()).decode()
 
 
+def test_large_shares_give_several_archives(spark, scratch):
+    rng = np.random.default_rng(8)
+    # Letters drawn at random, so that records hardly shrink; a third of the pages are copies of one.
+    pages = [(i, "u%d" % i, "common" * 90 if i % 3 == 0 else "".join(rng.choice(list("abcdefgh"), 40_000))) for i in range(600)]
+    frame = spark.createDataFrame(pages, "page_id bigint, url string, html string").coalesce(1)
+    warc.write_archives(frame, scratch + "/out", archive_bytes=1_500_000)
+    files = [os.path.join(d, f) for d, _, names in os.walk(scratch + "/out") for f in names if f.startswith("part-")]
+    assert len(files) > 3 and max(map(os.path.getsize, files)) < 3_000_000
+    got = {r.page_id: (r.record_type, r.refers_to, r.payload) for r in warc.read_archives(spark, scratch + "/out").collect()}
+    assert got == {i: ("revisit", 0, None) if i % 3 == 0 and i else ("response", None, html.encode()) for i, _, html in pages}
+
+
 def test_no_pages_give_no_records(spark, scratch):
     pages = spark.createDataFrame([], "page_id bigint, url string, html string")
     warc.write_archives(pages, scratch + "/out")
