@@ -14,7 +14,7 @@ from cohortlens.operators.scaling import pooled_stats, standardize, stats_dict
 from cohortlens.operators.scores import apply_learned_weights, fixed_score_columns
 from cohortlens.plans.feature_jobs import VISIT_FEATURES, visit_features_on
 from cohortlens.plans.score_jobs import learned_weights_of, score_context, scoring_base
-from cohortlens.session import run_folder
+from cohortlens.session import run_folder, work_root
 from cohortlens.sources.sidefiles import read_stats, write_stats
 from cohortlens.spec import DEFAULT_WINDOWS
 
@@ -79,13 +79,18 @@ def mortality_risk(spark: SparkSession, root: str) -> DataFrame:
 def ranking_quality(values: DataFrame, keys: list) -> DataFrame:
     """(*keys, positives, negatives, auc) from rows of keys, `value` and `positive`.
 
-    `auc` is the share of (positive, negative) pairs ranked right, ties counting half. Rows are
-    first counted per distinct value, so the running total passes over distinct values only.
+    `auc` is the share of (positive, negative) pairs ranked right, ties counting half. Rows are first
+    counted per distinct value. Ranges of values have running totals of their own, to which the
+    negatives of all lower ranges are added, so that many distinct values spread over many tasks.
     """
+    work_root(values.sparkSession)
     per_value = values.groupBy(*keys, "value").agg(
-        F.count_if("positive").alias("p"), F.count_if(~F.col("positive")).alias("n"))
-    below = F.sum("n").over(Window.partitionBy(*keys).orderBy("value")) - F.col("n") / 2
-    totals = per_value.withColumn("won", F.col("p") * below).groupBy(*keys).agg(
+        F.count_if("positive").alias("p"), F.count_if(~F.col("positive")).alias("n")).repartitionByRange(
+        *keys, "value").withColumn("part", F.spark_partition_id()).checkpoint()
+    lower = per_value.groupBy(*keys, "part").agg(F.sum("n").alias("in_part")).withColumn(
+        "lower", F.sum("in_part").over(Window.partitionBy(*keys).orderBy("part")) - F.col("in_part"))
+    below = F.col("lower") + F.sum("n").over(Window.partitionBy(*keys, "part").orderBy("value")) - F.col("n") / 2
+    totals = per_value.join(lower, [*keys, "part"]).withColumn("won", F.col("p") * below).groupBy(*keys).agg(
         F.sum("p").alias("positives"), F.sum("n").alias("negatives"), F.sum("won").alias("won"))
     pairs = F.col("positives").cast("double") * F.col("negatives")
     return totals.select(*keys, "positives", "negatives", F.when(pairs > 0, F.col("won") / pairs).alias("auc"))

@@ -61,6 +61,22 @@ def test_ranking_quality_counts_all_pairs(spark):
     assert abs(got["s"] - sum(pairs) / len(pairs)) < 1e-12 and got["one class"] is None
 
 
+def test_ranking_adds_up_over_ranges_of_values(spark):
+    rng = np.random.default_rng(4)
+    n = 20_000
+    values, positive = rng.permutation(n) // 2 / 7, rng.random(n) < 0.2
+    frame = spark.createDataFrame(list(zip(["s"] * n, values.tolist(), positive.tolist())), "k string, value double, positive boolean")
+    kept = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # ranges this small would form one part
+    try:
+        got = ranking_quality(frame, ["k"]).first()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", kept)
+    low = np.sort(values[~positive])
+    won = (np.searchsorted(low, values[positive]) + np.searchsorted(low, values[positive], "right")) / 2
+    assert got.positives == positive.sum() and abs(got.auc - won.mean() / len(low)) < 1e-12
+
+
 def test_every_score_is_ranked(spark, data_dir):
     got = score_discrimination(spark, data_dir + "/sf0.001").collect()
     assert {r["is_learned"] for r in got} == {True, False} and all(r["positives"] > 0 for r in got)
