@@ -147,39 +147,48 @@ class ExampleIndex:
         bare = [(vote_weights[y], y) for _, y, terms, _ in examples if not len(terms)]
         examples = [e for e in examples if len(e[2])]
         labels = np.array([e[1] for e in examples], int)
-        sizes = np.array([len(e[2]) for e in examples], int)
-        row = np.repeat(np.arange(len(examples)), sizes)
-        hashes, term = np.unique(np.concatenate([e[2] for e in examples] or [np.zeros(0, np.uint64)]), return_inverse=True)
-        toxic = np.bincount(term, labels[row], len(hashes))
-        found = np.bincount(term, minlength=len(hashes))
+        hashes = np.concatenate([e[2] for e in examples] or [np.zeros(0, np.uint64)])
+        hashes.sort()
+        hashes = hashes[np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)]]
+        found, toxic = np.zeros(len(hashes), int), np.zeros(len(hashes), int)
+        for _, label, own, _ in examples:
+            at = np.searchsorted(hashes, own)
+            found[at] += 1
+            toxic[at] += label
         n1 = int(labels.sum())
         n0 = len(labels) - n1
         factors = np.log((1 + n1 + n0) / (1 + found)) + 1
         if n1 and n0:  # with one label only, no term tells anything
             factors = factors * evidence(toxic, found - toxic, n1, n0)
-        weight = (1 + np.log(np.concatenate([e[3] for e in examples] or [np.ones(0)]))) * factors[term]
-        length = np.sqrt(np.bincount(row, weight * weight, len(examples)))
-        weight = weight / np.maximum(length, 1e-300)[row]
+
+        def vector(example: tuple) -> tuple:
+            """Numbers and weights of an example's terms; one example at a time, since all together are large."""
+            at = np.searchsorted(hashes, example[2])
+            weight = (1 + np.log(example[3])) * factors[at]
+            return at, weight / max(np.sqrt(weight @ weight), 1e-300)
+
         # Neighbours in the order share their weightiest term, which keeps block maxima apart.
-        by_weight = np.lexsort((term, weight, row))
-        order = np.lexsort((np.array([e[0] for e in examples], np.int64), term[by_weight[np.cumsum(sizes) - 1]]))
-        place = np.empty(len(order), int)
-        place[order] = np.arange(len(order))
-        row = place[row]
+        first = [at[np.flatnonzero(weight == weight.max())[-1]] for at, weight in map(vector, examples)]
+        order = np.lexsort((np.array([e[0] for e in examples], np.int64), np.array(first, np.int64)))
         frequent = np.flatnonzero(found >= max(FREQUENT * len(examples), 2))
-        column = np.full(len(hashes), -1)
+        column = np.full(len(hashes), -1, np.int32)
         column[frequent] = np.arange(len(frequent))
         blocks = -(-len(examples) // BLOCK)
         dense = np.zeros((blocks * BLOCK, len(frequent)), np.float32)
-        often = column[term] >= 0
-        dense[row[often], column[term[often]]] = weight[often]
-        rare = np.flatnonzero(~often)
-        rare = rare[np.lexsort((row[rare], term[rare]))]
+        starts = np.append(0, np.cumsum(np.where(column < 0, found, 0)))
+        free = starts[:-1].copy()  # where each posting list goes on
+        rows, weights = np.zeros(starts[-1], np.int32), np.zeros(starts[-1], np.float32)
+        for row, i in enumerate(order):
+            at, weight = vector(examples[i])
+            often = column[at] >= 0
+            dense[row, column[at[often]]] = weight[often]
+            rare = at[~often]
+            rows[free[rare]], weights[free[rare]] = row, weight[~often]
+            free[rare] += 1
         votes = np.array([vote_weights[int(y)] for y in labels])[order] if len(order) else np.zeros(0)
         total = sum(v for v, _ in bare)
-        return cls(hashes, factors, column, np.searchsorted(term[rare], np.arange(len(hashes) + 1)), row[rare].astype(np.int32),
-                   weight[rare].astype(np.float32),
-                   dense, dense.reshape(blocks, BLOCK, len(frequent)).max(axis=1, initial=0), np.array([examples[i][0] for i in order], int),
+        return cls(hashes, factors, column, starts, rows, weights, dense,
+                   dense.reshape(blocks, BLOCK, len(frequent)).max(axis=1, initial=0), np.array([examples[i][0] for i in order], int),
                    labels[order].astype(float), votes, sum(v for v, y in bare if y) / total if total else 0.0)
 
     def search(self, queries: list, own: list, k: int = NEIGHBOURS) -> list:
