@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.sqltext import ident, literal
-from cohortlens.session import work_root
+from cohortlens.session import run_folder, work_root
 from cohortlens.operators.anchors import DEFAULT_SKEW, SkewPolicy, hot_persons_by_source, last_visit_anchor
 from cohortlens.operators.categories import CategoryCatalog, build_catalog
 from cohortlens.operators.cohort import demographics, mortality_cohort
@@ -198,8 +198,10 @@ def feature_matrix_from_folder(spark: SparkSession, root: str, spec: FeatureSpec
     `own_tables` holds tables of the spec that the caller has as DataFrames, by name."""
     spec, own_tables = spec or default_spec(), own_tables or {}
     names = [n for n in tables_needed(spec) if n not in own_tables]
-    tables = {**load_dataset(spark, root, names, fmt, optional=score_tables(spec)), **own_tables}
-    concept_set = read_table(spark, root, "concept_set", fmt, optional=True)
-    score_term = read_table(spark, root, "score_term", fmt, optional=True)
+    # Each table is used several times and each date in dozens of measures, so text is typed only once.
+    store = run_folder(spark, "typed_tables") if materialize and fmt != "parquet" else None
+    tables = {**load_dataset(spark, root, names, fmt, optional=score_tables(spec), store=store), **own_tables}
+    concept_set = read_table(spark, root, "concept_set", fmt, optional=True, store=store)
+    score_term = read_table(spark, root, "score_term", fmt, optional=True, store=store)
     return build_features(spark, tables, concept_set, score_term, spec, weights, policy,
                           materialize=materialize)

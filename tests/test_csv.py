@@ -60,3 +60,29 @@ def test_csv_text_is_typed_by_name(spark, scratch):
     assert str(got[0]["visit_start_date"]) == "2019-03-02" and got[0]["person_id"] == 12
     assert got[0]["visit_concept_id"] is None
     assert str(got[1]["visit_start_date"]) == "2020-01-05" and got[1]["person_id"] == -3
+
+
+def test_stored_tables_are_typed_once(spark, scratch):
+    path = write_lines(scratch + "/visit.csv", "person_id,visit_start_date,visit_start_datetime",
+                       "007,2019-02-30,2019-03-02 10:00:00", "+8.9,,never")
+    got = read_csv_table(spark, path, "visit_occurrence", store=scratch + "/visit.parquet")
+    assert all("/visit.parquet/" in f for f in got.inputFiles())  # later uses do not parse the text again
+    assert got.dtypes == read_csv_table(spark, path, "visit_occurrence").dtypes
+    rows = got.select("person_id", F.col("visit_start_date").cast("string")).orderBy("person_id").collect()
+    assert [tuple(r) for r in rows] == [(7, "2019-03-02"), (8, None)]
+
+
+def test_the_feature_job_reads_stored_tables(spark, scratch, monkeypatch):
+    from cohortlens.plans import feature_matrix
+
+    used = {}
+
+    def build(spark, tables, *args, **kwargs):
+        used.update({n: t.inputFiles() for n, t in tables.items() if t is not None})
+        return build_features(spark, tables, *args, **kwargs)
+
+    monkeypatch.setattr(feature_matrix, "build_features", build)
+    for name, df in golden_tables(spark).items():
+        write_csv(df, "%s/in/%s.csv" % (scratch, name))
+    features_from_csv_folder(spark, scratch + "/in", scratch + "/out", golden_spec(with_time_lags=False))
+    assert used and not any(".csv" in f for files in used.values() for f in files)
