@@ -83,15 +83,15 @@ def measure_events(events: DataFrame, key: str, tspec: TableSpec, windows: dict,
 
 def table_block(stream: DataFrame, anchors: DataFrame, tspec: TableSpec, windows,
                 catalog: CategoryCatalog | None = None, presence_column: str | None = None,
-                policy: SkewPolicy = DEFAULT_SKEW, hot: tuple | None = None) -> DataFrame:
+                policy: SkewPolicy = DEFAULT_SKEW, hot: tuple | None = None, n_rows: int = 0) -> DataFrame:
     """One row per anchored person with events: all measures of `tspec` in every window.
 
-    `stream` is `event_stream(...)` of the table with the spec's columns. `fill_defaults` supplies
+    `stream` is `event_stream(...)` of the table with the spec's columns, and `n_rows` its size if known. `fill_defaults` supplies
     each column's default after the join onto persons.
     """
     events, masks = tagged_events(stream, tspec, catalog, presence_column)
     events = attach_anchors(events, anchors, salt_cols=[c for c in stream.columns if c != PERSON], policy=policy,
-                            hot=hot)
+                            hot=hot, n_rows=n_rows)
     inside = {w.label: in_window_sql("day_offset", w) for w in windows}
     return measure_events(events, PERSON, tspec, inside, masks, catalog, presence_column)
 
@@ -137,4 +137,5 @@ def compute_table_block(tables: dict, anchors: DataFrame, tspec: TableSpec, wind
     if hot is None and policy.enabled:
         hot = hot_persons(tables[tspec.table].select(F.col(tspec.descriptor.person_column).alias(PERSON)), policy)
     stream = event_stream(tables[tspec.table], tspec.descriptor, list(tspec.columns) + extra)
-    return table_block(stream, anchors, tspec, windows, catalog, presence_column, policy, hot)
+    n_rows = tables[tspec.table].count() if policy.enabled else 0
+    return table_block(stream, anchors, tspec, windows, catalog, presence_column, policy, hot, n_rows)

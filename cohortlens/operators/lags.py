@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.sqltext import ident
+from cohortlens.operators.anchors import spread
 
 PERSON = "person_id"
 TREND_CODES = (-1.0, -0.5, 0.0, 0.5, 1.0)
@@ -180,7 +181,9 @@ def time_lag_features_many(streams: dict) -> DataFrame:
     for i, n in enumerate(names):
         part = streams[n].select(F.lit(i).alias("src"), PERSON, "event_date")
         union = part if union is None else union.unionByName(part)
-    per = stats_of_summary(lag_summary(gap_rows(daily_counts(union, ["src"]), ["src"]), ["src"]), ["src"], "x_")
+    n = union.count()
+    daily = daily_counts(spread(union, n, "src", PERSON, "event_date"), ["src"])
+    per = stats_of_summary(lag_summary(gap_rows(spread(daily, n, "src", PERSON), ["src"]), ["src"]), ["src"], "x_")
     return per.groupBy(PERSON).agg(*[
         F.expr("max(CASE WHEN src = %d THEN x_%s END)" % (i, s)).alias("%s_time_lag_%s" % (n, s))
         for i, n in enumerate(names) for s in LAG_SUFFIXES
