@@ -35,7 +35,7 @@ TOLERANCE = 0.002
 MAX_ROUNDS = 120
 ROUNDS_AT_ONCE = 4  # rounds between two checkpoints
 SHRINK = 0.9  # step by which less is kept while full cells keep a target out of reach
-BROADCAST_CELLS = 100_000  # more cells than this are joined by shuffling the documents' keys
+BROADCAST_CELLS = 100_000  # more cells than this are raked in several tasks and joined by shuffling the documents' keys
 SEED = 42
 WORDS = r"[^ \t-\r]+"
 
@@ -105,7 +105,10 @@ def rake(cells: DataFrame, targets: dict | None = None, fraction: float = FRACTI
         state = state.join(own, d, "left").fillna(0.0, ["target_" + d])
     # `most` is the weight at which a cell gives all its tokens.
     state = state.withColumn("most", F.col("tokens") / F.lit(total * fraction)).checkpoint()
+    few = state.count() <= BROADCAST_CELLS
     for _ in range(0, MAX_ROUNDS, ROUNDS_AT_ONCE):
+        # In one partition the windows need no shuffle; else each of them is a stage that the driver has to keep.
+        state = state.coalesce(1) if few else state
         for _ in range(ROUNDS_AT_ONCE):
             state = state.withColumn("before", F.col("weight"))
             for d in DIMENSIONS:

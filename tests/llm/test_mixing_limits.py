@@ -87,3 +87,22 @@ def test_unreachable_targets_keep_what_they_can(spark):
     frame = spark.createDataFrame([("a", "en", "x", 900), ("b", "fr", "x", 100)], CELLS)
     goals = {"source": {"a": 0.5, "b": 0.5}, "lang": {"en": 0.5, "fr": 0.5, "de": 1.0}}
     assert shares(mixing.rake(frame, goals).toPandas(), "source") == pytest.approx({"a": 0.5, "b": 0.5}, abs=0.005)
+
+
+def test_few_cells_are_raked_in_few_stages(spark, monkeypatch):
+    cells = spark.createDataFrame(
+        [("s%d" % (i % 7), "l%d" % (i % 3), "t%d" % (i % 2), 10 + i * i) for i in range(42)],
+        "source string, lang string, topic string, tokens bigint").repartition(4).checkpoint()
+    context = spark.sparkContext
+    found, stages = [], []
+    for most in (mixing.BROADCAST_CELLS, 0):
+        monkeypatch.setattr(mixing, "BROADCAST_CELLS", most)
+        group = "raking-%d" % most
+        context.setJobGroup(group, "raking")
+        rows = mixing.rake(cells).collect()
+        context.setLocalProperty("spark.jobGroup.id", None)
+        found.append({(r.source, r.lang, r.topic): r.probability for r in rows})
+        tracker = context.statusTracker()
+        stages.append(len({s for j in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(j).stageIds}))
+    assert found[0] == pytest.approx(found[1]) and len(found[0]) == 42
+    assert stages[0] < stages[1] / 2
