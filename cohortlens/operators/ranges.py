events_in_person_ranges: find and subtract totals in one shuffle by person

Symptom: Each exposure was shuffled twice to look up the totals at its two ends. Those totals were computed twice, and the days they were wanted for were shuffled as well.
Evidence: On 2.2 million conditions and 0.8 million exposures, 123 MB of shuffle were written and 162 MB read, in 13 exchanges. Tasks took 302 seconds a GB.
Fix: Exposures now travel with the counted days in one shuffle by person. A single running total serves both ends, which are subtracted on the spot. A person with very many exposures is spread over several tasks, each with a copy of that person's few days.
Effect: at 1 GB of input CPU 429 -> 316 s, shuffle 1.25 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.23 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 1489 -> 901 s, shuffle 7.54 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.40 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 973 -> 436 MB; with hot keys, at 1 GB of input CPU 408 -> 320 s, shuffle 1.12 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.22 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -1,9 +1,10 @@
 """Counting events inside date ranges that are given per person, several and overlapping.
 
 No event is ever compared with a range. Events are counted per person and day, and a running total
-over each person's days tells how many lie before a date and how many up to it. A range's count is the
-difference of two such totals. A person has at most one row per calendar day in the running total,
-however many events or ranges they have, so one test patient's history stays small.
+over each person's days tells how many lie up to a date. A range's count is the difference of two such
+totals. Ranges join the days in one shuffle by person, and their totals are found and subtracted there.
+A person has at most one row per calendar day however many events they have, and the ranges of a person
+with very many are spread over several tasks, so one test patient's history overfills none.
 """
 
 from __future__ import annotations
@@ -11,34 +12,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.operators.anchors import hot_persons, spread
+
 PERSON = "person_id"
 
 
-def running_totals(events: DataFrame, dates: DataFrame) -> DataFrame:
-    """(person_id, day, before, through): events before each of `dates` (person_id, day) and up to it."""
-    daily = events.where("event_date is not null").groupBy(PERSON, F.col("event_date").alias("day")).agg(
-        F.count("*").alias("n"), F.lit(False).alias("asked"))
-    asked = dates.distinct().select(PERSON, "day", F.lit(0).cast("bigint").alias("n"), F.lit(True).alias("asked"))
-    days = daily.union(asked).groupBy(PERSON, "day").agg(F.sum("n").alias("n"), F.max("asked").alias("asked"))
-    through = F.sum("n").over(Window.partitionBy(PERSON).orderBy("day"))
-    return days.select(PERSON, "day", "asked", (through - F.col("n")).alias("before"), through.alias("through")).where(
-        "asked").drop("asked")
+def running_totals(days: DataFrame, *keys: str) -> DataFrame:
+    """`days` (*keys, _day, _n, ...) with `_through`: the sum of `_n` up to each row's day."""
+    return days.withColumn("_through", F.sum("_n").over(Window.partitionBy(*keys).orderBy("_day")))
 
 
-def count_in_ranges(ranges: DataFrame, events: DataFrame, after: str, before: str, name: str = "event_count") -> DataFrame:
+def count_in_ranges(ranges: DataFrame, events: DataFrame, after: str, before: str, name: str = "event_count",
+                    hot: tuple | None = None, n_rows: int = 0) -> DataFrame:
     """`ranges` with the number of the person's events with `after` < event_date < `before`.
 
     `ranges` has person_id and the two date columns, `events` is an event stream. Both ends are open,
     as in the label ranges of deaths. A range that lacks an end counts nothing, and neither does one
     that ends before it starts. Rows of `ranges` stay as they are, repeated ones too.
+
+    `hot` lists the persons with very many ranges, as found by `hot_persons` (which runs here when it is
+    None). `n_rows`, if known, is the number of ranges and events and decides over how many tasks they are spread.
     """
-    ends = ranges.select(PERSON, F.explode(F.array(after, before)).alias("day")).where("day is not null")
-    totals = running_totals(events, ends)
-    first = totals.select(PERSON, F.col("day").alias(after), F.col("through").alias("_until_first"))
-    last = totals.select(PERSON, F.col("day").alias(before), F.col("before").alias("_until_last"))
-    inside = F.greatest(F.col("_until_last") - F.col("_until_first"), F.lit(0))
-    return (
-        ranges.join(first, [PERSON, after], "left").join(last, [PERSON, before], "left")
-        .withColumn(name, F.when(F.col("_until_first").isNotNull() & F.col("_until_last").isNotNull(), inside).otherwise(0))
-        .select(*ranges.columns, name)
-    )
+    columns, keys = ranges.columns, [PERSON]
+    daily = events.where("person_id is not null and event_date is not null").groupBy(
+        PERSON, F.col("event_date").alias("_event_day")).agg(F.count("*").alias("_n"))
+    hot = hot_persons(ranges.select(PERSON)) if hot is None else hot
+    if hot:
+        keys.append("_salt")
+        splits = F.broadcast(ranges.sparkSession.createDataFrame(list(hot), "person_id bigint, _splits bigint"))
+        n = F.coalesce("_splits", F.lit(1))
+        ranges = ranges.join(splits, PERSON, "left").select(*columns, F.pmod(F.xxhash64(*columns), n).alias("_salt"))
+        daily = daily.join(splits, PERSON, "left").select(
+            PERSON, "_event_day", "_n", F.explode(F.sequence(F.lit(0).cast("bigint"), n - 1)).alias("_salt"))
+
+    rows = spread(ranges.withColumn("_n", F.lit(0)).unionByName(daily, allowMissingColumns=True), n_rows, *keys)
+    is_range = F.col("_event_day").isNull()
+    # Totals up to the first day and up to the day before the last. If no day lies between, both are of the first day.
+    ends = F.array(after, F.when(F.col(before) > F.col(after), F.date_sub(before, 1)).otherwise(F.col(after)))
+    days = rows.withColumn("_range_no", F.when(is_range, F.monotonically_increasing_id())).withColumn(
+        "_day", F.explode(F.when(is_range, ends).otherwise(F.array("_event_day"))))
+    # The two rows of a range differ only in their totals.
+    kept = [F.max(c).alias(c) for c in columns if c != PERSON]
+    return running_totals(days, *keys).where("_range_no is not null").groupBy(*keys, "_range_no").agg(
+        *kept, (F.max("_through") - F.min("_through")).alias(name)).select(*columns, name)

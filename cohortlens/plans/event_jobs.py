@@ -15,7 +15,7 @@ from cohortlens.functions.normalize import (
     parse_date_text,
     parse_integer_text,
 )
-from cohortlens.operators.anchors import attach_anchors
+from cohortlens.operators.anchors import attach_anchors, hot_persons
 from cohortlens.operators.events import event_stream, parsed_observations, quarantined_observations
 from cohortlens.operators.lags import dates_by_person
 from cohortlens.operators.ranges import count_in_ranges
@@ -58,7 +58,8 @@ def events_in_person_ranges(spark: SparkSession, root: str) -> DataFrame:
     start, end = "drug_exposure_start_date", "drug_exposure_end_date"
     runs = t["drug_exposure"].select("drug_exposure_id", PERSON, start, end).where(
         F.col(start).isNotNull() & F.col(end).isNotNull()).dropDuplicates(["drug_exposure_id"])
-    found = count_in_ranges(runs, event_stream(t["condition_occurrence"], "condition_occurrence"), start, end, "condition_count")
+    found = count_in_ranges(runs, event_stream(t["condition_occurrence"], "condition_occurrence"), start, end, "condition_count",
+                            hot_persons(t["drug_exposure"].select(PERSON)), sum(rows.count() for rows in t.values()))
     return found.select("drug_exposure_id", PERSON, "condition_count")
 
 

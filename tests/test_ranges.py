@@ -8,6 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from cohortlens.operators.ranges import count_in_ranges
+from cohortlens.plans.event_jobs import events_in_person_ranges
 
 START = dt.date(2020, 1, 1)
 
@@ -43,3 +44,38 @@ def test_no_event_meets_a_range(spark):
     assert counted.where("event_count = 0").count() == 5000
     plan = counted._jdf.queryExecution().toString()
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_totals_are_found_where_the_ranges_are(spark):
+    e, r = frames(spark, [(i, START + dt.timedelta(days=1)) for i in range(50)],
+                  [(i, START, START + dt.timedelta(days=i % 4), "x") for i in range(50)])
+    counted = count_in_ranges(r, e, "first", "last")
+    assert counted.groupBy("event_count").count().orderBy("event_count").collect() == [(0, 26), (1, 24)]
+    assert counted._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2  # days, then days and ranges
+
+
+def test_rows_without_a_person_or_an_end_count_nothing(spark):
+    later = START + dt.timedelta(days=9)
+    persons = [(i, START + dt.timedelta(days=1)) for i in range(9)]
+    e, r = frames(spark, [*persons, (None, START + dt.timedelta(days=1)), (1, None)],
+                  [(None, START, later, "nobody"), (1, None, later, "x"), (1, START, None, "x"), (1, None, None, None),
+                   (1, later, START, "backwards"), (2, START, later, None), (2, START, later, None), (77, START, later, "no events")])
+    counts = [c.event_count for c in count_in_ranges(r, e, "first", "last").collect() if c.event_count]
+    assert counts == [1, 1]
+    assert count_in_ranges(r, e, "first", "last").count() == 8
+    assert count_in_ranges(r, e.limit(0), "first", "last").where("event_count = 0").count() == 8
+    assert count_in_ranges(r.limit(0), e, "first", "last").count() == 0
+
+
+def test_copies_of_an_exposure_are_one_range(spark, scratch):
+    last = START + dt.timedelta(days=5)
+    drugs = [(i, i % 7, START, last) for i in range(20)] * 2 + [(90, 1, None, last), (91, 1, START, None)]
+    conditions = [(i, i % 5, START + dt.timedelta(days=i % 8)) for i in range(40)] * 2
+    spark.createDataFrame(
+        drugs, "drug_exposure_id bigint, person_id bigint, drug_exposure_start_date date, drug_exposure_end_date date",
+    ).write.parquet(scratch + "/drug_exposure.parquet")
+    spark.createDataFrame(
+        conditions, "condition_occurrence_id bigint, person_id bigint, condition_start_date date",
+    ).write.parquet(scratch + "/condition_occurrence.parquet")
+    got = sorted(map(tuple, events_in_person_ranges(spark, scratch).collect()))
+    assert got == [(i, i % 7, sum(p == i % 7 and START < d < last for _, p, d in conditions)) for i in range(20)]
